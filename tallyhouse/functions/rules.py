@@ -87,9 +87,9 @@ PATTERN_RULES = (
 )
 
 
-def classify(rules: Sequence[Rule], path: str = "path") -> Column:
+def classify(rules: Sequence[Rule], path: Column | str = "path") -> Column:
     """The kind of the first rule that matches; ``other`` if none does or the path is null."""
-    column = F.col(path)
+    column = F.col(path) if isinstance(path, str) else path
     verdicts = [F.when(rule.matches(column), rule.kind) for rule in rules]
     return F.coalesce(*verdicts, F.lit(UNCLASSIFIED))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.functions.dates import MARKET_TIME_ZONE
+from tallyhouse.functions.dates import MARKET_TIME_ZONE, local_day
 from tallyhouse.functions.rules import KEY_ATTRIBUTED_KINDS
 from tallyhouse.jobs import tables
 from tallyhouse.jobs.categorise import with_day
@@ -44,13 +44,12 @@ def extend_activity(warehouse: Warehouse, time_zone: str = MARKET_TIME_ZONE) ->
     table = warehouse.open(tables.ACTIVITY)
     last_day = table.last_day()
     log.info("extending activity from %s", last_day or "the beginning")
-    # East of Greenwich, a local day begins on the UTC day before.
-    first_utc_day = None if last_day is None else last_day - timedelta(days=1)
-    categorised = warehouse.open(tables.CATEGORISED).read_from(first_utc_day)
-    new_counts = attribution.request_counts(categorised, time_zone).where(
-        F.col("dt") >= (last_day or date.min)
-    )
-    with staged(new_counts) as counts:
+    categorised = warehouse.open(tables.CATEGORISED).read()
+    if last_day is not None:
+        # Partitions are UTC days, and east of Greenwich a local day begins on the one before.
+        in_reach = F.col("dt") >= last_day - timedelta(days=1)
+        categorised = categorised.where(in_reach & (local_day("ts", time_zone) >= last_day))
+    with staged(attribution.request_counts(categorised, time_zone)) as counts:
         table.update(attribution.activity(counts, warehouse.read(tables.KEY_MAPPING)))
 
 

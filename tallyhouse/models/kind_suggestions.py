@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.requests import route
@@ -15,50 +16,71 @@ from tallyhouse.functions.rules import PATTERN_RULES, UNCLASSIFIED, Rule, classi
 from tallyhouse.operators.rule_audit import path_counts
 from tallyhouse.scratch import materialise
 
-FEATURE_COUNT = 2**12
+VOCABULARY_SIZE = 4096
 _OVERLAPPING_FOUR_GRAMS = r"(?s)(?=(.{4}))"
 
 
-def _with_features(routes: DataFrame) -> DataFrame:
-    """Describe a route by its pieces of four characters, so that case and typos matter little."""
-    text = F.concat(F.lower("route"), F.lit("/"))
-    grams = routes.withColumn("grams", F.regexp_extract_all(text, F.lit(_OVERLAPPING_FOUR_GRAMS)))
-    hasher = HashingTF(numFeatures=FEATURE_COUNT, binary=True, inputCol="grams")
-    return hasher.setOutputCol("features").transform(grams)
+def _grams(text: str) -> Column:
+    """A route's pieces of four characters, by which case and typos matter little."""
+    padded = F.concat(F.lit("^^"), F.lower(text), F.lit("/"))
+    return F.regexp_extract_all(padded, F.lit(_OVERLAPPING_FOUR_GRAMS)).alias("grams")
 
 
-def _training_set(labelled: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """One example per route, weighted so that every kind counts the same in total."""
-    routes = labelled.groupBy("route", "access_kind").agg(F.sum("request_count").alias("requests"))
-    totals = labelled.groupBy("access_kind").agg(F.sum("request_count").alias("total"))
-    label = F.array_position(F.lit(list(kinds)), F.col("access_kind")) - 1
-    return routes.join(totals, "access_kind").select(
-        "route", label.alias("label"), (F.col("requests") / F.col("total")).alias("weight")
+def _stem(rules: Sequence[Rule]) -> Column:
+    """The fewest leading segments of a route that still earn it its kind.
+
+    What follows, such as ``/orders``, is common to many products and would only mislead.
+    """
+    segments = F.split("route", "/")
+    starts = F.transform(segments, lambda _, i: F.array_join(F.slice(segments, 1, i + 1), "/"))
+    telling = F.filter(starts, lambda start: classify(rules, start) == F.col("access_kind"))
+    return F.coalesce(F.get(telling, 0), "route")
+
+
+def _training_set(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One example per stem, weighted by its traffic so that every kind counts the same in all."""
+    requests = F.sum("request_count").alias("request_count")
+    stems = materialise(
+        labelled.groupBy("route", "access_kind")
+        .agg(requests)
+        .groupBy(_stem(rules).alias("stem"), "access_kind")
+        .agg(requests)
+    )
+    totals = stems.groupBy("access_kind").agg(F.sum("request_count").alias("total"))
+    label = F.array_position(F.lit(kinds_of(rules)), F.col("access_kind")) - 1
+    weight = F.col("request_count") / F.col("total")
+    return stems.join(totals, "access_kind").select(
+        _grams("stem"), label.alias("label"), weight.alias("weight")
     )
 
 
-def suggest_from_examples(labelled: DataFrame, paths: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def suggest_from_examples(labelled: DataFrame, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``suggested_kind`` and ``confidence`` to ``paths``, learning from ``labelled`` ones.
 
     The model has no intercept, so a path unlike any example has nothing to go on and gets a
-    confidence near one in ``len(kinds)``. Without any example, both columns are null.
+    confidence near one in the number of kinds. Without any example, both columns are null.
     """
     if labelled.isEmpty():
         return paths.withColumns(
             {"suggested_kind": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
-    classifier = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=0.001,
-        maxIter=20,
-    )
-    model = classifier.fit(_with_features(materialise(_training_set(labelled, kinds))))
-    return model.transform(_with_features(paths)).select(
+    stages = [
+        CountVectorizer(
+            inputCol="grams", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
+        LogisticRegression(
+            family="multinomial",
+            weightCol="weight",
+            fitIntercept=False,
+            standardization=False,
+            regParam=0.001,
+            maxIter=20,
+        ),
+    ]
+    model = Pipeline(stages=stages).fit(_training_set(labelled, rules))
+    return model.transform(paths.select("*", _grams("route"))).select(
         *paths.columns,
-        F.lit(list(kinds))[F.col("prediction").cast("int")].alias("suggested_kind"),
+        F.lit(kinds_of(rules))[F.col("prediction").cast("int")].alias("suggested_kind"),
         F.round(F.array_max(vector_to_array(F.col("probability"))), 4).alias("confidence"),
     )
 
@@ -72,4 +94,4 @@ def suggest_kinds(requests: DataFrame, rules: Sequence[Rule] = PATTERN_RULES) ->
     )
     is_classified = F.col("access_kind") != UNCLASSIFIED
     unclassified = paths.where(~is_classified).drop("access_kind")
-    return suggest_from_examples(paths.where(is_classified), unclassified, kinds_of(rules))
+    return suggest_from_examples(paths.where(is_classified), unclassified, rules)

@@ -29,9 +29,11 @@ def owner_profiles(categorised: DataFrame, kinds: Sequence[str] = KINDS) -> Data
 def assign_segments(profiles: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Add a ``segment`` number from 0 to each profile. Every owner weighs the same."""
     points = materialise(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if points.isEmpty():
+    # Spark's k-means fails when asked for more centres than there are distinct points.
+    k = points.select("profile").distinct().limit(segments).count()
+    if k < 2:
         return points.withColumn("segment", F.lit(0)).drop("features")
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+    k_means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
     return k_means.fit(points).transform(points).drop("features")
 
 

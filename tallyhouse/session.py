@@ -39,7 +39,6 @@ def build_session(
     """Start a session, or join the running one. Leave ``master`` out under spark-submit."""
     builder = (
         SparkSession.builder.appName("tallyhouse")
-        .config("spark.sql.session.timeZone", "UTC")
         # Recording the Python call site of every column triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

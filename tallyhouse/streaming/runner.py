@@ -37,8 +37,10 @@ def landed_event_lines(
 ) -> DataFrame:
     """A stream of ``file_key, line`` from the gzip files that land in any day folder."""
     reader = _reader(spark, files_per_batch).options(**event_files.READ_OPTIONS)
-    text = reader.text(f"{log_root}/{event_files.DAY_FOLDERS}")
-    return text.select(event_files.file_key(), F.col("value").alias("line"))
+    # Given wildcards for the day folders, Spark reads files many times over if a name has a "[".
+    text = reader.text(log_root, recursiveFileLookup=True)
+    lines = text.select(event_files.file_key(), F.col("value").alias("line"))
+    return lines.where(F.col("file_key").rlike(f"^[^/]*/{event_files.DAY_FOLDERS}/"))
 
 
 def run_stream(
