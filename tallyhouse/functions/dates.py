@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MARKET_TIME_ZONE = "America/New_York"
 
 _EPOCH = datetime(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -42,7 +43,9 @@ def utc_day(ts: str = "ts") -> Column:
 
 def local_day(ts: str = "ts", time_zone: str = MARKET_TIME_ZONE) -> Column:
     """The date that clocks in ``time_zone`` showed at a timestamp."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), ts).cast("date")
+    # convert_timezone says the same, but looks up both zones anew for every row.
+    wall_clock = F.unix_seconds(F.from_utc_timestamp(to_instant(ts), time_zone))
+    return F.date_from_unix_date(F.floor(wall_clock / _SECONDS_PER_DAY).cast("int"))
 
 
 def week_start(day: Column | str) -> Column:
@@ -57,8 +60,7 @@ def month_start(day: Column | str) -> Column:
 
 def epoch_micros(ts: str = "ts") -> Column:
     """Microseconds from 1970 to a timestamp."""
-    seconds = (F.col(ts) - timestamp_literal(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.expr(f"({ts} - TIMESTAMP_NTZ '{_EPOCH}') DIV INTERVAL 1 MICROSECOND")
 
 
 def time_slice(micros: Column, width: timedelta) -> Column:

@@ -1,12 +1,12 @@
 """Strict JSON parsing into Spark's variant type, with numbers kept exact.
 
 Spark's own parser overlooks text after the first value and reads ``1.2e7`` as a binary float.
-:func:`parse_strict` mends both. Numbers of more than 38 digits remain floats.
+:func:`with_parsed_json` mends both. Numbers of more than 38 digits remain floats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -16,11 +16,6 @@ _MAY_HOLD_EXPONENT = r"[0-9][eE][+-]?[0-9]++\s*+(?:[,}\]]|\z)"
 _PIECES = rf'(?s)(?:{_STRING}|[^"0-9]++|[0-9][0-9.]*+(?![eE]))++|[0-9][0-9.eE+-]*+|.'
 
 
-def accept_repeated_names(spark: SparkSession) -> None:
-    """Let an object name a member twice; the last value counts. Spark has only a session switch."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _written_out(piece: Column) -> Column:
     """An exponent number with its point moved, as in ``1.2e3`` to ``1200``; other text as is."""
     whole, fraction, exponent = (F.regexp_extract(piece, _EXPONENT_NUMBER, i) for i in (1, 2, 3))
@@ -38,24 +33,19 @@ def _without_exponents(text: Column) -> Column:
     return F.when(text.rlike(_MAY_HOLD_EXPONENT), rewritten).otherwise(text)
 
 
-def parse_strict(name: str) -> Column:
-    """The text column as a variant, or null unless it is exactly one JSON value.
+def with_parsed_json(rows: DataFrame, name: str, source: str) -> DataFrame:
+    """Add the text column ``source`` as a variant ``name``: null unless it is just one JSON value.
 
     The text is parsed as the first element of an array whose second is the text's own hash. If
     the parser finds that hash in second place, the first element took up the whole text.
     """
-    text = F.col(name)
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit("["), _without_exponents(text), F.lit(","), seal.cast("string"), F.lit("]")
-    )
-
-    def first_if_sealed(pair: Column) -> Column:
-        is_sealed = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", "variant"))
-
-    # The one-element array binds the parsed pair to a name, so that it is parsed only once.
-    return F.transform(F.array(F.try_parse_json(sealed)), first_if_sealed)[0]
+    # A member named twice takes its last value. Spark has only a session-wide switch for this.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text, seal = _without_exponents(F.col(source)), F.xxhash64(source)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    is_sealed = F.try_variant_get(name, "$[1]", "bigint") == seal
+    value = F.when(is_sealed, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, pair).withColumn(name, value)
 
 
 def json_type(value: Column) -> Column:

@@ -19,9 +19,9 @@ def empty_to_null(name: str) -> Column:
 def fingerprint(*names: str) -> Column:
     """A SHA-256 digest that stands in for wide rows in a shuffle.
 
-    Every value is preceded by its length, so neighbours cannot run together and null differs
+    The lengths of the values go into it too, so neighbours cannot run together and null differs
     from ``''``.
     """
     texts = [F.col(name).cast("string") for name in names]
-    parts = [F.concat_ws(":", F.octet_length(text).cast("string"), text) for text in texts]
-    return F.unhex(F.sha2(F.concat_ws(",", *parts), 256))
+    lengths = F.xxhash64(*(F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts))
+    return F.unhex(F.sha2(F.concat_ws(",", F.hex(lengths), *texts), 256))

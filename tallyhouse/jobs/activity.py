@@ -15,7 +15,7 @@ from tallyhouse.jobs import tables
 from tallyhouse.jobs.categorise import with_day
 from tallyhouse.operators import attribution
 from tallyhouse.operators.categorise import categorise_history
-from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.operators.joins import lookup_join, null_safe_join
 from tallyhouse.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse, distinct_days, on_days
 
@@ -64,11 +64,9 @@ def _affected_days(
     all_counts: DataFrame, new_counts: DataFrame, new_pairs: DataFrame
 ) -> list[date | None]:
     """The days with new requests, and those on which a key with a new owner was used."""
-    reattributed = all_counts.where(F.col("access_kind").isin(*KEY_ATTRIBUTED_KINDS)).join(
-        new_pairs.where(F.col("owner_id").isNotNull()).select("key_id").distinct(),
-        "key_id",
-        "left_semi",
-    )
+    keys = new_pairs.where(F.col("owner_id").isNotNull()).select("key_id").distinct()
+    attributable = all_counts.where(F.col("access_kind").isin(*KEY_ATTRIBUTED_KINDS))
+    reattributed = lookup_join(attributable, keys, ["key_id"])
     return distinct_days(new_counts.select("dt").union(reattributed.select("dt")), "dt")
 
 

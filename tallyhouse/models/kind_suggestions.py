@@ -54,7 +54,9 @@ def _training_set(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def suggest_from_examples(labelled: DataFrame, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def suggest_from_examples(
+    labelled: DataFrame, paths: DataFrame, rules: Sequence[Rule]
+) -> DataFrame:
     """Add ``suggested_kind`` and ``confidence`` to ``paths``, learning from ``labelled`` ones.
 
     The model has no intercept, so a path unlike any example has nothing to go on and gets a

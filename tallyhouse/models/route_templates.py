@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.rule_audit import path_counts
 from tallyhouse.scratch import materialise
 
@@ -40,7 +41,7 @@ def _segments_in_slots(paths: DataFrame) -> DataFrame:
         F.lag("landmark").over(along_path).alias("before"),
         F.lead("landmark").over(along_path).alias("after"),
     )
-    return segments.join(landmarks, ["place", "segment"], "left").select(
+    return lookup_join(segments, landmarks, ["place", "segment"], "left").select(
         "path", "request_count", "place", "segment", slot.alias("slot")
     )
 
@@ -58,7 +59,7 @@ def _variable_values(segments: DataFrame, min_values: int) -> DataFrame:
         .where(F.col("values") >= min_values)
     )
     return (
-        values.join(crowded, "slot")
+        lookup_join(values, crowded, ["slot"])
         .where(F.col("requests") <= F.col("values") * F.col("typical"))
         .select("slot", "segment")
     )
@@ -71,7 +72,7 @@ def path_templates(requests: DataFrame, min_values: int = MIN_VALUES) -> DataFra
     variables = _variable_values(segments, min_values).withColumn("mask", F.lit(WILDCARD))
     piece = F.struct("place", F.coalesce("mask", "segment").alias("text"))
     return (
-        segments.join(variables, ["slot", "segment"], "left")
+        lookup_join(segments, variables, ["slot", "segment"], "left")
         .groupBy("path", "request_count")
         .agg(
             F.array_join(F.sort_array(F.collect_list(piece))["text"], "/").alias("template"),

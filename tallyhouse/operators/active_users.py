@@ -118,26 +118,32 @@ def daily_active_long(activity: DataFrame) -> DataFrame:
     )
 
 
+def weekly_owner_status(activity: DataFrame, funded_weeks: DataFrame, today: date) -> DataFrame:
+    """``dt, owner_id, is_active, is_funded`` for each week in which an owner was either.
+
+    Only the activity stops before the current week. Stacking the two sides takes one shuffle,
+    where making each distinct and joining them in full would take more.
+    """
+    sides = {"is_active": in_closed_weeks(activity, today), "is_funded": funded_weeks}
+    return (
+        stack(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
+        .groupBy("dt", "owner_id")
+        .agg(*(F.bool_or(F.col("side") == side).alias(side) for side in sides))
+    )
+
+
 def weekly_active_vs_funded(activity: DataFrame, funded_weeks: DataFrame, today: date) -> DataFrame:
     """Per week, in date order, the owners who were active, who were funded, and who were either.
 
-    Only the activity stops before the current week. A funded account whose owner is null gives
-    its week a row but is not counted.
+    A funded account whose owner is null gives its week a row but is not counted.
     """
-    sides = stack(
-        [
-            in_closed_weeks(activity, today).withColumn("active", F.lit(True)),
-            funded_weeks.withColumn("funded", F.lit(True)),
-        ]
-    )
     owner = F.col("owner_id")
     return (
-        sides.groupBy("dt", "owner_id")
-        .agg(F.bool_or("active").alias("active"), F.bool_or("funded").alias("funded"))
+        weekly_owner_status(activity, funded_weeks, today)
         .groupBy("dt")
         .agg(
-            F.count(F.when(F.col("active"), owner)).alias("activity_active"),
-            F.count(F.when(F.col("funded"), owner)).alias("db_active"),
+            F.count(F.when(F.col("is_active"), owner)).alias("activity_active"),
+            F.count(F.when(F.col("is_funded"), owner)).alias("db_active"),
             F.count(owner).alias("total_active"),
         )
         .orderBy("dt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import MARKET_TIME_ZONE, local_day, utc_day
 from tallyhouse.functions.rules import KEY_ATTRIBUTED_KINDS, UNCLASSIFIED
 from tallyhouse.functions.text import non_empty
-from tallyhouse.operators.joins import fan_out_join, stack
+from tallyhouse.operators.joins import fan_out_join, lookup_join, stack
 
 
 def _total() -> Column:
@@ -83,13 +83,12 @@ def owner_access_summary(counts: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     keyless = classified.where(~non_empty("key_id"))
     keyed = classified.where(non_empty("key_id"))
-    owned = (
-        _with_owner(keyed)
-        .join(mapping.groupBy("key_id").agg(F.count("*").alias("pairs")), "key_id", "left")
-        .withColumn("request_count", F.col("request_count") * F.coalesce("pairs", F.lit(1)))
+    pairs = mapping.groupBy("key_id").agg(F.count("*").alias("pairs"))
+    owned = lookup_join(_with_owner(keyed), pairs, ["key_id"], "left").withColumn(
+        "request_count", F.col("request_count") * F.coalesce("pairs", F.lit(1))
     )
-    ownerless = keyed.where(F.col("owner_id").isNull()).drop("owner_id")
-    resolved = fan_out_join(ownerless, mapping, "key_id", "left")
+    ownerless = keyed.where(F.col("owner_id").isNull()).groupBy("dt", "key_id", "access_kind")
+    resolved = fan_out_join(ownerless.agg(_total()), mapping, "key_id", "left")
     return stack([keyless, owned, resolved]).groupBy("owner_id", "dt", "access_kind").agg(_total())
 
 
@@ -111,18 +110,23 @@ def credited_requests(counts: DataFrame, mapping: DataFrame) -> DataFrame:
     return stack([direct, through_keys.select(*grain, F.col("request_count").alias("attributed"))])
 
 
+def activity_by_source(counts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per local day, owner and kind, the requests that name the owner and those on their keys."""
+    totals = [F.zeroifnull(F.sum(way)).alias(f"{way}_count") for way in ("direct", "attributed")]
+    return credited_requests(counts, mapping).groupBy("dt", "owner_id", "access_kind").agg(*totals)
+
+
 def activity(counts: DataFrame, mapping: DataFrame) -> DataFrame:
     """Direct and key-attributed request counts per local day, owner and kind.
 
     The two counts give one row when they are equal and two when they differ, so the table says
     reliably who was active, but ``request_count`` does not add up to the traffic.
     """
-    both_counts = F.array_distinct(F.array(F.sum("direct"), F.sum("attributed")))
+    distinct_counts = F.explode(F.array_distinct(F.array("direct_count", "attributed_count")))
     return (
-        credited_requests(counts, mapping)
-        .groupBy("dt", "owner_id", "access_kind")
-        .agg(F.explode(both_counts).alias("request_count"))
-        .where(F.col("request_count").isNotNull())
+        activity_by_source(counts, mapping)
+        .select("dt", "owner_id", "access_kind", distinct_counts.alias("request_count"))
+        .where(F.col("request_count") > 0)
     )
 
 

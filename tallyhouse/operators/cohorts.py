@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import monday_of, week_start
 from tallyhouse.functions.rules import LIVE_KINDS, PAPER_KINDS
 from tallyhouse.functions.text import non_empty
 from tallyhouse.operators.active_users import active_owner_weeks
-from tallyhouse.operators.funding import funded_balances, owner_links
+from tallyhouse.operators.funding import for_each_owner, funded_balances
 
 
 def weekly_retention(activity: DataFrame, today: date) -> DataFrame:
@@ -90,13 +90,18 @@ def paper_to_live_funnel(
         .groupBy("account_id")
         .agg(F.collect_set("asof_date").alias("funded_days"))
     )
+    # An owner's accounts are merged first, so that the join below is one to one.
+    owner_funded_days = (
+        for_each_owner(funded_days, account_owners)
+        .select("owner_id", F.explode("funded_days").alias("day"))
+        .groupBy("owner_id")
+        .agg(F.collect_set("day").alias("funded_days"))
+    )
     journeys = (
         _paper_first_owners(activity)
-        .join(owner_links(account_owners).join(funded_days, "account_id"), "owner_id", "left")
+        .join(owner_funded_days, "owner_id", "left")
         .withColumn("funded_on", _first_on_or_after("funded_days", "paper_on"))
         .withColumn("live_on", _first_on_or_after("live_days", "funded_on"))
-        .groupBy("owner_id", "paper_on")
-        .agg(F.min("funded_on").alias("funded_on"), F.min("live_on").alias("live_on"))
     )
     return journeys.groupBy(week_start("paper_on").alias("cohort_week")).agg(
         F.count("*").alias("paper_owners"),

@@ -1,4 +1,4 @@
-"""Parse raw event lines, judge the files they came in, and flatten them into requests.
+"""Parse raw event lines, check the files they came in, and flatten them into requests.
 
 A line is a timestamp, an event kind and a JSON document, separated by tabs.
 """
@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import accept_repeated_names, json_type, parse_strict
+from tallyhouse.functions.json_values import json_type, with_parsed_json
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import materialise
 
 BROKER_API_FILTER = "brokerapi"
 
@@ -48,22 +50,23 @@ def has_content() -> Column:
     return F.col("line").rlike(r"\S")
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Add all ``fields`` of a non-blank line, and the first three by name with null for empty."""
+    unwrapped = F.regexp_extract_all(F.concat("line", F.lit("\t")), F.lit(_FIELD))
+    fields = F.when(F.col("line").contains("\x10"), unwrapped).otherwise(F.split("line", "\t"))
+    named = {
+        name: F.nullif(F.get("fields", index), F.lit(""))
+        for index, name in enumerate(["ts_text", "kind", "doc_text"])
+    }
+    return lines.withColumn("fields", F.when(has_content(), fields)).withColumns(named)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``ts``, ``kind``, the variant ``doc`` and ``error`` to rows that have a ``line``.
 
     ``error`` is ``field_count``, ``bad_timestamp`` or ``bad_json``, and the other three are then
     null. An empty field is a valid null, a blank line is no error, and a zone offset is ignored.
     """
-    accept_repeated_names(lines.sparkSession)
-    fields = F.regexp_extract_all(F.concat("line", F.lit("\t")), F.lit(_FIELD))
-    texts = {
-        name: F.nullif(F.get("fields", index), F.lit(""))
-        for index, name in enumerate(["ts_text", "kind", "doc_text"])
-    }
-    values = {
-        "ts": F.regexp_extract("ts_text", _TIMESTAMP, 0).try_cast("timestamp_ntz"),
-        "doc": parse_strict("doc_text"),
-    }
     error = (
         F.when(F.array_size("fields") != 3, "field_count")
         .when(F.col("ts_text").isNotNull() & F.col("ts").isNull(), "bad_timestamp")
@@ -71,9 +74,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     is_sound = F.col("error").isNull()
     return (
-        lines.withColumn("fields", F.when(has_content(), fields))
-        .withColumns(texts)
-        .withColumns(values)
+        with_parsed_json(_split_lines(lines), "doc", "doc_text")
+        .withColumn("ts", F.regexp_extract("ts_text", _TIMESTAMP, 0).try_cast("timestamp_ntz"))
         .withColumn("error", error)
         .select(
             *lines.columns,
@@ -130,7 +132,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Turn the ``position`` of all lines of some files into a ``line_no`` counted from 1."""
     starts = lines.groupBy("file_key").agg(F.min("position").alias("start"))
     return (
-        lines.join(starts, "file_key")
+        lookup_join(lines, starts, ["file_key"])
         .withColumn("line_no", F.col("position") - F.col("start") + 1)
         .drop("position", "start")
     )
@@ -142,12 +144,12 @@ def _bad_files(parsed: DataFrame) -> DataFrame:
 
 def in_sound_files(parsed: DataFrame) -> DataFrame:
     """The lines of the files in which no line has an ``error``."""
-    return parsed.join(_bad_files(parsed), "file_key", "left_anti")
+    return lookup_join(parsed, _bad_files(parsed), ["file_key"], "left_anti")
 
 
 def in_bad_files(parsed: DataFrame) -> DataFrame:
     """All lines of the files in which some line has an ``error``."""
-    return parsed.join(_bad_files(parsed), "file_key", "left_semi")
+    return lookup_join(parsed, _bad_files(parsed), ["file_key"], "left_semi")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
@@ -166,6 +168,27 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Each file whose non-blank lines all equal, number for number, those of an earlier file.
+
+    A file is known by sums of its lines' hashes, which add up in any order, so no task needs to
+    see a whole file and no two files are ever compared.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "line_no", "line") for seed in (1, 2)]
+    digest = F.array(*(F.sum(value.cast("decimal(20,0)")) for value in hashes))
+    files = materialise(
+        lines.where(has_content())
+        .groupBy("file_key")
+        .agg(F.count("*").alias("line_count"), digest.alias("digest"))
+    )
+    originals = files.groupBy("digest").agg(F.min("file_key").alias("original_file"))
+    return (
+        lookup_join(files, originals, ["digest"])
+        .where(F.col("file_key") != F.col("original_file"))
+        .select("file_key", "original_file", "line_count")
+    )
+
+
 def folder_status(files: DataFrame, loaded_through: date | None) -> DataFrame:
     """Per date folder, its files and whether it is ``loaded``, ``pending`` or ``held``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import monday_of, week_start
 from tallyhouse.functions.text import non_empty
 from tallyhouse.operators.active_users import active_owner_weeks
-from tallyhouse.operators.joins import fan_out_join
+from tallyhouse.operators.joins import fan_out_join, lookup_join
 
 # Balances before this day are left out of the weekly reports.
 BALANCES_START = date(2019, 1, 1)
@@ -21,6 +21,12 @@ def owner_links(account_owners: DataFrame) -> DataFrame:
     return account_owners.select("account_id", "owner_id").distinct()
 
 
+def for_each_owner(per_account: DataFrame, account_owners: DataFrame) -> DataFrame:
+    """Repeat each account's one row for every named owner of that account."""
+    links = owner_links(account_owners).where(non_empty("owner_id"))
+    return lookup_join(links, per_account, ["account_id"])
+
+
 def funded_balances(balances: DataFrame) -> DataFrame:
     """The balances with equity above zero."""
     return balances.where(F.col("equity") > 0)
@@ -47,13 +53,12 @@ def funded_owner_weeks(
 
 def funding_milestones(balances: DataFrame, account_owners: DataFrame) -> DataFrame:
     """Per owner, the first day with a balance (``approved_on``) and with equity (``funded_on``)."""
+    per_account = balances.groupBy("account_id").agg(
+        F.min("asof_date").alias("approved_on"),
+        F.min(F.when(F.col("equity") > 0, F.col("asof_date"))).alias("funded_on"),
+    )
     return (
-        balances.groupBy("account_id")
-        .agg(
-            F.min("asof_date").alias("approved_on"),
-            F.min(F.when(F.col("equity") > 0, F.col("asof_date"))).alias("funded_on"),
-        )
-        .join(owner_links(account_owners), "account_id")
+        for_each_owner(per_account, account_owners)
         .groupBy("owner_id")
         .agg(F.min("approved_on").alias("approved_on"), F.min("funded_on").alias("funded_on"))
     )
@@ -77,9 +82,7 @@ def dormant_funded_owners(
         .agg(_closing_equity())
     )
     holdings = (
-        owner_links(account_owners)
-        .where(non_empty("owner_id"))
-        .join(funded_balances(latest), "account_id")
+        for_each_owner(funded_balances(latest), account_owners)
         .groupBy("owner_id")
         .agg(F.count("*").alias("funded_accounts"), F.sum("equity").alias("total_equity"))
     )

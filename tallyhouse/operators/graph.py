@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import lookup_join, stack
 from tallyhouse.scratch import materialise
 
-TASK_ROWS = 200_000
+TASK_ROWS = 50_000
 
 
 def shared_ties(ties: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def shared_ties(ties: DataFrame) -> DataFrame:
         .agg(F.min("member").alias("hub"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return materialise(ties.join(hubs, "tie").select("member", "tie", "hub"))
+    return materialise(lookup_join(ties, hubs, ["tie"]).select("member", "tie", "hub"))
 
 
 def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
@@ -95,7 +95,7 @@ def clusters(ties: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     names = labels.groupBy("label").agg(
         F.min("member").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return labels.join(names, "label").select("member", "cluster_id", "cluster_size")
+    return lookup_join(labels, names, ["label"]).select("member", "cluster_id", "cluster_size")
 
 
 def _search_in_task(cluster: pd.DataFrame) -> pd.DataFrame:
@@ -122,8 +122,8 @@ def _search_with_joins(ties: DataFrame) -> list[DataFrame]:
     levels: list[DataFrame] = []
     while not frontier.isEmpty():
         levels.append(frontier.withColumn("hops", F.lit(len(levels))))
-        reached_ties = ties.join(frontier, "member").groupBy("tie").agg(nearest)
-        neighbours = ties.join(reached_ties, "tie").groupBy("member").agg(nearest)
+        reached_ties = lookup_join(ties, frontier, ["member"]).groupBy("tie").agg(nearest)
+        neighbours = lookup_join(ties, reached_ties, ["tie"]).groupBy("member").agg(nearest)
         # Ties hold both ways, so a neighbour seen before lies in one of the last two levels.
         frontier = materialise(neighbours.join(stack(levels[-2:]), "member", "left_anti"))
     return levels
@@ -136,19 +136,16 @@ def distances(ties: DataFrame, sources: DataFrame, task_rows: int = TASK_ROWS) -
     """
     shared = shared_ties(ties)
     sources = sources.select("member").distinct()
-    marked = (
-        shared.join(_labels(shared, task_rows), "member")
-        .join(sources.withColumn("is_source", F.lit(True)), "member", "left")
-        .fillna({"is_source": False})
+    members = _labels(shared, task_rows).join(
+        sources.withColumn("is_source", F.lit(True)), "member", "left"
     )
+    marked = lookup_join(shared, members.fillna({"is_source": False}), ["member"])
     touched = (
         marked.groupBy("label")
         .agg(F.bool_or("is_source").alias("has_source"), F.count("*").alias("size"))
         .where("has_source")
     )
-    searched = materialise(
-        marked.join(touched, "label").select("label", "size", "member", "tie", "is_source")
-    )
+    searched = materialise(lookup_join(marked, touched, ["label"]).drop("hub", "has_source"))
     in_tasks = (
         searched.where(F.col("size") <= task_rows)
         .groupBy("label")

@@ -67,3 +67,20 @@ def revoked_key_exposure(
     sources = revoked_key_users(use, access_keys).withColumnRenamed("owner_id", "member")
     reached = graph.distances(owner_ties(use, account_owners), sources)
     return reached.withColumnRenamed("member", "owner_id")
+
+
+def owner_id_variants(requests: DataFrame, account_owners: DataFrame) -> DataFrame:
+    """Logged owner ids that differ from a registered id only in letter case or padding.
+
+    Every report compares ids exactly, so each of these is counted as one owner too many.
+    """
+    folded = F.lower(F.btrim("owner_id", F.lit(" \t\r\n"))).alias("folded")
+    registered = account_owners.where(non_empty("owner_id")).select("owner_id").distinct()
+    spellings = registered.groupBy(folded).agg(F.min("owner_id").alias("registered_id"))
+    strangers = (
+        requests.groupBy("owner_id")
+        .agg(F.count("*").alias("request_count"), folded)
+        .join(registered.withColumn("is_registered", F.lit(True)), "owner_id", "left")
+        .where(F.col("is_registered").isNull())
+    )
+    return strangers.join(spellings, "folded").select("owner_id", "registered_id", "request_count")

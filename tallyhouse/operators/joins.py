@@ -32,6 +32,17 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which a key may be very hot, to an aggregate with one row per key.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, and a plain join would
+    reuse the aggregate's. Comparing null-safely gives it a new one. Null still matches nothing.
+    """
+    return null_safe_join(rows, lookup.dropna(subset=list(keys)), keys, how)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns are matched by name and are null where a frame lacks them."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.requests import recovered_key
 from tallyhouse.functions.text import non_empty
 from tallyhouse.operators.funding import owner_links
 from tallyhouse.scratch import materialise
 
 
 def key_use(requests: DataFrame) -> DataFrame:
-    """Per logged key and owner, the number of requests and the time of the first and last."""
+    """Per logged key and owner, the number of requests and the time of the last."""
     return requests.groupBy("key_id", "owner_id").agg(
-        F.count("*").alias("requests"),
-        F.min("ts").alias("first_seen"),
-        F.max("ts").alias("last_seen"),
+        F.count("*").alias("requests"), F.max("ts").alias("last_seen")
     )
 
 
-def key_owners(access_keys: DataFrame, account_owners: DataFrame) -> DataFrame:
-    """``key_id, owner_id`` for every named owner of the account that a key was issued to."""
-    links = owner_links(account_owners).where(non_empty("owner_id"))
-    return access_keys.join(links, "account_id").select("key_id", "owner_id")
-
-
 def revoked_key_users(use: DataFrame, access_keys: DataFrame) -> DataFrame:
     """The owners in :func:`key_use` who used a key after it was revoked."""
     return (
@@ -37,21 +33,22 @@ def revoked_key_users(use: DataFrame, access_keys: DataFrame) -> DataFrame:
 
 
 def _suspect_keys(use: DataFrame, access_keys: DataFrame, account_owners: DataFrame) -> DataFrame:
-    entitled = key_owners(access_keys, account_owners).withColumn("entitled", F.lit(True))
-    is_foreign = non_empty("owner_id") & F.col("entitled").isNull()
-    issued = access_keys.select("key_id", "revoked_at", F.lit(True).alias("is_issued"))
+    issued = access_keys.withColumn("is_issued", F.lit(True))
+    entitled = owner_links(account_owners).withColumn("is_entitled", F.lit(True))
+    is_foreign = F.col("is_issued") & non_empty("owner_id") & F.col("is_entitled").isNull()
     return (
         use.where(non_empty("key_id"))
-        .join(entitled, ["key_id", "owner_id"], "left")
-        .groupBy("key_id")
+        .join(issued, "key_id", "left")
+        .join(entitled, ["account_id", "owner_id"], "left")
+        .fillna({"is_issued": False})
+        .groupBy("key_id", "is_issued", "revoked_at")
         .agg(
             F.sum("requests").alias("request_count"),
             F.sum(F.when(is_foreign, F.col("requests")).otherwise(0)).alias("foreign_requests"),
             F.max("last_seen").alias("last_seen"),
         )
-        .join(issued, "key_id", "left")
         .where(
-            F.col("is_issued").isNull()
+            ~F.col("is_issued")
             | (F.col("foreign_requests") > 0)
             | (F.col("last_seen") > F.col("revoked_at"))
         )
@@ -76,12 +73,34 @@ def audit_key_use(
     )
     return (
         suspects.join(after_revocation, "key_id", "left")
-        .withColumn("foreign_requests", F.when(F.col("is_issued"), F.col("foreign_requests")))
-        .fillna({"is_issued": False, "revoked_requests": 0, "foreign_requests": 0})
+        .fillna({"revoked_requests": 0})
         .select("key_id", "is_issued", "request_count", "revoked_requests", "foreign_requests")
     )
 
 
+def unused_keys(
+    requests: DataFrame, access_keys: DataFrame, today: date, idle_days: int = 30
+) -> DataFrame:
+    """Valid keys, older than ``idle_days`` days, that no request has carried in that time.
+
+    A key counts as used if it was logged or was recovered from a body. Times from ``today`` on
+    come from wrong clocks or an open day, and are ignored.
+    """
+    horizon = today - timedelta(days=idle_days)
+    last_uses = (
+        requests.where(utc_day() < today)
+        .select("ts", F.explode(F.array("key_id", recovered_key())).alias("key_id"))
+        .groupBy("key_id")
+        .agg(F.max("ts").alias("last_used"))
+    )
+    return (
+        access_keys.where(F.col("revoked_at").isNull() & (utc_day("created_at") < horizon))
+        .join(last_uses, "key_id", "left")
+        .where(F.col("last_used").isNull() | (utc_day("last_used") < horizon))
+        .drop("revoked_at")
+    )
+
+
 def shared_keys(first_uses: DataFrame) -> DataFrame:
     """Keys with several owners in ``key_id, owner_id, first_seen``, and their first two owners."""
     owners = first_uses.groupBy("key_id", "owner_id").agg(F.min("first_seen").alias("first_seen"))

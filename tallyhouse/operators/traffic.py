@@ -79,7 +79,7 @@ def requests_days_ago(days: int) -> Column:
 
 
 def anomalies(categorised: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Judge each kind's daily requests against the median of the four same weekdays before."""
+    """Compare each kind's daily requests with the median of the four same weekdays before."""
     earlier = F.sort_array(F.array(*(requests_days_ago(7 * weeks) for weeks in (1, 2, 3, 4))))
     count, baseline = F.col("request_count"), F.col("baseline")
     verdict = (

@@ -66,6 +66,12 @@ def weekly_active_vs_funded(
     return active_users.weekly_active_vs_funded(read_activity(spark, data_dir), funded, today)
 
 
+def weekly_owner_status(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """The owners behind the weekly report: who was active and who was funded in each week."""
+    funded = funding.funded_owner_weeks(*_balances_and_owners(spark, data_dir))
+    return active_users.weekly_owner_status(read_activity(spark, data_dir), funded, today)
+
+
 def weekly_retention(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """For each weekly cohort of owners, the share that is active in later weeks."""
     return cohorts.weekly_retention(read_activity(spark, data_dir), today)

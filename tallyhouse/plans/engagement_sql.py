@@ -60,6 +60,10 @@ WEEKLY_ACTIVE_VS_FUNDED = f"""
           UNION ALL SELECT *, 'funded' FROM ({FUNDED_OWNER_WEEKS}))
     GROUP BY dt"""
 
+WEEKLY_OWNER_STATUS = f"""
+    SELECT dt, owner_id, a.dt IS NOT NULL AS is_active, f.dt IS NOT NULL AS is_funded
+    FROM ({ACTIVE_OWNER_WEEKS}) a FULL JOIN ({FUNDED_OWNER_WEEKS}) f USING (dt, owner_id)"""
+
 WEEKLY_RETENTION = f"""
     WITH weeks AS ({ACTIVE_OWNER_WEEKS}),
          members AS (
@@ -135,6 +139,7 @@ WEEKLY_EQUITY_BY_ACTIVITY = f"""
         )
     ),
     active AS (FROM ({ACTIVE_OWNER_WEEKS}) JOIN account_owners USING (owner_id))
-    SELECT dt, EXISTS (FROM active a WHERE a.account_id = c.account_id AND a.dt = c.dt) AS is_active,
+    SELECT dt,
+           EXISTS (FROM active a WHERE a.account_id = c.account_id AND a.dt = c.dt) AS is_active,
            count(*) AS account_count, sum(equity) AS total_equity
     FROM closing c GROUP BY 1, 2"""

@@ -41,6 +41,17 @@ def quarantine_bad_files(
     return warehouse.read(tables.REJECTED_FILES).drop("load")
 
 
+def flatten_http_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event of every sound file as a flat request, whatever its path or folder."""
+    screened = materialise(events.screen_lines(_lines(spark, data_dir), path_filter=None))
+    return events.flatten_requests(events.in_sound_files(screened))
+
+
+def repeated_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered again under another name, whose requests are loaded twice."""
+    return events.repeated_files(read_input(spark, data_dir, "log_lines"))
+
+
 def profile_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON members of each day's events and their types, to catch schema drift."""
     return events.member_profile(materialise(events.member_counts(_lines(spark, data_dir))))

@@ -45,6 +45,18 @@ def audit_key_use(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unused_keys(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """Keys that are still valid but have not been used for 30 days, and could be revoked."""
+    access_keys = read_input(spark, data_dir, "access_keys")
+    return key_audit.unused_keys(read_requests(spark, data_dir), access_keys, today)
+
+
+def owner_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-cased or padded spellings of registered owner ids, which inflate user counts."""
+    account_owners = read_input(spark, data_dir, "account_owners")
+    return identity.owner_id_variants(read_requests(spark, data_dir), account_owners)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners grouped by any chain of shared keys and joint accounts."""
     account_owners = read_input(spark, data_dir, "account_owners")

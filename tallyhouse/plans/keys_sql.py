@@ -4,7 +4,7 @@ These spell out definitions for small tables; they compare pairs of rows freely.
 """
 
 from tallyhouse.plans.engagement_sql import ACTIVE_OWNER_WEEKS
-from tallyhouse.plans.usage_tables_sql import CATEGORISE_FULL
+from tallyhouse.plans.usage_tables_sql import CATEGORISE_FULL, RECOVERED_KEY
 
 KEY_OWNER_HISTORY = """
     WITH sightings AS (
@@ -50,6 +50,23 @@ AUDIT_KEY_USE = """
     WHERE r.key_id <> '' GROUP BY 1, 2
     HAVING NOT is_issued OR revoked_requests > 0 OR foreign_requests > 0"""
 
+UNUSED_KEYS = f"""
+    WITH uses AS (
+        SELECT key_id, ts FROM access_log UNION ALL SELECT {RECOVERED_KEY}, ts FROM access_log
+    )
+    SELECT key_id, account_id, created_at, max(ts) FILTER (ts < '2022-06-01') AS last_used
+    FROM access_keys LEFT JOIN uses USING (key_id)
+    WHERE revoked_at IS NULL AND created_at < '2022-05-02'
+    GROUP BY ALL HAVING coalesce(last_used < '2022-05-02', true)"""
+
+OWNER_ID_VARIANTS = r"""
+    SELECT logged.owner_id, min(o.owner_id) AS registered_id, request_count
+    FROM (SELECT owner_id, count(*) AS request_count
+          FROM access_log ANTI JOIN account_owners USING (owner_id) GROUP BY ALL) logged
+    JOIN account_owners o ON o.owner_id <> ''
+        AND lower(trim(o.owner_id, E' \t\r\n')) = lower(trim(logged.owner_id, E' \t\r\n'))
+    GROUP BY ALL"""
+
 _LINKS = """
     key_users AS (SELECT DISTINCT key_id, owner_id FROM access_log WHERE key_id <> ''),
     links AS (

@@ -63,6 +63,12 @@ def ignored_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.ignored_corrections(loaded, delivered)
 
 
+def premature_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that loading keeps for good although they were fetched before the market closed."""
+    inserted = bars.absent_bars(flatten_bar_responses(spark, data_dir), _stored(spark, data_dir))
+    return bars.fetched_before_close(inserted).select(*BARS, "response_id", "fetched_at")
+
+
 def find_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of trading days missing per symbol, which are the dates to fetch again."""
     return bar_series.find_gaps(_stored(spark, data_dir))

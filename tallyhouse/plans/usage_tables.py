@@ -90,6 +90,11 @@ def categorise_and_count(
     return warehouse.read(tables.DAILY_COUNTS)
 
 
+def owner_kind_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly job's daily counts taken from the whole log, so with the late requests too."""
+    return attribution.daily_counts(categorise_by_pattern(spark, data_dir))
+
+
 def reclassify_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -136,6 +141,18 @@ def owner_access_summary(
     return Warehouse(spark, warehouse_dir).replace(tables.OWNER_ACCESS_SUMMARY, summary)
 
 
+def key_kind_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-data requests per local day, API key and kind, before any owner is looked up."""
+    counts = attribution.request_counts(read_categorised(spark, data_dir))
+    return attribution.key_daily_counts(counts)
+
+
+def activity_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity with one row per day, owner and kind, and its two counts side by side."""
+    counts = read_counts(spark, data_dir)
+    return attribution.activity_by_source(counts, attribution.key_mapping(counts))
+
+
 def activity_full(
     spark: SparkSession,
     data_dir: str,

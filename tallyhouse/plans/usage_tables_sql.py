@@ -80,6 +80,10 @@ CATEGORISE_AND_COUNT = f"""
     WHERE {FIRST_RUN} OR ts > (SELECT coalesce(max(ts), '-infinity') FROM recent WHERE {FIRST_RUN})
     GROUP BY ALL"""
 
+OWNER_KIND_DAILY = f"""
+    SELECT ts::DATE AS dt, owner_id, access_kind, count(*) AS request_count
+    FROM ({CATEGORISE_BY_PATTERN}) GROUP BY ALL"""
+
 RECLASSIFY_HISTORY = f"""
     SELECT dt, new_kind AS access_kind, count(*) AS request_count,
            count(*) FILTER (new_kind <> old_kind) AS changed_count
@@ -99,6 +103,21 @@ OWNER_ACCESS_SUMMARY = f"""
     FROM ({CATEGORISE_FULL}) c LEFT JOIN ({BUILD_KEY_MAPPING}) m USING (key_id)
     WHERE access_kind <> 'other' GROUP BY ALL"""
 
+KEY_KIND_DAILY = f"""
+    SELECT {LOCAL_DAY} AS dt, key_id, access_kind, count(*) AS request_count
+    FROM ({CATEGORISE_FULL}) WHERE key_id <> '' AND access_kind IN ('polygon', 'data')
+    GROUP BY ALL"""
+
+ACTIVITY_BY_SOURCE = f"""
+    SELECT dt, owner_id, access_kind, coalesce(own.n, 0) AS direct_count,
+           coalesce(keyed.n, 0)::BIGINT AS attributed_count
+    FROM (SELECT {LOCAL_DAY} AS dt, owner_id, access_kind, count(*) AS n
+          FROM ({CATEGORISE_FULL}) GROUP BY ALL) own
+    FULL JOIN (SELECT dt, owner_id, access_kind, sum(request_count) AS n
+               FROM ({KEY_KIND_DAILY}) JOIN ({BUILD_KEY_MAPPING}) USING (key_id) GROUP BY ALL) keyed
+        USING (dt, owner_id, access_kind)
+    WHERE owner_id IS NOT NULL"""
+
 ACTIVITY_FULL = _activity(CATEGORISE_FULL, BUILD_KEY_MAPPING)
 
 MERGE_LATE_ACTIVITY = ACTIVITY_FULL

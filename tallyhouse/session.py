@@ -11,23 +11,28 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small load still opens one file per day, which is worth spreading over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Stream state grows with keys and owners, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def _one_machine_settings(cores: int) -> dict[str, str]:
+    return {
+        # Tasks beyond the number of cores, be it to shuffle or to list folders, only add overhead.
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Even a small load opens a file for each day, which is worth spreading over the cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the session already sets."""
-    # By default Spark starts a task for each folder of a table just to list it.
-    listing = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    for name, value in (PREFERRED_SETTINGS | listing).items():
+    settings, context = dict(PREFERRED_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        settings |= _one_machine_settings(context.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -10,10 +10,12 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
+from types import UnionType
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DecimalType, IntegralType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 
 SETTINGS_PREFIX = "spark.tallyhouse.database."
 DERBY_MAX_PRECISION = 31
@@ -34,6 +36,10 @@ class Transaction:
         """Run a statement."""
         self._connection.createStatement().execute(sql)
 
+    def create_like(self, table: str, model: str) -> None:
+        """Create an empty table with the columns of another."""
+        self.execute(f"CREATE TABLE {table} AS SELECT * FROM {model} WITH NO DATA")
+
     def first_row(self, sql: str) -> list[str | None]:
         """The first row of a query's result, as text."""
         result = self._connection.createStatement().executeQuery(sql)
@@ -94,24 +100,24 @@ class Database:
             connection.close()
 
     def read(self, table: str) -> DataFrame:
-        """Schema and rows of a table, in parallel ranges of its first integer or date column."""
-        reader = self.spark.read.format("jdbc").options(
-            url=self.url, dbtable=table, fetchsize=10_000, preferTimestampNTZ=True
-        )
-        rows = reader.options(**self.options).load()
-        splittable = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | DateType)]
-        if not splittable:
-            return rows
-        column = splittable[0]
-        with self.transaction() as transaction:
-            low, high = transaction.first_row(
-                f'SELECT MIN("{column}"), MAX("{column}") FROM {table}'
-            )
-        if low == high:
-            return rows
-        return reader.options(
-            partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
-        ).load()
+        """Schema and rows of a table, read over several connections at once.
+
+        The table is cut into ranges of its first integer or date column or, failing that, by the
+        last character of its first text column, which is usually an id.
+        """
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        read = partial(self.spark.read.jdbc, self.url, table, properties=properties)
+        whole = read()
+        if column := _first_column(whole, IntegralType | DateType):
+            with self.transaction() as transaction:
+                bounds = transaction.first_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+            if bounds[0] != bounds[1]:
+                ranges = {"partitionColumn": column, "numPartitions": str(self.connections)}
+                ranges |= zip(("lowerBound", "upperBound"), bounds)
+                return read(properties=properties | ranges)
+        if column := _first_column(whole, StringType):
+            return read(predicates=_by_last_character(column, self.connections))
+        return whole
 
     def create_table(self, table: str, rows: DataFrame) -> None:
         """Create a table and fill it, one transaction per partition of ``rows``."""
@@ -166,7 +172,7 @@ class Database:
             copies = {table: cleanup.enter_context(self._own_table(table)) for table in tables}
             with self.transaction() as transaction:
                 for table, copy in copies.items():
-                    transaction.execute(f"CREATE TABLE {copy} AS SELECT * FROM {table} WITH NO DATA")
+                    transaction.create_like(copy, table)
             with self.transaction() as transaction:
                 for table in tables:
                     transaction.execute(f"LOCK TABLE {table} IN SHARE MODE")
@@ -186,6 +192,18 @@ class Database:
                     transaction.execute(f"DROP TABLE {name}")
 
 
+def _first_column(rows: DataFrame, types: type | UnionType) -> str | None:
+    """The quoted name of the first column of one of the types."""
+    return next((f'"{c.name}"' for c in rows.schema if isinstance(c.dataType, types)), None)
+
+
+def _by_last_character(column: str, parts: int) -> list[str]:
+    """Conditions of which every row meets exactly one, and which share out hex ids evenly."""
+    text = f"LOWER(CAST({column} AS VARCHAR(255)))"
+    branches = [f"WHEN {text} LIKE '%{digit:x}' THEN {digit % parts}" for digit in range(16)]
+    return [f"CASE {' '.join(branches)} ELSE 0 END = {part}" for part in range(min(parts, 16))]
+
+
 def _derby_decimals(rows: DataFrame) -> str:
     """Column types that keep the scale. Left alone, Spark makes decimals fit by cutting places."""
     return ", ".join(
@@ -201,6 +219,6 @@ def _publish(transaction: Transaction, staging: str, table: str, columns: Sequen
     if transaction.has_table(table):
         transaction.execute(f"DELETE FROM {table}")
     else:
-        transaction.execute(f"CREATE TABLE {table} AS SELECT * FROM {staging} WITH NO DATA")
+        transaction.create_like(table, staging)
     names = ", ".join(f'"{name}"' for name in columns)
     transaction.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")

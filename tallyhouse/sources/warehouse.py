@@ -121,6 +121,8 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of stored rows with equal, non-null ``keys``."""
+        if rows.isEmpty():
+            return
         if self.spec.partition_by:
             stored = self.read_days(distinct_days(rows, self.spec.partition_by[0]))
         else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import from_instant, to_instant, utc_day
 from tallyhouse.functions.text import non_empty
 from tallyhouse.jobs import tables
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.key_audit import shared_keys
 from tallyhouse.scratch import staged
 from tallyhouse.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ def alert_on_shared_keys(warehouse: Warehouse, requests: DataFrame) -> None:
     def store(batch: DataFrame, label: str) -> None:
         first_uses.append(_news(batch, first_uses.read()), label)
         changed_keys = first_uses.read_batches([label]).select("key_id").distinct()
-        with staged(shared_keys(first_uses.read().join(changed_keys, "key_id"))) as changed:
+        their_uses = lookup_join(first_uses.read(), changed_keys, ["key_id"])
+        with staged(shared_keys(their_uses)) as changed:
             alerts.upsert(changed, ["key_id"])
 
     run_stream(warehouse, "shared_keys", sightings, store)

@@ -21,14 +21,15 @@ ANY_FILE_AGE = "36500d"
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    # Subfolders are not given by wildcard, or Spark would read files repeatedly if a name has "[".
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def landed_rows(
     spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``, oldest first."""
+    """A stream of the Parquet files that land in or under ``folder``, oldest first."""
     return _reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
 
 
@@ -37,9 +38,7 @@ def landed_event_lines(
 ) -> DataFrame:
     """A stream of ``file_key, line`` from the gzip files that land in any day folder."""
     reader = _reader(spark, files_per_batch).options(**event_files.READ_OPTIONS)
-    # Given wildcards for the day folders, Spark reads files many times over if a name has a "[".
-    text = reader.text(log_root, recursiveFileLookup=True)
-    lines = text.select(event_files.file_key(), F.col("value").alias("line"))
+    lines = reader.text(log_root).select(event_files.file_key(), F.col("value").alias("line"))
     return lines.where(F.col("file_key").rlike(f"^[^/]*/{event_files.DAY_FOLDERS}/"))
 
 

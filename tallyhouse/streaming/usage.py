@@ -19,8 +19,8 @@ from tallyhouse.functions.rules import PATTERN_RULES, Rule
 from tallyhouse.functions.text import non_empty
 from tallyhouse.jobs import tables
 from tallyhouse.operators.categorise import PATTERNS_START, categorise_recent
+from tallyhouse.operators.funding import owner_links
 from tallyhouse.operators.joins import fan_out_join
-from tallyhouse.operators.key_audit import key_owners
 from tallyhouse.sources.warehouse import Warehouse, distinct_days, on_days
 from tallyhouse.streaming.runner import run_stream
 
@@ -60,15 +60,21 @@ def count_closed_days(
     run_stream(warehouse, "daily_counts", closed_days, store)
 
 
-def _owner_days(requests: DataFrame, owners_of_keys: DataFrame, time_zone: str) -> DataFrame:
-    """Each ``dt, owner_id, is_direct`` once. A request without an owner counts for its key's."""
-    dated = requests.where(F.col("ts").isNotNull()).withColumn("dt", local_day("ts", time_zone))
-    direct = dated.where(non_empty("owner_id"))
-    key_days = dated.where(~non_empty("owner_id")).select("dt", "key_id").distinct()
-    through_keys = fan_out_join(key_days, owners_of_keys, "key_id")
+def _owner_days(dated: DataFrame, access_keys: DataFrame, account_owners: DataFrame) -> DataFrame:
+    """Each ``dt, owner_id, is_direct`` once. An ownerless request counts for its key's owners."""
+    account_days = (
+        dated.where(~non_empty("owner_id"))
+        .select("dt", "key_id")
+        .distinct()
+        .join(access_keys, "key_id")
+        .select("dt", "account_id")
+        .distinct()
+    )
+    through_keys = fan_out_join(account_days, owner_links(account_owners), "account_id")
     return (
-        direct.select("dt", "owner_id", F.lit(True).alias("is_direct"))
+        dated.select("dt", "owner_id", F.lit(True).alias("is_direct"))
         .union(through_keys.select("dt", "owner_id", F.lit(False)))
+        .where(non_empty("owner_id"))
         .distinct()
     )
 
@@ -99,12 +105,12 @@ def track_active_users(
     """
     seen = warehouse.open(tables.OWNER_DAYS)
     report = warehouse.open(tables.DAILY_ACTIVE_USERS)
-    owners_of_keys = key_owners(access_keys, account_owners)
 
     def store(batch: DataFrame, label: str) -> None:
-        seen.append(_owner_days(batch, owners_of_keys, time_zone), label)
+        seen.append(_owner_days(batch, access_keys, account_owners), label)
         days = distinct_days(seen.read_batches([label]), "dt")
         untouched = report.read().where(~on_days("dt", days))
         report.update(untouched.unionByName(_active_users(seen.read_days(days))))
 
-    run_stream(warehouse, "active_users", requests, store)
+    dated = requests.where(F.col("ts").isNotNull()).withColumn("dt", local_day("ts", time_zone))
+    run_stream(warehouse, "active_users", dated.select("dt", "owner_id", "key_id"), store)

@@ -61,6 +61,7 @@ BOUNDARY_TIMES = [
     datetime(2022, 5, 30, 4),
     datetime(2022, 6, 20),
 ]
+ELAPSED_TEXTS = [None, "", "12ms", "-1", "NaN", "7\n", "0", "007.0"]
 PAUSES = [0, 0, 0.000001, 1, 59.999999, 60, 900, 1799.999999, 1800, 3600, 20_000]
 
 TIMESTAMP_TEXTS = [
@@ -111,8 +112,9 @@ MALFORMED_LINES = [
     ),
     *(
         f"2022-05-16\tk\t{text}"
-        for text in ['{"a":', "{'a':1}", "{} x", "{}{}", "[1]]", "1,2", "NaN", "[01e1]", "[1e]", " "]
+        for text in ['{"a":', "{'a':1}", "{} x", "{}{}", "[1]]", "1,2", "NaN", "[01e1]", "[1e]"]
     ),
+    "2022-05-16\tk\t ",
 ]
 
 ODD_ELEMENTS = [
@@ -184,7 +186,7 @@ def _request(random: Random, number: int, ts: datetime | None) -> tuple:
         pick([None, "", "a1"]),
         pick([None, "GET", "GET", "POST"]),
         pick([None, ""]),
-        pick([None, "", "12ms", "-1", "NaN", "7\n", "0", "007.0", f"{random.uniform(99, 103):.2f}"]),
+        pick([*ELAPSED_TEXTS, f"{random.uniform(99, 103):.2f}"]),
         pick(FIRMS),
         "production",
         log_date or date(2022, 4, 1),
@@ -219,7 +221,8 @@ def _log_lines(random: Random) -> list[tuple]:
         name = random.choice(["gateway", "edge 100%+1", "part[1]"])
         file_key = f"event_logs/2022/05/{random.choice([14, 16, 17, 18, 24, 25, 27, 28])}/{name}"
         rows += [(f"{file_key}-{number}.gz", no, line) for no, line in enumerate(lines, start=1)]
-    return rows
+    delivered_again = [row for row in rows if row[0].endswith(("-40.gz", "-41.gz"))]
+    return rows + [(file_key.replace(".gz", "b.gz"), *line) for file_key, *line in delivered_again]
 
 
 def _payload(random: Random) -> str | None:
@@ -241,7 +244,7 @@ def _bar_responses(random: Random) -> list[tuple]:
     return [
         (
             response_id,
-            datetime(2022, 5, 16, random.randrange(3)),
+            datetime(2022, 5, 13, random.choice([19, 20, 21])),
             random.choice([date(2022, 3, 17), *(date(2022, 5, day) for day in range(9, 15))]),
             status,
             payload,
@@ -270,6 +273,7 @@ def _stored_bars(random: Random) -> list[tuple]:
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     pick, opened = random.choice, datetime(2021, 9, 26, 3, 0, 0, 123456)
+    revoked = datetime(2022, 3, 14)
     remarks = [None, "", "public.users\t\\N\n", "e\u0301 \U0001f600 "]
     any_account = [*ACCOUNTS, None, "", "gone"]
     links = [*zip(ACCOUNTS[:-3], OWNERS), ("a3", "o3"), ("K5", "o39"), ("a4", None), ("a4", None)]
@@ -293,7 +297,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "account_owners": links,
         "access_keys": [
-            (f"K{n}", pick([f"a{n}"] * 3 + [None]), opened, None if n % 9 else datetime(2022, 3, 14))
+            (f"K{n}", pick([f"a{n}"] * 3 + [None]), opened, None if n % 9 else revoked)
             for n in range(36)
         ],
         "portal_users": [

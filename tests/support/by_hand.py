@@ -120,8 +120,8 @@ def rejected_files(parsed: list[Event]) -> list[tuple]:
     rejects = []
     for file_key, lines in grouped(parsed, lambda event: event.file_key).items():
         if bad := [event for event in lines if event.error]:
-            first = bad[0]
-            rejects.append((file_key, first.folder, len(lines), len(bad), first.line_no, first.error))
+            first_fault = bad[0].line_no, bad[0].error
+            rejects.append((file_key, lines[0].folder, len(lines), len(bad), *first_fault))
     return rejects
 
 

@@ -1,9 +1,10 @@
 """Judging and loading market-data responses, against a plain Python loader."""
 
 import io
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 from urllib.error import HTTPError, URLError
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_responses_are_judged(spark, data_dir, warehouse):
 def test_bars_keep_their_exact_numbers(spark, data_dir):
     assert_rows(
         market_data.flatten_bar_responses(spark, data_dir),
-        [(*response[:2], *bar) for response in by_hand.responses(data_dir) for bar in response.bars],
+        [(*answer[:2], *bar) for answer in by_hand.responses(data_dir) for bar in answer.bars],
     )
 
 
@@ -72,6 +73,19 @@ def test_ignored_corrections(spark, data_dir):
     )
 
 
+def test_premature_bars(spark, data_dir):
+    responses = by_hand.responses(data_dir)
+    fetched = {response.response_id: response.fetched_at for response in responses}
+    close = time(16, tzinfo=ZoneInfo("America/New_York"))
+    expected = [
+        (*bar, fetched[bar[-1]])
+        for bar in by_hand.inserted_bars(by_hand.table_rows(data_dir, "stored_bars"), responses)
+        if fetched[bar[-1]].replace(tzinfo=timezone.utc) < datetime.combine(bar[0], close)
+    ]
+    assert expected
+    assert_rows(market_data.premature_bars(spark, data_dir), expected)
+
+
 def test_loading_survives_a_stop_and_a_rerun_only_moves_the_stamp(spark, awkward_dir, warehouse):
     responses = read_input(spark, awkward_dir, "bar_responses")
     bars.adopt_bars(warehouse, read_input(spark, awkward_dir, "stored_bars"))
@@ -90,7 +104,7 @@ def test_loading_survives_a_stop_and_a_rerun_only_moves_the_stamp(spark, awkward
 def test_upserts_may_come_in_any_order_and_again(spark, awkward_dir, warehouse):
     responses = read_input(spark, awkward_dir, "bar_responses")
     bars.adopt_latest_bars(warehouse, read_input(spark, awkward_dir, "stored_bars"))
-    for hours in ([2], [0, 1], [0]):
+    for hours in ([21], [19, 20], [19]):
         bars.upsert_responses(warehouse, responses.where(F.hour("fetched_at").isin(hours)))
     stored = warehouse.read(tables.LATEST_BARS).drop("fetched_at")
     assert_rows(stored, latest_by_hand(awkward_dir).values())
@@ -129,7 +143,8 @@ def test_executors_call_a_url_with_the_date_and_key(warehouse, tmp_path):
 
 def test_an_unreachable_endpoint_fails_the_load(warehouse, tmp_path):
     missing = tmp_path / "missing"
-    for endpoint in FolderEndpoint(str(missing)), UrlEndpoint(f"file://{missing}/{{date}}", attempts=1):
+    url = UrlEndpoint(f"file://{missing}/{{date}}", attempts=1)
+    for endpoint in FolderEndpoint(str(missing)), url:
         with pytest.raises(Exception, match="no market-data folder|no answer from"):
             bars.fetch_and_load(warehouse, day=date(2022, 5, 13), endpoint=endpoint)
     assert warehouse.read(tables.DATA_VERSION).isEmpty()

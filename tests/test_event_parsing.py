@@ -8,7 +8,7 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import accept_repeated_names, parse_strict
+from tallyhouse.functions.json_values import with_parsed_json
 from tallyhouse.jobs import tables
 from tallyhouse.operators import events
 from tallyhouse.plans import event_logs
@@ -40,9 +40,9 @@ def test_json_is_parsed_strictly_and_printed_in_one_spelling(spark):
         "Infinity": None,
         "": None,
     }
-    accept_repeated_names(spark)
     texts = frame(spark, {"text": "string"}, [(text,) for text in spellings])
-    assert_rows(texts.select("text", F.to_json(parse_strict("text"))), spellings.items())
+    parsed = with_parsed_json(texts, "value", "text")
+    assert_rows(parsed.select("text", F.to_json("value")), spellings.items())
 
 
 def test_a_very_long_line_is_parsed_whole(spark):
@@ -71,6 +71,11 @@ def test_every_line_is_either_staged_or_in_a_rejected_file(spark, data_dir, ware
     )
 
 
+def test_events_of_any_path_are_flattened(spark, data_dir):
+    expected = [event.request() for event in by_hand.in_sound_files(by_hand.events(data_dir))]
+    assert_rows(event_logs.flatten_http_log(spark, data_dir), expected)
+
+
 def test_member_profile(spark, data_dir):
     objects = [event for event in by_hand.events(data_dir) if isinstance(event.doc, dict)]
     totals = Counter(event.folder for event in objects)

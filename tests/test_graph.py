@@ -43,7 +43,7 @@ def hops_from(source: str, ties: set[tuple[str, str]]) -> dict[str, int]:
 def test_clusters(spark, task_rows):
     ties = tangle()
     reach = {member: hops_from(member, ties) for member, _ in ties}
-    expected = [(member, min(found), len(found)) for member, found in reach.items() if len(found) > 1]
+    expected = [(name, min(found), len(found)) for name, found in reach.items() if len(found) > 1]
     assert_rows(graph.clusters(frame(spark, TIES, ties), task_rows), expected)
 
 
@@ -62,11 +62,11 @@ def test_distances(spark, task_rows):
 
 
 def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
-    depths, contract = [], graph._label_components
+    depths, original = [], graph._label_components
 
     def counting(edges, task_rows, depth=0):
         depths.append(depth)
-        return contract(edges, task_rows, depth)
+        return original(edges, task_rows, depth)
 
     monkeypatch.setattr(graph, "_label_components", counting)
     ties = frame(spark, TIES, chain([f"{n:05d}" for n in range(5000)]))

@@ -26,7 +26,8 @@ def loaded_days(warehouse) -> list[int]:
 
 @pytest.fixture(scope="module")
 def log_root(tmp_path_factory, awkward_dir):
-    return land_gzip(tmp_path_factory.mktemp("bucket"), by_hand.table_rows(awkward_dir, "log_lines"))
+    lines = by_hand.table_rows(awkward_dir, "log_lines")
+    return land_gzip(tmp_path_factory.mktemp("bucket"), lines)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,7 @@ def test_replay_adds_the_sound_lines_of_rejected_files_once(warehouse, log_root,
 
 
 @pytest.mark.parametrize("large_file_bytes", [0, 300, 10**9])
-def test_line_numbers_survive_sharing_out_large_files(spark, log_root, awkward_dir, large_file_bytes):
+def test_large_files_keep_their_line_numbers(spark, log_root, awkward_dir, large_file_bytes):
     files = EventFiles(spark, log_root, large_file_bytes)
     lines = events.number_lines(files.lines(files.days())).select("file_key", "line_no", "line")
     assert_rows(lines, by_hand.table_rows(awkward_dir, "log_lines"))
@@ -130,6 +131,6 @@ def test_folder_status(warehouse, tmp_path):
     )
 
 
-def test_files_lead_to_the_same_report_as_a_request_log(warehouse, log_root, closed_events, tmp_path):
+def test_files_give_the_same_report_as_a_log(warehouse, log_root, closed_events, tmp_path):
     as_log = write_tables(tmp_path, {"access_log": by_hand.as_access_log(closed_events)})
     assert_matches_sql(rebuild_from_files(warehouse, log_root), DAILY_ACTIVE_BY_KIND, as_log)

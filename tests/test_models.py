@@ -1,7 +1,7 @@
 """The models beat simple yardsticks on held-out data and never see past their cut."""
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -49,7 +49,7 @@ FORECAST_FACTS = f"""
 
 @pytest.fixture(scope="module")
 def large_dir(samples):
-    """Tables with enough owners to judge accuracy on."""
+    """Tables with enough owners to measure accuracy on."""
     return str(samples / "sf0.1")
 
 
@@ -143,7 +143,7 @@ def test_segments_are_tight_and_owners_lie_nearest_their_own(spark, large_dir, w
 
 
 def test_fewer_distinct_profiles_than_segments(spark):
-    rows = [("a", "data"), ("b", "data"), ("b", "data"), ("c", "other"), ("", "data"), (None, "data")]
+    rows = [*((owner, "data") for owner in ("a", "b", "b", "", None)), ("c", "other")]
     categorised = frame(spark, {"owner_id": "string", "access_kind": "string"}, rows)
     assigned = segments.assign_segments(segments.owner_profiles(categorised))
     a, b, c = sorted(assigned.select("owner_id", "segment").collect())

@@ -7,6 +7,8 @@ from tallyhouse.plans import (
     accounts_sql,
     engagement,
     engagement_sql,
+    event_logs,
+    event_logs_sql,
     keys,
     keys_sql,
     market_data,
@@ -24,6 +26,7 @@ GROUPS = [
     (engagement, engagement_sql),
     (operations, operations_sql),
     (keys, keys_sql),
+    (event_logs, event_logs_sql),
     (market_data, market_data_sql),
     (accounts, accounts_sql),
 ]

@@ -25,7 +25,8 @@ from tests.support.by_hand import table_rows
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
-BAR = (date(2022, 3, 13), "aa ", Decimal("1e-10"), Decimal("9" * 21 + ".5"), None, None, Decimal(-1))
+WIDEST = Decimal("9" * 21 + ".5")
+BAR = (date(2022, 3, 13), "aa ", Decimal("1e-10"), WIDEST, None, None, Decimal(-1))
 
 
 @pytest.fixture
@@ -96,7 +97,7 @@ def test_tables_come_out_of_a_database_as_they_went_in(spark, database, namespac
         database.replace_table(name, read_input(spark, awkward_dir, name))
     replicate(database, ACCOUNT_TABLES, namespace)
     assert_copied(namespace, awkward_dir, ACCOUNT_TABLES)
-    assert database.read("daily_balances").rdd.getNumPartitions() == 3
+    assert all(database.read(name).rdd.getNumPartitions() == 3 for name in ACCOUNT_TABLES)
 
 
 def test_a_live_snapshot_holds_whole_transactions_only(spark, database, namespace):

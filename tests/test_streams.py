@@ -82,7 +82,11 @@ def test_late_and_undated_requests_are_categorised(warehouse, replay):
     broker = request(may(5), "a", path="/_brokerapi/x")
     replay(
         loads.categorise_requests,
-        {5: [broker, request(may(5))], 6: [request(may(1), key="k"), broker], 7: [request(None, "b")]},
+        {
+            5: [broker, request(may(5))],
+            6: [request(may(1), key="k"), broker],
+            7: [request(None, "b")],
+        },
     )
     assert_rows(
         warehouse.read(tables.CATEGORISED).select("ts", "owner_id", "access_kind"),

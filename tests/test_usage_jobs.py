@@ -134,8 +134,10 @@ def test_a_rebuild_checks_all_inputs_before_it_writes(spark, warehouse, log, awk
 
 
 def test_a_night_reports_its_tables_and_a_second_adds_nothing(spark, warehouse, log, awkward_dir):
-    groups = "count(*), count(DISTINCT (ts::DATE, owner_id, access_kind))"
-    [usage] = duck(awkward_dir).sql(f"FROM ({sql.CATEGORISE_BY_PATTERN}) SELECT {groups}").fetchall()
+    sizes = f"""
+        SELECT count(*), count(DISTINCT (ts::DATE, owner_id, access_kind))
+        FROM ({sql.CATEGORISE_BY_PATTERN})"""
+    [usage] = duck(awkward_dir).sql(sizes).fetchall()
     stored = by_hand.table_rows(awkward_dir, "stored_bars")
     added = len(by_hand.inserted_bars(stored, by_hand.responses(awkward_dir)))
     expected = [

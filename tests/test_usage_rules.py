@@ -1,8 +1,7 @@
 """Worked examples of classification, key recovery, attribution and the calendar."""
 
 from datetime import date, datetime, timedelta
-
-from pyspark.sql import functions as F
+from itertools import product
 
 from tallyhouse.functions import dates
 from tallyhouse.functions.rules import Pattern, classify
@@ -147,6 +146,6 @@ def test_the_daily_report_is_in_date_order(spark):
 
 
 def test_fingerprints_tell_apart_rows_that_read_alike(spark):
-    rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("a,1:b", None), ("", ""), ("", None)]
+    rows = list(product([None, "", ",", "a", "a,", "a,a"], repeat=2))
     pairs = frame(spark, {"x": "string", "y": "string"}, rows * 2)
     assert pairs.select(fingerprint("x", "y")).distinct().count() == len(rows)
