@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import MARKET_TIME_ZONE
-from tallyhouse.jobs import activity, bars, categorise, ingest, nightly, rebuild, replicate
+from tallyhouse.jobs import activity, bars, categorise, ingest, nightly, rebuild, replicate, tables
 from tallyhouse.operators.events import BROKER_API_FILTER
 from tallyhouse.plans import (
     accounts,
@@ -30,7 +30,7 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_as_stored
 from tallyhouse.sources.namespace import Namespace
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import TableSpec, Warehouse
 from tallyhouse.streaming import alerts, loads, usage
 from tallyhouse.streaming.runner import landed_event_lines, landed_rows
 
@@ -50,6 +50,8 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+TABLES = {spec.name: spec for spec in vars(tables).values() if isinstance(spec, TableSpec)}
+
 STREAMS = {
     "event-files": loads.ingest_event_files,
     "bars": loads.insert_bars,
@@ -126,6 +128,16 @@ def _snapshot(warehouse: Warehouse, args: Arguments) -> None:
         replicate.replicate_live(database, args.tables, namespace, replicate.USER_CASTS)
 
 
+def _publish(warehouse: Warehouse, args: Arguments) -> None:
+    """Enter warehouse tables in the catalog, or bring their partitions up to date."""
+    warehouse.publish([TABLES[name] for name in args.names], args.namespace)
+
+
+def _export_bars(warehouse: Warehouse, _args: Arguments) -> None:
+    """Replace the bar table of the configured database with the warehouse's."""
+    bars.publish_bars(warehouse.read(tables.DAILY_BARS))
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Work off the files that have landed since the stream last ran."""
     spark, job = warehouse.spark, STREAMS[args.name]
@@ -171,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     }
 
     def command(run: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
-        name = run.__name__.lstrip("_")
+        name = run.__name__.lstrip("_").replace("_", "-")
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run, warehouse=None)
         for flags, is_required in ((required, True), (optional, False)):
@@ -188,6 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_bars, "--warehouse", "--date")
     command(_nightly, "--warehouse --data")
     command(_snapshot, "--warehouse --namespace", "--data --tables")
+    command(_export_bars, "--warehouse")
+    publish = command(_publish, "--warehouse", "--namespace")
+    publish.add_argument("names", nargs="+", choices=TABLES, metavar="table")
     stream = command(_stream, "--warehouse --landing", "--data --files-per-batch")
     stream.add_argument("name", choices=STREAMS)
     query = command(_query, "--data", "--output")

@@ -44,11 +44,13 @@ def extend_activity(warehouse: Warehouse, time_zone: str = MARKET_TIME_ZONE) ->
     table = warehouse.open(tables.ACTIVITY)
     last_day = table.last_day()
     log.info("extending activity from %s", last_day or "the beginning")
-    categorised = warehouse.open(tables.CATEGORISED).read()
-    if last_day is not None:
+    requests = warehouse.open(tables.CATEGORISED)
+    if last_day is None:
+        categorised = requests.read()
+    else:
         # Partitions are UTC days, and east of Greenwich a local day begins on the one before.
-        in_reach = F.col("dt") >= last_day - timedelta(days=1)
-        categorised = categorised.where(in_reach & (local_day("ts", time_zone) >= last_day))
+        in_reach = requests.read_from(last_day - timedelta(days=1))
+        categorised = in_reach.where(local_day("ts", time_zone) >= last_day)
     with staged(attribution.request_counts(categorised, time_zone)) as counts:
         table.update(attribution.activity(counts, warehouse.read(tables.KEY_MAPPING)))
 

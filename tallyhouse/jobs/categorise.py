@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,23 +103,28 @@ def categorise_and_count(
     refresh_daily_counts(warehouse)
 
 
-def reclassify(warehouse: Warehouse, rules: Sequence[Rule] = PATTERN_RULES) -> DataFrame:
+def reclassify(
+    warehouse: Warehouse, rules: Sequence[Rule] = PATTERN_RULES, days_per_step: int = 180
+) -> DataFrame:
     """Apply new rules to the stored history, rewriting only the days on which a kind changes.
 
+    Going ``days_per_step`` days at a time bounds the space needed and the work that a stop undoes.
     Returns the rows that changed, as ``changed_count`` per ``dt`` and new ``access_kind``.
     """
     table = warehouse.open(tables.CATEGORISED)
-    stored = table.read_batches(table.batches())
-    reclassified = stored.withColumns(
-        {"old_kind": F.col("access_kind"), "access_kind": classify(rules)}
-    )
+    kinds = {"old_kind": F.col("access_kind"), "access_kind": classify(rules)}
+
+    def reclassified() -> DataFrame:
+        return table.read_batches(table.batches()).withColumns(kinds)
+
     changes = materialise(
-        reclassified.groupBy("dt", "access_kind")
+        reclassified()
+        .groupBy("dt", "access_kind")
         .agg(F.count_if(F.col("access_kind") != F.col("old_kind")).alias("changed_count"))
         .where(F.col("changed_count") > 0)
     )
     days = distinct_days(changes, "dt")
     log.info("the new rules change %d days", len(days))
-    if days:
-        table.update(reclassified.where(on_days("dt", days)))
+    for step in batched(days, days_per_step):
+        table.update(reclassified().where(on_days("dt", step)))
     return changes

@@ -42,6 +42,7 @@ def load_daily_bars(
     warehouse = Warehouse(spark, warehouse_dir)
     bar_jobs.adopt_bars(warehouse, _stored(spark, data_dir))
     bar_jobs.load_responses(warehouse, _responses(spark, data_dir))
+    warehouse.publish([tables.DAILY_BARS, tables.DATA_VERSION])
     return warehouse.read(tables.DAILY_BARS).select(*BARS)
 
 

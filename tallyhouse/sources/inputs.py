@@ -20,6 +20,6 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores before costly parsing, if it has fewer splits than cores."""
+    """Deal a scan out over all cores before costly parsing, unless it has splits to spare."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

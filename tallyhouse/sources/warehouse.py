@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import configure
-from tallyhouse.sources import filesystem
+from tallyhouse.sources import catalog, filesystem
 from tallyhouse.sources.schemas import Columns, ddl, no_rows, require_columns
 
 COMPLETE_MARKER = "_COMPLETE"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -75,24 +76,25 @@ class Table:
         return self._scan(self._roots()).select(*self.spec.columns)
 
     def read_days(self, days: Sequence[date | None]) -> DataFrame:
-        """The rows of the given day partitions."""
-        return self.read().where(on_days(self.spec.partition_by[0], days))
+        """The rows of the given day partitions. The files of other days are not even listed."""
+        wanted = set(days)
+        folders = [folder for folder, day in self._day_folders().items() if day in wanted]
+        rows = self._scan(folders).select(*self.spec.columns)
+        return rows.where(on_days(self.spec.partition_by[0], days))
 
     def read_from(self, first_day: date | None) -> DataFrame:
         """The rows of the day partitions from ``first_day`` on; all rows if that is ``None``."""
-        rows = self.read()
-        day = F.col(self.spec.partition_by[0])
-        return rows if first_day is None else rows.where(day >= first_day)
+        if first_day is None:
+            return self.read()
+        return self.read_days([day for day in self.days() if day >= first_day])
+
+    def days(self) -> list[date]:
+        """The dates of the day partitions, in order. Only folder names are read."""
+        return sorted(set(self._day_folders().values()) - {None})
 
     def last_day(self) -> date | None:
-        """The latest day partition, or ``None``. Only folder names are read."""
-        prefix = f"{self.spec.partition_by[0]}="
-        days = [
-            date.fromisoformat(folder.rpartition(prefix)[2])
-            for root in self._roots()
-            for folder in filesystem.glob(self.spark, f"{root}/{prefix}[0-9]*")
-        ]
-        return max(days, default=None)
+        """The date of the latest day partition, if there is any."""
+        return max(self.days(), default=None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from this table, its whole content."""
@@ -129,6 +131,11 @@ class Table:
             stored = self.read()
         self.update(stored.join(rows, list(keys), "left_anti").unionByName(rows))
 
+    def publish(self, namespace: str) -> None:
+        """Enter the table and its present partitions in the catalog."""
+        name = f"{namespace}.{self.spec.name}"
+        catalog.create_table(self.spark, name, self.path, self._stored_columns, self._folders)
+
     def finish_interrupted_update(self) -> None:
         """Apply an update that an earlier run saved but did not complete."""
         for marker in filesystem.glob(self.spark, f"{self._updates}/pending/*/{COMPLETE_MARKER}"):
@@ -140,6 +147,17 @@ class Table:
     def _roots(self) -> list[str]:
         return [self.path] if filesystem.exists(self.spark, self.path) else []
 
+    def _day_folders(self) -> dict[str, date | None]:
+        names = {
+            folder: folder.rpartition("=")[2]
+            for root in self._roots()
+            for folder in filesystem.glob(self.spark, f"{root}/{self.spec.partition_by[0]}=*")
+        }
+        return {
+            folder: None if name == _NULL_PARTITION else date.fromisoformat(name)
+            for folder, name in names.items()
+        }
+
     def _is_applied(self, label: str) -> bool:
         return filesystem.exists(self.spark, f"{self._updates}/applied/{label}")
 
@@ -208,6 +226,12 @@ class BatchedTable(Table):
         super().replace(rows.withColumn("batch", F.lit("base")))
         self._mark_complete("base")
 
+    def publish(self, namespace: str) -> None:
+        """Enter the table in the catalog, which cannot tell a half-written batch from a whole."""
+        if len(filesystem.glob(self.spark, self._batch_path("*"))) > len(self.batches()):
+            raise RuntimeError(f"{self.spec.name} has an unfinished batch; run its job again first")
+        super().publish(namespace)
+
     def _roots(self) -> list[str]:
         return [self._batch_path(label) for label in self.batches()]
 
@@ -230,8 +254,15 @@ class Warehouse:
         return self._table(spec).read()
 
     def open(self, spec: TableSpec) -> Table | BatchedTable:
-        """A table ready for writing: created if absent, and with no update left half done."""
-        table = self._table(spec)
+        """A table ready for writing: created if absent, and with no update left half done.
+
+        A folder of that name with someone else's files in it is refused, never overwritten.
+        """
+        table, claim = self._table(spec), f"{self.root}/_tables/{spec.name}"
+        if not filesystem.exists(self.spark, claim):
+            if filesystem.any_match(self.spark, f"{table.path}/*"):
+                raise FileExistsError(f"{table.path} holds files that this warehouse did not write")
+            filesystem.touch(self.spark, claim)
         filesystem.make_folder(self.spark, table.path)
         table.finish_interrupted_update()
         return table
@@ -242,10 +273,17 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def register_views(self, specs: Iterable[TableSpec]) -> None:
-        """Make the tables, as they stand now, available to ``spark.sql`` under their names."""
+    def publish(self, specs: Iterable[TableSpec], namespace: str | None = None) -> str:
+        """Make the tables, as they stand now, queryable in SQL as ``<namespace>.<table>``.
+
+        The namespace and its tables are created if absent. By default it is named after the
+        warehouse's folder. Returns its name.
+        """
+        namespace = namespace or re.sub(r"\W", "_", self.root.rpartition("/")[2])
+        catalog.create_namespace(self.spark, namespace, self.root)
         for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
+            self.open(spec).publish(namespace)
+        return namespace
 
     def _table(self, spec: TableSpec) -> Table | BatchedTable:
         return (BatchedTable if spec.batched else Table)(self.spark, self.root, spec)

@@ -38,7 +38,8 @@ def test_an_empty_path_filter_keeps_every_event(warehouse, tmp_path):
     options = ["--warehouse", warehouse.root, "--log-root", root, "--path-filter", ""]
     main(["ingest", *options])
     main(["replay", *options, "--since", "2022-05-02"])
-    assert_rows(warehouse.read(tables.HTTP_LOG).select("load"), [("daily",), ("replay",)])
+    main(["publish", "http_log", "--warehouse", warehouse.root, "--namespace", "logs"])
+    assert_rows(warehouse.spark.sql("SELECT load FROM logs.http_log"), [("daily",), ("replay",)])
 
 
 def test_stream_works_off_a_landing_folder(warehouse, awkward_dir, tmp_path):

@@ -65,9 +65,11 @@ def test_time_filters_and_column_choice_reach_the_scan(spark, awkward_dir, capsy
 
 def test_incremental_reads_prune_day_partitions(spark, warehouse, awkward_dir, capsys):
     rebuild_categorised(warehouse, read_requests(spark, awkward_dir))
-    table, day = warehouse.open(tables.CATEGORISED), date(2022, 5, 1)
+    table = warehouse.open(tables.CATEGORISED)
+    day = table.last_day()
     for rows in table.read_from(day), table.read_days([day]):
-        assert re.search(r"PartitionFilters: \[.*2022-05-01", explained(rows, capsys))
+        assert re.search(rf"PartitionFilters: \[.*{day}", explained(rows, capsys))
+        assert {file.split("/")[-2] for file in rows.inputFiles()} == {f"dt={day}"}
 
 
 def test_json_is_parsed_once_per_row(spark, awkward_dir):

@@ -59,8 +59,9 @@ def test_reclassifying_leaves_unchanged_days_alone(spark, warehouse):
     path = warehouse.open(tables.CATEGORISED).path
     before = data_files(path)
     with stop_at(Table, "overwrite_partitions", after=True):
-        categorise.reclassify(warehouse)
+        categorise.reclassify(warehouse, days_per_step=1)
 
+    assert categorise.reclassify(warehouse).count() == 1
     assert categorise.reclassify(warehouse).isEmpty()
     assert rewritten_days(before, data_files(path)) == {2, 3}
     assert_rows(

@@ -13,7 +13,7 @@ from tallyhouse.concurrency import StepsFailed, run_together
 from tallyhouse.scratch import materialise, scratch_folder, staged
 from tallyhouse.session import configure
 from tallyhouse.sources.schemas import SchemaMismatch
-from tallyhouse.sources.warehouse import BatchedTable, Table, TableSpec
+from tallyhouse.sources.warehouse import BatchedTable, Table, TableSpec, Warehouse
 from tests.support.compare import assert_rows
 from tests.support.frames import data_files, frame, stop_at
 
@@ -54,6 +54,15 @@ def test_rows_of_the_wrong_shape_are_refused(warehouse, rows):
         warehouse.open(PLAIN).replace(wrong)
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, rows, tmp_path):
+    notes = tmp_path / PLAIN.name / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).replace(PLAIN, rows)
+    assert notes.read_text() == "keep me"
+
+
 def test_a_labelled_batch_is_appended_once(warehouse, rows):
     table = warehouse.open(BATCHED)
     for label in ("first", "first", "second"):
@@ -103,10 +112,21 @@ def test_upsert_rewrites_only_the_days_it_touches(spark, warehouse, rows):
     assert not data_files(f"{warehouse.root}/_updates")
 
 
-def test_tables_can_be_queried_in_sql(spark, warehouse, rows):
-    warehouse.replace(BATCHED, rows)
-    warehouse.register_views([BATCHED])
-    assert_rows(spark.sql("SELECT sum(n) FROM batched"), [(10,)])
+def test_published_tables_follow_the_warehouse(spark, rows, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's" / "my-tables"))
+    table = warehouse.open(BATCHED)
+    table.append(rows)
+    assert warehouse.publish([BATCHED, PLAIN]) == "my_tables"
+    assert_rows(spark.sql("SELECT dt, name, n FROM my_tables.batched"), ROWS)
+    assert spark.table("my_tables.plain").isEmpty()
+
+    table.replace(rows.where("n = 1"))
+    warehouse.publish([BATCHED])
+    with stop_at(BatchedTable, "_mark_complete"):
+        table.append(rows)
+    with pytest.raises(RuntimeError, match="unfinished batch"):
+        warehouse.publish([BATCHED])
+    assert_rows(spark.sql("SELECT dt, name, n FROM my_tables.batched"), ROWS[:1])
 
 
 def test_scratch_data_lives_in_the_checkpoint_folder_and_staging_is_removed(spark, rows):
