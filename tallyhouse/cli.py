@@ -87,6 +87,11 @@ def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     rebuild.rebuild_usage(warehouse, *inputs, args.today, args.time_zone)
 
 
+def _from_files(warehouse: Warehouse, args: Arguments) -> None:
+    """Ingest events of every path and report daily active users from them alone."""
+    rebuild.rebuild_from_files(warehouse, args.log_root).show()
+
+
 def _extend(warehouse: Warehouse, args: Arguments) -> None:
     """Append new requests, extend the activity table and refresh the reports."""
     categorise.append_new_requests(warehouse, _input(warehouse, args, "access_log"))
@@ -194,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_ingest, "--warehouse --log-root", "--path-filter")
     command(_replay, "--warehouse --log-root", "--path-filter --since")
     command(_rebuild, "--warehouse --data", "--today --time-zone")
+    command(_from_files, "--warehouse --log-root")
     command(_extend, "--warehouse --data", "--today --time-zone")
     command(_merge, "--warehouse --data --date", "--time-zone")
     command(_reclassify, "--warehouse")

@@ -96,8 +96,7 @@ def _request(path_filter: str | None) -> Column:
     """The members of ``doc`` as a struct of text, or null if the path filter drops the event."""
     members = {name: F.try_variant_get("doc", f"$.{name}", "string") for name in REQUEST_MEMBERS}
     # The body stays JSON, quotes and all, because keys are later recovered from that spelling.
-    body = F.to_json(F.try_variant_get("doc", "$.body", "variant"))
-    members["body"] = F.nullif(body, F.lit('""'))
+    members["body"] = F.to_json(F.try_variant_get("doc", "$.body", "variant"))
     request = F.struct(*(value.alias(name) for name, value in members.items()))
     if path_filter is None:
         return request
@@ -122,9 +121,11 @@ def screen_lines(lines: DataFrame, path_filter: str | None = BROKER_API_FILTER)
 
 
 def flatten_requests(screened: DataFrame, *keep: str) -> DataFrame:
-    """The request table's rows for screened lines, preceded by the columns to ``keep``."""
-    return screened.where(F.col("request").isNotNull()).select(
-        *keep, folder_date().alias("partition_date"), "ts", "request.*"
+    """The columns to ``keep`` and the request of each screened line. An empty body is null."""
+    return (
+        screened.where(F.col("request").isNotNull())
+        .select(*keep, folder_date().alias("partition_date"), "ts", "request.*")
+        .withColumn("body", F.nullif("body", F.lit('""')))
     )
 
 

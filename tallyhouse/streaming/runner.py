@@ -1,7 +1,8 @@
 """Open file streams and run them against a warehouse.
 
-A run works off everything that has landed and then stops, which suits a scheduler. Progress is
-saved in the warehouse, so the next run resumes where the last one ended or failed.
+A run works off everything that has landed and then stops, which suits a scheduler. With the Spark
+setting ``spark.tallyhouse.streams.interval``, such as ``1 minute``, it keeps looking for files
+instead. Progress is saved in the warehouse, so a run resumes where the last one ended or failed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tallyhouse.sources import event_files
 from tallyhouse.sources.schemas import Columns, ddl
 from tallyhouse.sources.warehouse import Warehouse
 
+INTERVAL_SETTING = "spark.tallyhouse.streams.interval"
 # Spark would otherwise pass over a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -54,11 +56,13 @@ def run_stream(
     After a failure the last batch comes again, with the same rows and label, and ``store`` must
     then have no further effect.
     """
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-{number:06d}"))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

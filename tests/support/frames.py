@@ -28,12 +28,13 @@ def requests(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataF
 
 
 def land_parquet(folder: Path, columns: Columns, rows: Iterable[tuple]) -> None:
-    """Add a file to a landing folder, clearly newer than those before it."""
+    """Move a whole file into a landing folder, clearly newer than those before it."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"delivery-{number}.parquet"
-    pq.write_table(arrow_table(columns, rows), file)
-    os.utime(file, (1e9 + number, 1e9 + number))
+    draft = folder.with_suffix(".draft")
+    pq.write_table(arrow_table(columns, rows), draft)
+    os.utime(draft, (1e9 + number, 1e9 + number))
+    draft.rename(folder / f"delivery-{number}.parquet")
 
 
 def land_gzip(bucket: Path, lines: Iterable[tuple[str, int, str]]) -> str:

@@ -1,6 +1,8 @@
 """Each stream ends with the right table although a batch fails after writing and comes again."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -94,6 +96,26 @@ def test_late_and_undated_requests_are_categorised(warehouse, replay):
     )
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
+    session, landing, columns = spark.newSession(), tmp_path / "in", schemas.ACCESS_LOG
+    session.conf.set(runner.INTERVAL_SETTING, "100 milliseconds")
+    landing.mkdir()
+    source = runner.landed_rows(session, str(landing), columns)
+    deadline = time.monotonic() + 60
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(loads.categorise_requests, warehouse, source)
+        try:
+            for expected in (1, 2):
+                land_parquet(landing, columns, [tuple(map(request(may(1), "a").get, columns))])
+                while warehouse.read(tables.CATEGORISED).count() != expected:
+                    assert time.monotonic() < deadline and not running.done()
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    running.result()
+
+
 def test_copies_are_dropped_however_late_they_come(warehouse, replay):
     first, undated = request(may(1), "a"), request(None, "a")
     replay(
