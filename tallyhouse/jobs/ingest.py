@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.jobs import tables
-from tallyhouse.operators import events
+from tallyhouse.operators import events, log_audit
 from tallyhouse.operators.events import BROKER_API_FILTER
 from tallyhouse.operators.joins import stack
 from tallyhouse.scratch import staged
@@ -119,7 +119,7 @@ def ingest_logs(
 def folder_status(warehouse: Warehouse, log_root: str) -> DataFrame:
     """Per date folder, its number of files and whether it is loaded, pending or held back."""
     files = EventFiles(warehouse.spark, log_root).files()
-    return events.folder_status(files, loaded_through(warehouse))
+    return log_audit.folder_status(files, loaded_through(warehouse))
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

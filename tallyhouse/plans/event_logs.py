@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import ingest, tables
-from tallyhouse.operators import correspondents, events
+from tallyhouse.operators import correspondents, events, log_audit
 from tallyhouse.scratch import materialise
 from tallyhouse.sources.inputs import read_input, spread
 from tallyhouse.sources.warehouse import Warehouse
@@ -49,12 +49,12 @@ def flatten_http_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that were delivered again under another name, whose requests are loaded twice."""
-    return events.repeated_files(read_input(spark, data_dir, "log_lines"))
+    return log_audit.repeated_files(read_input(spark, data_dir, "log_lines"))
 
 
 def profile_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON members of each day's events and their types, to catch schema drift."""
-    return events.member_profile(materialise(events.member_counts(_lines(spark, data_dir))))
+    return log_audit.member_profile(materialise(log_audit.member_counts(_lines(spark, data_dir))))
 
 
 def correspondent_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    # Jobs repeat the same few hundred stages, whose compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the Python call site of every column slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def _one_machine_settings(cores: int) -> dict[str, str]:
     return {
@@ -42,12 +51,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Leave ``master`` out under spark-submit."""
-    builder = (
-        SparkSession.builder.appName("tallyhouse")
-        # Recording the Python call site of every column triples the time to build a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("tallyhouse").config(map=STARTUP_SETTINGS)
     if master is not None:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    if master is not None and master.startswith("local"):
+        # Every sort and aggregate starts by clearing a page, which dominates small tasks.
+        builder = builder.config("spark.buffer.pageSize", "2m")
+    return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -21,7 +21,9 @@ DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 EVENT_FILES = "*.gz"
 # A damaged file must fail the run: skipping it would keep the lines before the damage.
 READ_OPTIONS = {"pathGlobFilter": EVENT_FILES, "ignoreCorruptFiles": "false"}
-LARGE_FILE_BYTES = 32 * 1024 * 1024
+# Between these sizes, a file is large if it is more than one core's share of all that is read.
+NEVER_LARGE_BYTES = 256 * 1024
+ALWAYS_LARGE_BYTES = 512 * 1024 * 1024
 MAX_NAMED_FILES = 10_000
 
 
@@ -42,7 +44,7 @@ def positioned(lines: DataFrame) -> DataFrame:
 class EventFiles:
     """Lists and reads the files under one log root."""
 
-    def __init__(self, spark: SparkSession, root: str, large_file_bytes: int = LARGE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, root: str, large_file_bytes: int | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.large_file_bytes = large_file_bytes
@@ -92,12 +94,18 @@ class EventFiles:
         without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
         return f"{self._folder(day)}/{without_wildcards}"
 
+    def _large_file_bytes(self, text: DataFrame) -> int:
+        if self.large_file_bytes is not None:
+            return self.large_file_bytes
+        share = filesystem.scanned_bytes(text) // self.spark.sparkContext.defaultParallelism
+        return min(max(share, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES)
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return positioned(no_rows(self.spark, {"file_key": "string", "line": "string"}))
         text = self.spark.read.options(**READ_OPTIONS).text(list(paths))
         columns = [file_key(), F.col("value").alias("line")]
-        is_large = F.col("_metadata.file_size") > self.large_file_bytes
+        is_large = F.col("_metadata.file_size") > self._large_file_bytes(text)
         # Only one task can unzip a file, but the far slower parsing of a large one is shared out.
         large = positioned(text.where(is_large).select(*columns)).hint("rebalance", "position")
         return positioned(text.where(~is_large).select(*columns)).unionByName(large)

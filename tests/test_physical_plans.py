@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import tables
 from tallyhouse.jobs.categorise import rebuild_categorised
-from tallyhouse.operators import events, traffic
+from tallyhouse.operators import events, log_audit, traffic
 from tallyhouse.operators.categorise import after
 from tallyhouse.operators.joins import fan_out_join, lookup_join
 from tallyhouse.plans import engagement, event_logs, keys, market_data, operations
@@ -76,7 +76,7 @@ def test_json_is_parsed_once_per_row(spark, awkward_dir):
     for rows in (
         event_logs.parse_log_lines(spark, awkward_dir),
         events.screen_lines(read_input(spark, awkward_dir, "log_lines")),
-        events.member_counts(read_input(spark, awkward_dir, "log_lines")),
+        log_audit.member_counts(read_input(spark, awkward_dir, "log_lines")),
         market_data.flatten_bar_responses(spark, awkward_dir),
     ):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
