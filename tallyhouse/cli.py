@@ -159,7 +159,9 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
 
 def _query(warehouse: Warehouse, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = QUERIES[args.name](warehouse.spark, args.data)
+    query = QUERIES[args.name]
+    clock = {"today": args.today} if "today" in inspect.signature(query).parameters else {}
+    result = query(warehouse.spark, args.data, **clock)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -211,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("names", nargs="+", choices=TABLES, metavar="table")
     stream = command(_stream, "--warehouse --landing", "--data --files-per-batch")
     stream.add_argument("name", choices=STREAMS)
-    query = command(_query, "--data", "--output")
+    query = command(_query, "--data", "--today --output")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     return parser
 

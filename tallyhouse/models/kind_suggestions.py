@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.requests import route
 from tallyhouse.functions.rules import PATTERN_RULES, UNCLASSIFIED, Rule, classify, kinds_of
+from tallyhouse.models.training import in_worthwhile_tasks
 from tallyhouse.operators.rule_audit import path_counts
 from tallyhouse.scratch import materialise
 
@@ -79,7 +80,7 @@ def suggest_from_examples(
             maxIter=20,
         ),
     ]
-    model = Pipeline(stages=stages).fit(_training_set(labelled, rules))
+    model = Pipeline(stages=stages).fit(in_worthwhile_tasks(_training_set(labelled, rules)))
     return model.transform(paths.select("*", _grams("route"))).select(
         *paths.columns,
         F.lit(kinds_of(rules))[F.col("prediction").cast("int")].alias("suggested_kind"),

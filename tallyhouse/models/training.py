@@ -1,0 +1,12 @@
+"""Prepare examples for MLlib's iterative solvers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+EXAMPLES_PER_TASK = 200_000
+
+
+def in_worthwhile_tasks(examples: DataFrame) -> DataFrame:
+    """Merge the small splits of a written table, since a solver runs a job for every iteration."""
+    return examples.coalesce(examples.count() // EXAMPLES_PER_TASK + 1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.rules import API_KINDS
 from tallyhouse.jobs import tables
+from tallyhouse.jobs.sketches import extend_daily_sketches, extend_weekly_sketches
 from tallyhouse.operators import active_users, cohorts, funding, sketches
 from tallyhouse.plans.shared import REPORT_DATE, read_activity
 from tallyhouse.sources.inputs import read_input
@@ -109,9 +110,9 @@ def approx_rolling_active_users(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DATE
 ) -> DataFrame:
     """Store a sketch of each day's API users, and estimate 30-day users from the sketches alone."""
-    daily = sketches.daily_owner_sketches(read_activity(spark, data_dir), today)
-    stored = Warehouse(spark, warehouse_dir).replace(tables.DAILY_OWNER_SKETCHES, daily)
-    return sketches.estimate_rolling_users(stored, today)
+    warehouse = Warehouse(spark, warehouse_dir)
+    extend_daily_sketches(warehouse, read_activity(spark, data_dir), today)
+    return sketches.estimate_rolling_users(warehouse.read(tables.DAILY_OWNER_SKETCHES), today)
 
 
 def approx_active_vs_funded(
@@ -119,6 +120,6 @@ def approx_active_vs_funded(
 ) -> DataFrame:
     """Store weekly sketches of active and funded owners, and estimate their union and overlap."""
     funded = funding.funded_owner_weeks(*_balances_and_owners(spark, data_dir))
-    weekly = sketches.weekly_owner_sketches(read_activity(spark, data_dir), funded, today)
-    stored = Warehouse(spark, warehouse_dir).replace(tables.WEEKLY_OWNER_SKETCHES, weekly)
-    return sketches.estimate_active_vs_funded(stored)
+    warehouse = Warehouse(spark, warehouse_dir)
+    extend_weekly_sketches(warehouse, read_activity(spark, data_dir), funded, today)
+    return sketches.estimate_active_vs_funded(warehouse.read(tables.WEEKLY_OWNER_SKETCHES))

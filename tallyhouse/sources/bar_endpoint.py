@@ -29,6 +29,7 @@ ADDRESS_SETTING = "spark.tallyhouse.bars.endpoint"
 # Spark keeps the values of settings with "token" in their name out of its logs.
 KEY_SETTING = "spark.tallyhouse.bars.token"
 
+REFUSED_STATUSES = (401, 403)
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
@@ -65,7 +66,10 @@ class UrlEndpoint:
     backoff_seconds: float = 1
 
     def get(self, day: date) -> tuple[int, str]:
-        """Status and body of the answer for one date, asking again after passing trouble."""
+        """Status and body of the answer for one date, asking again after passing trouble.
+
+        An error status is an answer like any other, unless it says that the key is wrong.
+        """
         url = self.address.format(date=day, key=quote(self.key, safe=""))
         answer = None
         for attempt in range(self.attempts):
@@ -74,6 +78,8 @@ class UrlEndpoint:
                 with urlopen(url, timeout=self.timeout_seconds) as response:
                     return response.status or 200, response.read().decode(errors="replace")
             except HTTPError as error:
+                if error.code in REFUSED_STATUSES:
+                    raise PermissionError(f"{self.address} refused the key") from None
                 answer = error.code, error.read().decode(errors="replace")
                 if error.code not in RETRY_STATUSES:
                     break

@@ -152,7 +152,13 @@ def test_an_unreachable_endpoint_fails_the_load(warehouse, tmp_path):
 
 @pytest.mark.parametrize(
     ("script", "outcome"),
-    [([503, None, 403], 403), ([404], 404), ([429, 429, 429], 429), ([None] * 3, None)],
+    [
+        ([503, None, 400], 400),
+        ([404], 404),
+        ([429, 429, 429], 429),
+        ([None] * 3, EndpointUnreachable),
+        ([503, None, 403], PermissionError),
+    ],
 )
 def test_only_passing_trouble_is_retried(monkeypatch, script, outcome):
     statuses = list(script)
@@ -163,11 +169,11 @@ def test_only_passing_trouble_is_retried(monkeypatch, script, outcome):
 
     monkeypatch.setattr(bar_endpoint, "urlopen", fail)
     endpoint = UrlEndpoint("https://bars.example/{date}", attempts=3, backoff_seconds=0)
-    if outcome is None:
-        with pytest.raises(EndpointUnreachable):
-            endpoint.get(date(2022, 5, 13))
-    else:
+    if isinstance(outcome, int):
         assert endpoint.get(date(2022, 5, 13)) == (outcome, "sorry")
+    else:
+        with pytest.raises(outcome):
+            endpoint.get(date(2022, 5, 13))
     assert not statuses
 
 

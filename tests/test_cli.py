@@ -21,6 +21,12 @@ def test_query_writes_its_result(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), market_data_sql.FIND_BAR_GAPS, awkward_dir)
 
 
+def test_query_is_told_the_date(spark, awkward_dir, tmp_path):
+    options = ["--data", awkward_dir, "--output", str(tmp_path / "users"), "--today", "2022-03-01"]
+    main(["query", "rolling_active_users", *options])
+    assert_rows(spark.read.parquet(options[3]).agg(F.max("dt")), [(date(2022, 2, 28),)])
+
+
 def test_rebuild_then_extend(warehouse, awkward_dir):
     options = ["--warehouse", warehouse.root, "--data", awkward_dir]
     main(["rebuild", *options, "--today", "2022-03-01"])

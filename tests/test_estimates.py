@@ -3,6 +3,7 @@
 import math
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_literal
@@ -10,7 +11,7 @@ from tallyhouse.operators import sketches
 from tallyhouse.plans import engagement, engagement_sql, keys, operations
 from tallyhouse.plans.operations_sql import USABLE_ELAPSED
 from tallyhouse.plans.usage_tables_sql import PATTERN_KIND
-from tests.support.compare import duck
+from tests.support.compare import assert_rows, duck
 
 
 def keyed(rows, width: int = 1) -> dict[tuple, tuple]:
@@ -51,6 +52,14 @@ def test_active_vs_funded(spark, data_dir):
         assert_near(estimates[week][3], active + funded - either, either)
 
 
+@pytest.mark.parametrize(
+    "query", [engagement.approx_rolling_active_users, engagement.approx_active_vs_funded]
+)
+def test_sketches_extended_later_equal_those_made_at_once(spark, awkward_dir, warehouse, query):
+    query(spark, awkward_dir, warehouse.root, today=date(2022, 4, 6))
+    assert_rows(query(spark, awkward_dir, warehouse.root), query(spark, awkward_dir).collect())
+
+
 def test_a_sketch_of_very_many_owners_stays_small_and_close(spark):
     activity = spark.range(600_000).select(
         F.date_add(F.lit(date(2022, 5, 1)), (F.col("id") / 300_000).cast("int")).alias("dt"),
