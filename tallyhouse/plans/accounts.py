@@ -18,10 +18,11 @@ def replicate_account_snapshot(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    namespace: str = "account_snapshot",
+    namespace: str | None = None,
 ) -> DataFrame:
     """Copy the account tables into ``namespace``; per column of the copy, what arrived."""
-    target = Namespace(Warehouse(spark, warehouse_dir), namespace)
+    warehouse = Warehouse(spark, warehouse_dir)
+    target = Namespace(warehouse, namespace or f"{warehouse.name}_accounts")
     replicate(data_dir, ACCOUNT_TABLES, target)
     return snapshots.manifest(target.tables())
 
@@ -30,10 +31,11 @@ def replicate_user_snapshot(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    namespace: str = "user_snapshot",
+    namespace: str | None = None,
 ) -> DataFrame:
     """Copy the portal's user tables into ``namespace``; from the copy, users and their firms."""
-    target = Namespace(Warehouse(spark, warehouse_dir), namespace)
+    warehouse = Warehouse(spark, warehouse_dir)
+    target = Namespace(warehouse, namespace or f"{warehouse.name}_users")
     replicate(data_dir, USER_TABLES, target, USER_CASTS)
     copy = target.tables()
     return snapshots.users_with_correspondents(copy["portal_users"], copy["user_correspondents"])

@@ -248,6 +248,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self.name = re.sub(r"[^A-Za-z0-9]", "_", self.root.rpartition("/")[2])
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table; none if it does not exist yet."""
@@ -279,7 +280,7 @@ class Warehouse:
         The namespace and its tables are created if absent. By default it is named after the
         warehouse's folder. Returns its name.
         """
-        namespace = namespace or re.sub(r"\W", "_", self.root.rpartition("/")[2])
+        namespace = namespace or self.name
         catalog.create_namespace(self.spark, namespace, self.root)
         for spec in specs:
             self.open(spec).publish(namespace)

@@ -1,7 +1,10 @@
 """Every query that SQL can state returns the columns, types and rows that DuckDB computes."""
 
+from functools import partial
+
 import pytest
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.plans import (
     accounts,
     accounts_sql,
@@ -38,12 +41,15 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def folders(samples, awkward_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_copes_with_empty_tables(spark, tmp_path, query, sql):
-    empty_dir = write_tables(tmp_path, {})
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+def test_query_matches_its_sql(spark, folders, query, sql):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    run_together(spark, {name: partial(compare, folder) for name, folder in folders.items()})
