@@ -1,47 +1,33 @@
 """Clusters and distances among members who are tied together by things they share.
 
 A graph is given as distinct ``member, tie`` rows, and two members are neighbours if they have a
-tie in common. A tie with a million members stays a million rows: pairs are never formed.
-
-Work that provably fits ``task_rows`` rows is finished inside one task, which saves a Spark job
-per link of a long chain. Anything larger is done with joins. Both ways give the same result.
+tie in common. A tie with a million members stays a million rows: pairs are never formed. All work
+is done with joins, whatever the size of the graph, and goes on until nothing is left to find.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from functools import reduce
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, stack
-from tallyhouse.scratch import materialise
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.scratch import Workspace, materialise, scratch_folder
 
-TASK_ROWS = 50_000
+# Edges mostly come as stars around their least member, which collapse at once in plain order.
+_PLAIN_LEVELS = 2
 
 
-def shared_ties(ties: DataFrame) -> DataFrame:
+def _shared_ties(ties: DataFrame) -> DataFrame:
     """The rows of the ties that have several members, each with its tie's least one as ``hub``."""
     hubs = (
         ties.groupBy("tie")
         .agg(F.min("member").alias("hub"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return materialise(lookup_join(ties, hubs, ["tie"]).select("member", "tie", "hub"))
-
-
-def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook each edge's greater root under its lesser and flatten, until all ends agree."""
-    members, ends = np.unique(edges[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(members))
-    while np.ptp(roots := root[ends], axis=1).any():
-        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"member": members, "label": members[root]})
+    return lookup_join(ties, hubs, ["tie"]).select("member", "tie", "hub")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -54,103 +40,95 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     )
 
 
-def _label_components(edges: DataFrame, task_rows: int, depth: int = 0) -> DataFrame:
-    """``member, label`` for the ends of the edges ``a, b``; connected members share a label.
+def _merge_targets(edges: DataFrame, level: int) -> DataFrame:
+    """``member, label``: whichever of itself and its neighbours comes first at this level."""
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each member merges into
-    whichever of itself and its neighbours hashes lowest. That is expected to remove a fixed share
-    of the members, so the depth is logarithmic even for one long chain.
-    """
-    if edges.count() <= task_rows:
-        solved = edges.groupBy().applyInPandas(_label_in_task, "member string, label string")
-        return materialise(solved)
-    ends = [F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in ("a", "b")]
-    labels = materialise(
-        edges.select(F.explode(F.array("a", "b")).alias("member"), F.least(*ends).alias("choice"))
+    def place(end: str) -> Column:
+        draw = F.lit(0) if level < _PLAIN_LEVELS else F.xxhash64(end, F.lit(level))
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+    first = F.least(place("a"), place("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("member"), first.alias("choice"))
         .groupBy("member")
         .agg(F.min("choice")["id"].alias("label"))
     )
-    contracted = materialise(
-        _relabel(_relabel(edges, "a", labels), "b", labels)
-        .where(F.col("a") != F.col("b"))
+
+
+def _proper(edges: DataFrame) -> DataFrame:
+    return (
+        edges.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    return materialise(
-        _relabel(labels, "label", _label_components(contracted, task_rows, depth + 1))
-    )
-
 
-def _labels(shared: DataFrame, task_rows: int) -> DataFrame:
-    spokes = shared.where(F.col("member") != F.col("hub")).select("member", "hub")
-    return _label_components(spokes.toDF("a", "b"), task_rows)
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``member, label`` for the ends of the edges ``a, b``; connected members share a label.
 
-def clusters(ties: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each member merges into
+    whichever of itself and its neighbours hashes lowest. That is expected to remove a fixed share
+    of the members, so the depth is logarithmic even for one long chain, and all levels together
+    are a few times the size of the first. A label is one of the component's members. An edge from
+    a member to itself is ignored.
+    """
+    with Workspace(edges.sparkSession) as work:
+        edges = work.write(_proper(edges))
+        levels: list[DataFrame] = []
+        while not (levels and edges.isEmpty()):
+            targets = work.write(_merge_targets(edges, len(levels)))
+            contracted = work.write(_proper(_relabel(_relabel(edges, "a", targets), "b", targets)))
+            work.free(edges)
+            edges = contracted
+            levels.append(targets)
+        labels = reduce(lambda above, below: _relabel(below, "label", above), reversed(levels))
+        return materialise(labels.select("member", "label"))
+
+
+def clusters(ties: DataFrame) -> DataFrame:
     """``member, cluster_id, cluster_size`` for all members with a neighbour.
 
     A cluster holds everyone connected by any chain of ties, and is named after its least member.
     """
-    labels = _labels(shared_ties(ties), task_rows)
+    labels = component_labels(_shared_ties(ties).select("member", "hub").toDF("a", "b"))
     names = labels.groupBy("label").agg(
         F.min("member").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return lookup_join(labels, names, ["label"]).select("member", "cluster_id", "cluster_size")
 
 
-def _search_in_task(cluster: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search. Sources start in order, so the least one reaches a member first."""
-    ties_of, members_of = defaultdict(list), defaultdict(list)
-    for member, tie in zip(cluster["member"], cluster["tie"]):
-        ties_of[member].append(tie)
-        members_of[tie].append(member)
-    seen = set(cluster["member"][cluster["is_source"]])
-    queue = [(source, 0, source) for source in sorted(seen)]
-    for member, hops, source in queue:
-        for tie in ties_of[member]:
-            reached = set(members_of.pop(tie, ())) - seen
-            seen |= reached
-            queue.extend((neighbour, hops + 1, source) for neighbour in reached)
-    return pd.DataFrame(queue, columns=["member", "hops", "nearest_source"])
-
-
-def _search_with_joins(ties: DataFrame) -> list[DataFrame]:
-    """Breadth-first search, one written frame per distance. Only the frontier is ever grouped."""
-    nearest = F.min("nearest_source").alias("nearest_source")
-    frontier = ties.where("is_source").select("member", F.col("member").alias("nearest_source"))
-    frontier = frontier.distinct()
-    levels: list[DataFrame] = []
-    while not frontier.isEmpty():
-        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
-        reached_ties = lookup_join(ties, frontier, ["member"]).groupBy("tie").agg(nearest)
-        neighbours = lookup_join(ties, reached_ties, ["tie"]).groupBy("member").agg(nearest)
-        # Ties hold both ways, so a neighbour seen before lies in one of the last two levels.
-        frontier = materialise(neighbours.join(stack(levels[-2:]), "member", "left_anti"))
-    return levels
-
-
-def distances(ties: DataFrame, sources: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def _pass_on(ties: DataFrame, reached: DataFrame, over: str, to: str) -> DataFrame:
+    """Hand the least source on from members to their ties, or from ties to their members."""
+    return ties.join(reached, over).groupBy(to).agg(F.min("nearest_source").alias("nearest_source"))
+
+
+def distances(ties: DataFrame, sources: DataFrame) -> DataFrame:
     """``member, hops, nearest_source`` for all who are connected to a ``member`` of ``sources``.
 
     Of several sources at the same distance, the least is named.
+
+    This is one breadth-first search from all sources. Frontiers are written, so Spark knows their
+    size and leaves the ties where they lie unless a frontier is large. The ties of members that
+    the search has left behind are cut out whenever the distance has doubled.
     """
-    shared = shared_ties(ties)
-    sources = sources.select("member").distinct()
-    members = _labels(shared, task_rows).join(
-        sources.withColumn("is_source", F.lit(True)), "member", "left"
-    )
-    marked = lookup_join(shared, members.fillna({"is_source": False}), ["member"])
-    touched = (
-        marked.groupBy("label")
-        .agg(F.bool_or("is_source").alias("has_source"), F.count("*").alias("size"))
-        .where("has_source")
-    )
-    searched = materialise(lookup_join(marked, touched, ["label"]).drop("hub", "has_source"))
-    in_tasks = (
-        searched.where(F.col("size") <= task_rows)
-        .groupBy("label")
-        .applyInPandas(_search_in_task, "member string, hops int, nearest_source string")
-    )
-    found = stack([in_tasks, *_search_with_joins(searched.where(F.col("size") > task_rows))])
-    themselves = sources.select("member", F.lit(0), "member").toDF(*found.columns)
-    return found.where(F.col("hops") > 0).union(themselves)
+    spark = ties.sparkSession
+    found = scratch_folder(spark, "distances")
+    arrivals = sources.select("member", F.col("member").alias("nearest_source")).distinct()
+    reader = spark.read.schema(arrivals.schema)
+    behind = arrivals.limit(0)
+    with Workspace(spark) as work:
+        ties = work.write(_shared_ties(ties).drop("hub"))
+        for hops in count():
+            arrivals.write.parquet(f"{found}/hops={hops}")
+            frontier = reader.parquet(f"{found}/hops={hops}")
+            crossed = work.write(_pass_on(ties, frontier, "member", "tie"))
+            if crossed.isEmpty():
+                break
+            if hops.bit_count() == 1:
+                used, ties = ties, work.write(ties.join(reader.parquet(found), "member", "anti"))
+                work.free(used)
+            # Ties hold both ways, so a neighbour seen before lies in one of the last two frontiers.
+            neighbours = _pass_on(ties, crossed, "tie", "member")
+            arrivals = neighbours.join(frontier.union(behind), "member", "anti")
+            behind = frontier
+    return reader.parquet(found).select("member", "hops", "nearest_source")

@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import locate
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,6 +38,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -54,6 +61,40 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder)
     finally:
-        file_system, path = locate(rows.sparkSession, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove(rows.sparkSession, folder)
+
+
+class Workspace:
+    """The intermediate tables of a job of many steps, all gone when its ``with`` block ends.
+
+    Inside the block a step's shuffle files are freed as soon as its table is written, unless the
+    session says otherwise. The job then needs the disk of its largest step, not that of all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+        self._frees_shuffles = False
+
+    def __enter__(self) -> Workspace:
+        self._frees_shuffles = self._spark.conf.get(_FREE_SHUFFLE_FILES, None) is None
+        if self._frees_shuffles:
+            self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        if self._frees_shuffles:
+            self._spark.conf.unset(_FREE_SHUFFLE_FILES)
+        self.free(*self._folders)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and return them as a table."""
+        folder = scratch_folder(self._spark, "step")
+        table = _written(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`write` returned and that no later step reads."""
+        for table in tables:
+            _remove(self._spark, self._folders.pop(table))

@@ -11,6 +11,8 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long texts reach Python workers a few megabytes at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Stream state grows with keys and owners, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -39,7 +41,7 @@ def _one_machine_settings(cores: int) -> dict[str, str]:
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the session already sets."""
     settings, context = dict(PREFERRED_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         settings |= _one_machine_settings(context.defaultParallelism)
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

@@ -1,8 +1,7 @@
-"""Clusters and distances are the same with joins, inside tasks, and by brute force."""
+"""Clusters and distances against brute force, and on long chains and crowded ties."""
 
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import graph
@@ -11,8 +10,6 @@ from tests.support.frames import frame
 
 TIES = {"member": "string", "tie": "string"}
 
-task_sizes = pytest.mark.parametrize("task_rows", [0, 25, graph.TASK_ROWS])
-
 
 def chain(members: list[str]) -> set[tuple[str, str]]:
     return {(member, left) for left, right in zip(members, members[1:]) for member in (left, right)}
@@ -39,16 +36,14 @@ def hops_from(source: str, ties: set[tuple[str, str]]) -> dict[str, int]:
     return hops
 
 
-@task_sizes
-def test_clusters(spark, task_rows):
+def test_clusters(spark):
     ties = tangle()
     reach = {member: hops_from(member, ties) for member, _ in ties}
     expected = [(name, min(found), len(found)) for name, found in reach.items() if len(found) > 1]
-    assert_rows(graph.clusters(frame(spark, TIES, ties), task_rows), expected)
+    assert_rows(graph.clusters(frame(spark, TIES, ties)), expected)
 
 
-@task_sizes
-def test_distances(spark, task_rows):
+def test_distances(spark):
     ties, sources = tangle(), ["c3", "r0", "r2", "m4", "m3", "alone", "unknown"]
     routes = sorted(
         (hops, source, member)
@@ -57,19 +52,34 @@ def test_distances(spark, task_rows):
     )
     nearest = {member: (member, hops, source) for hops, source, member in reversed(routes)}
     source_rows = frame(spark, {"member": "string"}, [(source,) for source in sources * 2])
-    found = graph.distances(frame(spark, TIES, ties), source_rows, task_rows)
+    found = graph.distances(frame(spark, TIES, ties), source_rows)
     assert_rows(found, nearest.values())
 
 
 def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
-    depths, original = [], graph._label_components
+    levels, original = [], graph._merge_targets
+
+    def counting(edges, level):
+        levels.append(level)
+        return original(edges, level)
+
+    monkeypatch.setattr(graph, "_merge_targets", counting)
+    ties = frame(spark, TIES, chain([f"{n:04d}" for n in range(1000)]))
+    sizes = graph.clusters(ties).groupBy("cluster_id").agg(F.max("cluster_size"))
+    assert_rows(sizes, [("0000", 1000)])
+    assert max(levels) <= 20
+
+
+def test_a_huge_tie_at_the_end_of_a_chain(spark):
+    links = [f"c{n:02d}" for n in range(12)]
+    crowd = spark.range(50_000).select(F.concat(F.lit("m"), "id"), F.lit("crowd"))
+    ties = frame(spark, TIES, chain(links) | {(links[-1], "crowd")}).union(crowd)
+    assert_rows(graph.clusters(ties).groupBy("cluster_id").count(), [("c00", 50_012)])
+    found = graph.distances(ties, frame(spark, {"member": "string"}, [("c00",)]))
+    assert_rows(found.groupBy("hops").count(), [*((hops, 1) for hops in range(12)), (12, 50_000)])
 
-    def counting(edges, task_rows, depth=0):
-        depths.append(depth)
-        return original(edges, task_rows, depth)
 
-    monkeypatch.setattr(graph, "_label_components", counting)
-    ties = frame(spark, TIES, chain([f"{n:05d}" for n in range(5000)]))
-    sizes = graph.clusters(ties, task_rows=100).groupBy("cluster_id").agg(F.max("cluster_size"))
-    assert_rows(sizes, [("00000", 5000)])
-    assert max(depths) <= 8
+def test_graphs_without_ties_or_sources(spark):
+    nobody = frame(spark, {"member": "string"}, [])
+    assert_rows(graph.clusters(frame(spark, TIES, [])), [])
+    assert_rows(graph.distances(frame(spark, TIES, tangle()), nobody), [])
