@@ -6,18 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.requests import route
 from tallyhouse.functions.rules import PATTERN_RULES, UNCLASSIFIED, Rule, classify, kinds_of
-from tallyhouse.models.training import in_worthwhile_tasks
 from tallyhouse.operators.rule_audit import path_counts
 from tallyhouse.scratch import materialise
 
-VOCABULARY_SIZE = 4096
+# Every gram counts: grams are hashed into this many features, so no vocabulary is gathered.
+HASHED_FEATURES = 1 << 14
 _OVERLAPPING_FOUR_GRAMS = r"(?s)(?=(.{4}))"
 
 
@@ -68,9 +68,7 @@ def suggest_from_examples(
             {"suggested_kind": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
     stages = [
-        CountVectorizer(
-            inputCol="grams", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
         LogisticRegression(
             family="multinomial",
             weightCol="weight",
@@ -80,7 +78,7 @@ def suggest_from_examples(
             maxIter=20,
         ),
     ]
-    model = Pipeline(stages=stages).fit(in_worthwhile_tasks(_training_set(labelled, rules)))
+    model = Pipeline(stages=stages).fit(_training_set(labelled, rules))
     return model.transform(paths.select("*", _grams("route"))).select(
         *paths.columns,
         F.lit(kinds_of(rules))[F.col("prediction").cast("int")].alias("suggested_kind"),

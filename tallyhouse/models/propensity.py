@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.rules import PAPER_KINDS, PREFIX_RULES, classify
 from tallyhouse.functions.text import non_empty
-from tallyhouse.models.training import in_worthwhile_tasks
 from tallyhouse.operators.funding import funding_milestones
 from tallyhouse.scratch import materialise
 
@@ -105,7 +104,7 @@ def _train_and_score(
         "features", F.col(outcome).cast("double").alias("label")
     )
     classifier = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5)
-    classifier.fit(in_worthwhile_tasks(training.union(blanks))).save(model_dir)
+    classifier.fit(training.union(blanks)).save(model_dir)
     scored = LogisticRegressionModel.load(model_dir).transform(examples.where(F.col("cut") == cut))
     # Later places depend on the order in which tasks happened to finish.
     return scored.withColumn("chance", F.round(vector_to_array(F.col("probability"))[1], 8))
