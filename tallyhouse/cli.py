@@ -13,7 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import MARKET_TIME_ZONE
-from tallyhouse.jobs import activity, bars, categorise, ingest, nightly, rebuild, replicate, tables
+from tallyhouse.jobs import (
+    activity,
+    bars,
+    categorise,
+    erase,
+    ingest,
+    nightly,
+    rebuild,
+    replicate,
+    tables,
+)
 from tallyhouse.operators.events import BROKER_API_FILTER
 from tallyhouse.plans import (
     accounts,
@@ -27,12 +37,13 @@ from tallyhouse.plans import (
 )
 from tallyhouse.session import build_session
 from tallyhouse.sources import schemas
+from tallyhouse.sources.bar_endpoint import configured_endpoint
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_as_stored
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 from tallyhouse.streaming import alerts, loads, usage
-from tallyhouse.streaming.runner import landed_event_lines, landed_rows
+from tallyhouse.streaming.runner import landed_rows
 
 QUERIES = {
     name: query
@@ -80,6 +91,11 @@ def _replay(warehouse: Warehouse, args: Arguments) -> None:
     ingest.replay_rejected_files(warehouse, args.log_root, args.path_filter or None, args.since)
 
 
+def _reconcile(warehouse: Warehouse, args: Arguments) -> None:
+    """Count the log's objects by what became of them."""
+    ingest.reconcile_objects(warehouse, args.log_root).groupBy("outcome").count().show()
+
+
 def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild all usage tables and the active-user reports."""
     names = ("access_log", "daily_balances", "account_owners")
@@ -113,6 +129,18 @@ def _reclassify(warehouse: Warehouse, _args: Arguments) -> None:
     categorise.reclassify(warehouse)
 
 
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge the pieces that appends have left in the days before today."""
+    for name in args.names:
+        warehouse.open(TABLES[name]).compact(args.today)
+
+
+def _erase(warehouse: Warehouse, args: Arguments) -> None:
+    """Delete the usage of the owners that account_owners has and account_owners_next lacks."""
+    links = [_input(warehouse, args, name) for name in ("account_owners", "account_owners_next")]
+    erase.erase_owners(warehouse, erase.departed_owners(*links))
+
+
 def _bars(warehouse: Warehouse, args: Arguments) -> None:
     """Fetch and load the last five days of bars, or those of one date."""
     bars.fetch_and_load(warehouse, day=args.date).show()
@@ -133,6 +161,12 @@ def _snapshot(warehouse: Warehouse, args: Arguments) -> None:
         replicate.replicate_live(database, args.tables, namespace, replicate.USER_CASTS)
 
 
+def _superseded(warehouse: Warehouse, args: Arguments) -> None:
+    """Print the folders of the snapshots that a namespace no longer needs."""
+    for folder in Namespace(warehouse, args.namespace).superseded(args.keep):
+        print(folder)
+
+
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
     """Enter warehouse tables in the catalog, or bring their partitions up to date."""
     warehouse.publish([TABLES[name] for name in args.names], args.namespace)
@@ -143,14 +177,21 @@ def _export_bars(warehouse: Warehouse, _args: Arguments) -> None:
     bars.publish_bars(warehouse.read(tables.DAILY_BARS))
 
 
+def _send_bars(warehouse: Warehouse, args: Arguments) -> None:
+    """Fetch the last five days of bars, or one date, and add the absent ones to the database."""
+    days = [args.date] if args.date else bars.lookback_days(datetime.now(timezone.utc))
+    responses = configured_endpoint(warehouse.spark).fetch(warehouse.spark, days)
+    bars.send_absent_bars(warehouse, responses)
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Work off the files that have landed since the stream last ran."""
     spark, job = warehouse.spark, STREAMS[args.name]
     if job is loads.ingest_event_files:
-        source = landed_event_lines(spark, args.landing, args.files_per_batch)
-    else:
-        columns = schemas.BAR_RESPONSES if job is loads.insert_bars else schemas.ACCESS_LOG
-        source = landed_rows(spark, args.landing, columns, args.files_per_batch)
+        job(warehouse, args.landing, files_per_batch=args.files_per_batch, late_days=args.late_days)
+        return
+    columns = schemas.BAR_RESPONSES if job is loads.insert_bars else schemas.ACCESS_LOG
+    source = landed_rows(spark, args.landing, columns, args.files_per_batch)
     lookups = ("access_keys", "account_owners") if job is usage.track_active_users else ()
     if lookups and not args.data:
         raise SystemExit(f"stream {args.name} needs --data")
@@ -160,8 +201,9 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
 def _query(warehouse: Warehouse, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     query = QUERIES[args.name]
-    clock = {"today": args.today} if "today" in inspect.signature(query).parameters else {}
-    result = query(warehouse.spark, args.data, **clock)
+    offered = {"today": args.today, "stored_in": args.warehouse}
+    accepted = offered.keys() & inspect.signature(query).parameters.keys()
+    result = query(warehouse.spark, args.data, **{name: offered[name] for name in accepted})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -186,6 +228,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--tables": {"nargs": "+", "default": replicate.ACCOUNT_TABLES},
         "--landing": {"help": "folder in which the stream's files land"},
         "--files-per-batch": {"type": int},
+        "--late-days": {"type": int, "help": "how far back event files may still land"},
+        "--keep": {"type": int, "default": 1, "help": "number of snapshots to keep"},
         "--output": {"help": "new folder for the result, as Parquet"},
     }
 
@@ -200,20 +244,27 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(_ingest, "--warehouse --log-root", "--path-filter")
     command(_replay, "--warehouse --log-root", "--path-filter --since")
+    command(_reconcile, "--warehouse --log-root")
     command(_rebuild, "--warehouse --data", "--today --time-zone")
     command(_from_files, "--warehouse --log-root")
     command(_extend, "--warehouse --data", "--today --time-zone")
     command(_merge, "--warehouse --data --date", "--time-zone")
     command(_reclassify, "--warehouse")
+    command(_erase, "--warehouse --data")
     command(_bars, "--warehouse", "--date")
     command(_nightly, "--warehouse --data")
     command(_snapshot, "--warehouse --namespace", "--data --tables")
+    command(_superseded, "--warehouse --namespace", "--keep")
     command(_export_bars, "--warehouse")
+    command(_send_bars, "--warehouse", "--date")
+    compact = command(_compact, "--warehouse", "--today")
+    appended = [name for name, spec in TABLES.items() if spec.batched]
+    compact.add_argument("names", nargs="+", choices=appended, metavar="table")
     publish = command(_publish, "--warehouse", "--namespace")
     publish.add_argument("names", nargs="+", choices=TABLES, metavar="table")
-    stream = command(_stream, "--warehouse --landing", "--data --files-per-batch")
+    stream = command(_stream, "--warehouse --landing", "--data --files-per-batch --late-days")
     stream.add_argument("name", choices=STREAMS)
-    query = command(_query, "--data", "--today --output")
+    query = command(_query, "--data", "--today --output --warehouse")
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     return parser
 

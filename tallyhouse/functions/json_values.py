@@ -1,19 +1,30 @@
 """Strict JSON parsing into Spark's variant type, with numbers kept exact.
 
 Spark's own parser overlooks text after the first value and reads ``1.2e7`` as a binary float.
-:func:`with_parsed_json` mends both. Numbers of more than 38 digits remain floats.
+:func:`with_parsed_json` mends both. A variant cannot hold a number of more than 38 digits, though;
+:mod:`tallyhouse.functions.json_spelling` spells the rare documents that have one.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import LAST_MEMBER_WINS
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"\A(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?0*[0-9]{1,5})?\z"
 _EXPONENT_NUMBER = r"\A(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([+-]?0*[0-9]{1,2})\z"
-_MAY_HOLD_EXPONENT = r"[0-9][eE][+-]?[0-9]++\s*+(?:[,}\]]|\z)"
-# Cuts a text into its unsigned exponent numbers and the stretches between them.
-_PIECES = rf'(?s)(?:{_STRING}|[^"0-9]++|[0-9][0-9.]*+(?![eE]))++|[0-9][0-9.eE+-]*+|.'
+_MAY_HOLD_A_FLOAT = r"[0-9](?:[eE][+-]?[0-9]++\s*+(?:[,}\]]|\z)|[0-9.]{38})"
+# Cuts a text into the unsigned numbers that would become floats, and the stretches between them.
+_PIECES = rf'(?s)(?:{_STRING}|[^"0-9]++|[0-9.]{{1,38}}+(?![0-9.eE]))++|[0-9][0-9.eE+-]*+|.'
+
+
+def _shortened(piece: Column) -> Column:
+    """The parser refuses a number of a thousand digits, which as a float needs far fewer."""
+    return F.regexp_replace(piece, r"\A([0-9]{1,320})[0-9]*+(?:(\.[0-9]{1,320})[0-9]*+)?", "$1$2")
 
 
 def _written_out(piece: Column) -> Column:
@@ -24,24 +35,33 @@ def _written_out(piece: Column) -> Column:
     point = F.length(zeros) + F.length(whole) + shift
     padded = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), point + 1, 0)
     plain = F.regexp_replace(padded, r"\A0+(?=[0-9])|\.?0*\z", "")
-    return F.when(piece.rlike(_EXPONENT_NUMBER), plain).otherwise(piece)
+    return _shortened(F.when(piece.rlike(_EXPONENT_NUMBER), plain).otherwise(piece))
 
 
-def _without_exponents(text: Column) -> Column:
-    pieces = F.regexp_extract_all(text, F.lit(_PIECES), 0)
-    rewritten = F.array_join(F.transform(pieces, _written_out), "")
-    return F.when(text.rlike(_MAY_HOLD_EXPONENT), rewritten).otherwise(text)
+def _rounded(places: int, piece: Column) -> Column:
+    """A number rounded half up from all of its digits, if it then fits; other text as is."""
+    value = F.when(piece.rlike(_NUMBER), piece.try_cast(f"decimal(38,{places})"))
+    plain = F.to_char(value, F.lit(f"{'9' * (37 - places)}0.{'0' * places}"))
+    return F.coalesce(F.trim(plain), _shortened(piece))
 
 
-def with_parsed_json(rows: DataFrame, name: str, source: str) -> DataFrame:
+def with_parsed_json(
+    rows: DataFrame, name: str, source: str, places: int | None = None
+) -> DataFrame:
     """Add the text column ``source`` as a variant ``name``: null unless it is just one JSON value.
 
+    Numbers are exact if they have at most 38 digits when written out. Give ``places`` if they will
+    be rounded to that many decimals anyway; that is then exact however many digits were written.
+
     The text is parsed as the first element of an array whose second is the text's own hash. If
     the parser finds that hash in second place, the first element took up the whole text.
     """
-    # A member named twice takes its last value. Spark has only a session-wide switch for this.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text, seal = _without_exponents(F.col(source)), F.xxhash64(source)
+    if rows.sparkSession.conf.get(LAST_MEMBER_WINS) != "true":
+        raise RuntimeError(f"JSON members may repeat, so {LAST_MEMBER_WINS} must be true")
+    text, seal = F.col(source), F.xxhash64(source)
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), 0)
+    exact = F.transform(pieces, _written_out if places is None else partial(_rounded, places))
+    text = F.when(text.rlike(_MAY_HOLD_A_FLOAT), F.array_join(exact, "")).otherwise(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_sealed = F.try_variant_get(name, "$[1]", "bigint") == seal
     value = F.when(is_sealed, F.try_variant_get(name, "$[0]", "variant"))

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import MARKET_TIME_ZONE, local_day
-from tallyhouse.functions.rules import KEY_ATTRIBUTED_KINDS
 from tallyhouse.jobs import tables
-from tallyhouse.jobs.categorise import with_day
+from tallyhouse.jobs.categorise import keep_categorised, with_day
 from tallyhouse.operators import attribution
 from tallyhouse.operators.categorise import categorise_history
-from tallyhouse.operators.joins import lookup_join, null_safe_join
-from tallyhouse.scratch import staged
-from tallyhouse.sources.warehouse import Warehouse, distinct_days, on_days
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.scratch import Workspace, staged
+from tallyhouse.sources.warehouse import Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
+# A rebuild's note on the categorised table: the last day of delivery that it has seen.
+DELIVERED_THROUGH = "delivered_through"
+
 
 def rebuild_key_mapping(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Replace the key mapping with the pairs in categorised requests, or in their counts."""
@@ -41,18 +44,21 @@ def extend_activity(warehouse: Warehouse, time_zone: str = MARKET_TIME_ZONE) ->
 
     That day is computed again, because it was probably still open when it was stored.
     """
-    table = warehouse.open(tables.ACTIVITY)
-    last_day = table.last_day()
-    log.info("extending activity from %s", last_day or "the beginning")
     requests = warehouse.open(tables.CATEGORISED)
-    if last_day is None:
-        categorised = requests.read()
-    else:
-        # Partitions are UTC days, and east of Greenwich a local day begins on the one before.
-        in_reach = requests.read_from(last_day - timedelta(days=1))
-        categorised = in_reach.where(local_day("ts", time_zone) >= last_day)
-    with staged(attribution.request_counts(categorised, time_zone)) as counts:
-        table.update(attribution.activity(counts, warehouse.read(tables.KEY_MAPPING)))
+
+    def activity_from(first_day: date | None) -> DataFrame:
+        log.info("extending activity from %s", first_day or "the beginning")
+        if first_day is None:
+            categorised = requests.read()
+        else:
+            # Partitions are UTC days, and east of Greenwich a local day begins on the one before.
+            in_reach = requests.read_from(first_day - timedelta(days=1))
+            categorised = in_reach.where(local_day("ts", time_zone) >= first_day)
+        counts = work.write(attribution.request_counts(categorised, time_zone))
+        return attribution.activity(counts, warehouse.read(tables.KEY_MAPPING))
+
+    with Workspace(warehouse.spark) as work:
+        warehouse.open(tables.ACTIVITY).extend(activity_from)
 
 
 def merge_key_sightings(warehouse: Warehouse, delivery: DataFrame, label: str) -> None:
@@ -62,14 +68,22 @@ def merge_key_sightings(warehouse: Warehouse, delivery: DataFrame, label: str) -
     table.update(attribution.combine_sightings(table.read(), delivered), label)
 
 
-def _affected_days(
-    all_counts: DataFrame, new_counts: DataFrame, new_pairs: DataFrame
-) -> list[date | None]:
-    """The days with new requests, and those on which a key with a new owner was used."""
-    keys = new_pairs.where(F.col("owner_id").isNotNull()).select("key_id").distinct()
-    attributable = all_counts.where(F.col("access_kind").isin(*KEY_ATTRIBUTED_KINDS))
-    reattributed = lookup_join(attributable, keys, ["key_id"])
-    return distinct_days(new_counts.select("dt").union(reattributed.select("dt")), "dt")
+def key_days(counts: DataFrame) -> DataFrame:
+    """The days on which each key made requests that are credited to its owners."""
+    used = attribution.key_daily_counts(counts).select("key_id", "dt").distinct()
+    return tables.with_key_bucket(used)
+
+
+def _reattributed_days(warehouse: Warehouse, label: str) -> list[date]:
+    """The days of use of the keys for which a delivery has brought a new owner."""
+    mapping = warehouse.open(tables.KEY_MAPPING)
+    # A key with no other pair is new altogether, so it has no earlier day to look up.
+    known = mapping.read().groupBy("key_id").count().where(F.col("count") > 1)
+    with_new_owner = mapping.read_batch(label).where(F.col("owner_id").isNotNull())
+    keys = known.join(with_new_owner.select("key_id").distinct(), "key_id").select("key_id")
+    with staged(tables.with_key_bucket(keys)) as keys:
+        used = warehouse.open(tables.KEY_DAYS).read_partitions(partitions_of(keys, "bucket"))
+        return partitions_of(used.join(keys, "key_id", "left_semi"), "dt")
 
 
 def merge_delivery(
@@ -77,30 +91,28 @@ def merge_delivery(
 ) -> None:
     """Take in a delivery of requests, leaving the activity table as a full rebuild would.
 
-    Late requests and newly learned key owners correct earlier days. Those days are computed from
-    the stored ``request_counts``, so earlier requests are never read again. A ``label`` is only
-    ever counted once.
+    Late requests and newly learned key owners correct earlier days. Only those days are read, and
+    from the stored ``request_counts`` rather than from the requests. A ``label`` is only ever
+    counted once. After a rebuild, so are the days of delivery that the rebuild has seen.
     """
+    requests = keep_categorised(warehouse, "merge")
+    if rebuilt_through := requests.note(DELIVERED_THROUGH).read():
+        delivery = delivery.where(F.col("log_date") > date.fromisoformat(rebuilt_through))
     categorised = categorise_history(delivery)
-    requests = warehouse.open(tables.CATEGORISED)
     counts = warehouse.open(tables.REQUEST_COUNTS)
     mapping = warehouse.open(tables.KEY_MAPPING)
 
-    def correct_activity() -> None:
-        counts.append(attribution.request_counts(categorised, time_zone), label)
-        new_counts = counts.read_batches([label])
+    with staged(attribution.request_counts(categorised, time_zone)) as new_counts:
         pairs = attribution.key_mapping(new_counts)
-        mapping.append(null_safe_join(pairs, mapping.read(), pairs.columns, "left_anti"), label)
-        all_counts = counts.read()
-        days = _affected_days(all_counts, new_counts, mapping.read_batches([label]))
-        log.info("delivery %s affects %d days", label, len(days))
-        corrected = attribution.activity(all_counts.where(on_days("dt", days)), mapping.read())
-        warehouse.open(tables.ACTIVITY).overwrite_partitions(corrected)
-
-    run_together(
-        warehouse.spark,
-        {
-            "categorised": lambda: requests.append(with_day(categorised), label),
-            "activity": correct_activity,
-        },
-    )
+        additions = {
+            requests: with_day(categorised),
+            counts: new_counts,
+            mapping: null_safe_join(pairs, mapping.read(), pairs.columns, "left_anti"),
+            warehouse.open(tables.KEY_DAYS): key_days(new_counts),
+        }
+        appends = {to.spec.name: partial(to.append, rows, label) for to, rows in additions.items()}
+        run_together(warehouse.spark, appends)
+        days = {*partitions_of(new_counts, "dt"), *_reattributed_days(warehouse, label)}
+    log.info("delivery %s affects %d days", label, len(days))
+    corrected = attribution.activity(counts.read_partitions(days), mapping.read())
+    warehouse.open(tables.ACTIVITY).overwrite_partitions(corrected)

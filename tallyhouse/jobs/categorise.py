@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -29,11 +29,29 @@ from tallyhouse.operators.categorise import (
     categorise_recent,
     identified,
 )
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.scratch import materialise
-from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days, on_days
+from tallyhouse.sources.warehouse import BatchedTable, Table, Warehouse, partitions_of
 
 log = logging.getLogger(__name__)
 
+# The ways to write the categorised table, each with those whose table it can take over. They differ
+# in their rules, in what happens to late requests, and in the other tables that they rely on.
+_FOLLOWS = {
+    "categorise": ("rebuild", "extend", "merge", "reclassify"),
+    "rebuild": ("categorise",),
+    "extend": ("categorise", "rebuild", "reclassify"),
+    "merge": ("rebuild",),
+    "nightly": ("reclassify",),
+    "stream": ("categorise", "rebuild", "reclassify"),
+    "reclassify": ("categorise", "rebuild", "extend", "merge", "nightly", "stream"),
+}
+
+
+def keep_categorised(warehouse: Warehouse, job: str) -> BatchedTable:
+    """Open the categorised table for a job, or raise if that would spoil another job's work."""
+    return warehouse.keep(tables.CATEGORISED, job, _FOLLOWS[job])
+
 
 def with_day(categorised: DataFrame) -> DataFrame:
     """Add the partition column of the categorised table."""
@@ -63,7 +81,7 @@ def rebuild_categorised(
 ) -> None:
     """Replace the categorised table with the identified requests from ``since`` on."""
     rows = categorise_history(requests, rules, since)
-    warehouse.open(tables.CATEGORISED).replace(with_day(rows))
+    keep_categorised(warehouse, "categorise").replace(with_day(rows))
 
 
 def append_new_requests(
@@ -74,16 +92,15 @@ def append_new_requests(
     A request delivered after a later one was stored is never loaded. Where that matters, use
     :func:`tallyhouse.jobs.activity.merge_delivery` or the categorising stream.
     """
-    table = warehouse.open(tables.CATEGORISED)
+    table = keep_categorised(warehouse, "extend")
     new_requests = after(requests, high_water_mark(table))
     table.append(with_day(identified(categorise(new_requests, rules))))
 
 
 def refresh_daily_counts(warehouse: Warehouse) -> None:
     """Count the categorised table again from the last counted day on."""
-    counts = warehouse.open(tables.DAILY_COUNTS)
-    categorised = warehouse.open(tables.CATEGORISED).read_from(counts.last_day())
-    counts.update(daily_counts(categorised))
+    categorised = warehouse.open(tables.CATEGORISED)
+    warehouse.open(tables.DAILY_COUNTS).extend(lambda day: daily_counts(categorised.read_from(day)))
 
 
 def categorise_and_count(
@@ -97,12 +114,31 @@ def categorise_and_count(
     Each table keeps track of its own progress, so a run that stops between the two writes is made
     good by the next.
     """
-    table = warehouse.open(tables.CATEGORISED)
+    table = keep_categorised(warehouse, "nightly")
+    warehouse.keep(tables.DAILY_COUNTS, "nightly")
     new_requests = after(requests, high_water_mark(table))
     table.append(with_day(categorise_recent(new_requests, rules, since)))
     refresh_daily_counts(warehouse)
 
 
+def compact_categorised(warehouse: Warehouse, today: date) -> DataFrame:
+    """Merge the pieces of each day before ``today``; per day, its pieces and what it then holds."""
+    table = warehouse.open(tables.CATEGORISED)
+    before = table.pieces()
+    table.compact(today)
+    pieces = warehouse.spark.createDataFrame(
+        [(day, before[day], count) for day, count in table.pieces().items()],
+        "dt date, pieces_before bigint, pieces_after bigint",
+    )
+    figures = [
+        F.count("*").alias("request_count"),
+        F.count_distinct(F.nullif("owner_id", F.lit(""))).alias("owner_count"),
+        F.count_distinct(F.nullif("key_id", F.lit(""))).alias("key_count"),
+    ]
+    content = table.read().groupBy("dt").agg(*figures)
+    return null_safe_join(pieces, content, ["dt"])
+
+
 def reclassify(
     warehouse: Warehouse, rules: Sequence[Rule] = PATTERN_RULES, days_per_step: int = 180
 ) -> DataFrame:
@@ -111,20 +147,19 @@ def reclassify(
     Going ``days_per_step`` days at a time bounds the space needed and the work that a stop undoes.
     Returns the rows that changed, as ``changed_count`` per ``dt`` and new ``access_kind``.
     """
-    table = warehouse.open(tables.CATEGORISED)
-    kinds = {"old_kind": F.col("access_kind"), "access_kind": classify(rules)}
+    table = keep_categorised(warehouse, "reclassify")
 
-    def reclassified() -> DataFrame:
-        return table.read_batches(table.batches()).withColumns(kinds)
+    def reclassified(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"old_kind": F.col("access_kind"), "access_kind": classify(rules)})
 
     changes = materialise(
-        reclassified()
+        reclassified(table.read())
         .groupBy("dt", "access_kind")
         .agg(F.count_if(F.col("access_kind") != F.col("old_kind")).alias("changed_count"))
         .where(F.col("changed_count") > 0)
     )
-    days = distinct_days(changes, "dt")
+    days = partitions_of(changes, "dt")
     log.info("the new rules change %d days", len(days))
     for step in batched(days, days_per_step):
-        table.update(reclassified().where(on_days("dt", step)))
+        table.rewrite(step, reclassified)
     return changes

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.jobs import tables
 from tallyhouse.operators import events, log_audit
 from tallyhouse.operators.events import BROKER_API_FILTER
 from tallyhouse.operators.joins import stack
-from tallyhouse.scratch import staged
+from tallyhouse.scratch import materialise, staged
 from tallyhouse.sources.event_files import EventFiles
 from tallyhouse.sources.warehouse import TableSpec, Warehouse
 
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 
 DAILY_LOAD = "daily"
 REPLAY_LOAD = "replay"
+DAYS_PER_STEP = 31
 
 
 @dataclass(frozen=True)
@@ -54,43 +56,54 @@ def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str) ->
 
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, load: str, path_filter: str | None = BROKER_API_FILTER
-) -> datetime | None:
+) -> None:
     """Store the requests of the sound files among ``lines``, and record the other files.
 
-    Doing so again under the same ``load`` name replaces what it wrote before. Returns the latest
-    event time in the sound files, whatever the path.
+    Every file's summary is stored last. Doing all this again under the same ``load`` name replaces
+    what it wrote before.
     """
-    with staged(events.screen_lines(lines, path_filter)) as screened:
-        accepted = events.in_sound_files(screened)
-        unnumbered = accepted.withColumn("line_no", F.lit(None).cast("bigint"))
-        requests = events.flatten_requests(unnumbered, "file_key", "line_no")
-        withheld = events.number_lines(events.in_bad_files(screened)).where("has_content")
-        rejects = events.rejected_files(withheld)
-        results = run_together(
+    with (
+        staged(events.screen_lines(lines, path_filter)) as screened,
+        staged(events.file_summaries(screened)) as summaries,
+    ):
+        accepted = events.in_sound_files(screened, summaries)
+        requests = events.flatten_requests(accepted, "file_key", "line_no")
+        rejects = events.rejected_files(summaries)
+        run_together(
             warehouse.spark,
             {
                 "requests": lambda: _store(warehouse, tables.HTTP_LOG, requests, load),
                 "rejects": lambda: _store(warehouse, tables.REJECTED_FILES, rejects, load),
-                "latest_ts": lambda: accepted.agg(F.max("ts")).first()[0],
             },
         )
-    return results["latest_ts"]
+        _store(warehouse, tables.FILE_SUMMARIES, summaries, load)
 
 
 def load_pending_days(
-    warehouse: Warehouse, log_root: str, path_filter: str | None = BROKER_API_FILTER
+    warehouse: Warehouse,
+    log_root: str,
+    path_filter: str | None = BROKER_API_FILTER,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> Progress | None:
     """Load the closed folders after the checkpoint, without moving it. ``None`` if there are none.
 
     Progress is measured in folders, so an event dated in the future cannot make a day be skipped.
+    A backlog is loaded in steps, and after a stop the folders whose files all have a summary are
+    not read again.
     """
-    files = EventFiles(warehouse.spark, log_root)
+    warehouse.keep(tables.HTTP_LOG, "ingest")
+    files, summaries = EventFiles(warehouse.spark, log_root), warehouse.open(tables.FILE_SUMMARIES)
     days = files.closed_days(after=loaded_through(warehouse))
     if not days:
         log.info("no closed folder is pending under %s", log_root)
         return None
-    log.info("loading %d folders, %s to %s", len(days), days[0], days[-1])
-    return Progress(days[-1], load_lines(warehouse, files.lines(days), DAILY_LOAD, path_filter))
+    done = dict(summaries.read_partitions(days).groupBy("partition_date").count().collect())
+    undone = (day for day in days if day not in done or done[day] != len(files.sizes(day)))
+    for step in batched(undone, days_per_step):
+        log.info("loading %d folders, %s to %s", len(step), step[0], step[-1])
+        load_lines(warehouse, files.lines(step), DAILY_LOAD, path_filter)
+    accepted = summaries.read_partitions(days).where(F.col("bad_lines") == 0)
+    return Progress(days[-1], accepted.agg(F.max("latest_ts")).first()[0])
 
 
 def advance_checkpoint(warehouse: Warehouse, progress: Progress) -> None:
@@ -108,7 +121,7 @@ def ingest_logs(
     """Load the pending folders and then advance the checkpoint.
 
     Only requests whose path contains ``path_filter`` are kept; ``None`` keeps every event. A run
-    that stops early leaves the checkpoint alone, so the next one loads the same days over again.
+    that stops early leaves the checkpoint alone, so the next one takes up the same days.
     """
     progress = load_pending_days(warehouse, log_root, path_filter)
     if progress is not None:
@@ -122,6 +135,16 @@ def folder_status(warehouse: Warehouse, log_root: str) -> DataFrame:
     return log_audit.folder_status(files, loaded_through(warehouse))
 
 
+def reconcile_objects(warehouse: Warehouse, log_root: str) -> DataFrame:
+    """Every object under ``log_root`` with what became of it, to show that none was passed over."""
+    return log_audit.reconcile_objects(
+        materialise(EventFiles(warehouse.spark, log_root).files()),
+        warehouse.read(tables.FILE_SUMMARIES),
+        warehouse.read(tables.HTTP_LOG),
+        loaded_through(warehouse),
+    )
+
+
 def run_history(warehouse: Warehouse) -> DataFrame:
     """Per completed run, its newest folder, its latest event time and its stored requests."""
     day = F.col("partition_date")
@@ -153,23 +176,23 @@ def replay_rejected_files(
         rejects = rejects.where(F.col("partition_date") >= since)
     lines = EventFiles(warehouse.spark, log_root).lines_of(rejects)
     with staged(events.screen_lines(lines, path_filter)) as screened:
-        numbered = events.number_lines(screened)
-        bad_lines = numbered.where(F.col("error").isNotNull())
+        bad_lines = screened.where(F.col("error").isNotNull())
         warehouse.open(tables.QUARANTINED_LINES).overwrite_partitions(
             bad_lines.withColumn("partition_date", events.folder_date())
         )
-        recovered = events.flatten_requests(numbered, "file_key", "line_no")
+        recovered = events.flatten_requests(screened, "file_key", "line_no")
         _store(warehouse, tables.HTTP_LOG, recovered, REPLAY_LOAD)
 
 
 def stage_events(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Sort numbered lines into a fresh ``raw_events`` table and the record of rejected files."""
+    """Sort numbered lines into ``raw_events`` and ``raw_rejects``, replacing both."""
     with staged(events.typed_events(lines)) as parsed:
-        accepted, rejects = events.in_sound_files(parsed), events.rejected_files(parsed)
+        summaries = events.file_summaries(parsed.withColumn("has_content", F.lit(True)))
+        accepted, rejects = events.in_sound_files(parsed), events.rejected_files(summaries)
         run_together(
             warehouse.spark,
             {
                 "events": lambda: warehouse.open(tables.RAW_EVENTS).replace(accepted),
-                "rejects": lambda: _store(warehouse, tables.REJECTED_FILES, rejects, DAILY_LOAD),
+                "rejects": lambda: warehouse.open(tables.RAW_REJECTS).replace(rejects),
             },
         )

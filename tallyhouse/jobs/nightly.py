@@ -26,9 +26,9 @@ _REPORT_ROW = """
 
 
 def _run_and_measure(warehouse: Warehouse, job: str, work: Callable[[], object]) -> DataFrame:
-    before = {spec.name: warehouse.open(spec).read().count() for spec in JOB_TABLES[job]}
+    before = {spec.name: warehouse.open(spec).row_count() for spec in JOB_TABLES[job]}
     work()
-    after = {spec.name: warehouse.read(spec).count() for spec in JOB_TABLES[job]}
+    after = {spec.name: warehouse.open(spec).row_count() for spec in JOB_TABLES[job]}
     return stack(
         warehouse.spark.sql(
             _REPORT_ROW, {"job": job, "name": name, "rows": rows, "added": rows - before[name]}

@@ -6,12 +6,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import MARKET_TIME_ZONE
 from tallyhouse.jobs import tables
-from tallyhouse.jobs.activity import rebuild_activity, rebuild_key_mapping
-from tallyhouse.jobs.categorise import rebuild_categorised
+from tallyhouse.jobs.activity import (
+    DELIVERED_THROUGH,
+    key_days,
+    rebuild_activity,
+    rebuild_key_mapping,
+)
+from tallyhouse.jobs.categorise import keep_categorised, rebuild_categorised
 from tallyhouse.jobs.ingest import ingest_logs, stored_requests
 from tallyhouse.operators import active_users, attribution
 from tallyhouse.operators.funding import funded_owner_weeks
@@ -52,10 +58,11 @@ def rebuild_usage(
     today: date,
     time_zone: str = MARKET_TIME_ZONE,
 ) -> None:
-    """Replace each usage table after those it is made from, reading ``requests`` once.
+    """Replace each usage table after those it is made from, categorising ``requests`` once.
 
     Nothing is written unless all inputs have the expected columns. No step depends on an earlier
-    run, so after a stop the job is simply run again.
+    run, so after a stop the job is simply run again. Later deliveries can then be merged in,
+    provided that ``requests`` holds its last one whole.
     """
     schemas.require_columns(requests, REQUEST_COLUMNS, "requests")
     schemas.require_columns(balances, schemas.DAILY_BALANCES, "daily_balances")
@@ -68,7 +75,13 @@ def rebuild_usage(
             warehouse,
             (tables.OWNER_ACCESS_SUMMARY, attribution.owner_access_summary(counts, mapping)),
             (tables.ACTIVITY, attribution.activity(counts, mapping)),
+            (tables.REQUEST_COUNTS, counts),
+            (tables.KEY_DAYS, key_days(counts)),
         )
+    if "log_date" in requests.columns:
+        last_delivery = requests.agg(F.max("log_date")).first()[0]
+        warehouse.open(tables.CATEGORISED).note(DELIVERED_THROUGH).write(last_delivery or "")
+    keep_categorised(warehouse, "rebuild")
     rebuild_reports(warehouse, balances, account_owners, today)
 
 

@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tallyhouse.operators.active_users import REPORT_COLUMNS
 from tallyhouse.operators.events import REQUEST_MEMBERS
 from tallyhouse.sources import schemas
 from tallyhouse.sources.warehouse import TableSpec
 
+# A table that every batch reads back is compacted whenever a partition has this many pieces.
+_READ_BACK_PIECES = 64
+# Tables that are looked up by API key are partitioned by its hash. Stored tables fix this number.
+KEY_BUCKETS = 32
+
+
+def with_key_bucket(rows: DataFrame) -> DataFrame:
+    """Add the partition column of the tables that are looked up by ``key_id``."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("key_id"), F.lit(KEY_BUCKETS)).cast("int"))
+
+
 _DAILY_COUNTS = {
     "dt": "date",
     "owner_id": "string",
     "access_kind": "string",
     "request_count": "bigint",
 }
+_FILE_FAULTS = {
+    "file_key": "string",
+    "partition_date": "date",
+    "line_count": "bigint",
+    "bad_lines": "bigint",
+    "first_bad_line": "bigint",
+    "first_error": "string",
+}
 _BARS_WITH_ORIGIN = schemas.BARS | {"response_id": "bigint", "fetched_at": "timestamp_ntz"}
 
 # Log ingestion. Tables follow the folder's date, not the event's, because a folder can hold events
@@ -30,16 +52,11 @@ HTTP_LOG = TableSpec(
     partition_by=("partition_date", "load"),
 )
 REJECTED_FILES = TableSpec(
-    "rejected_files",
-    {
-        "file_key": "string",
-        "partition_date": "date",
-        "line_count": "bigint",
-        "bad_lines": "bigint",
-        "first_bad_line": "bigint",
-        "first_error": "string",
-        "load": "string",
-    },
+    "rejected_files", _FILE_FAULTS | {"load": "string"}, partition_by=("partition_date", "load")
+)
+FILE_SUMMARIES = TableSpec(
+    "file_summaries",
+    REJECTED_FILES.columns | {"latest_ts": "timestamp_ntz"},
     partition_by=("partition_date", "load"),
 )
 QUARANTINED_LINES = TableSpec(
@@ -57,7 +74,10 @@ RAW_EVENTS = TableSpec(
         "doc": "string",
     },
 )
-INGEST_CHECKPOINT = TableSpec("ingest_checkpoint", schemas.INGEST_CHECKPOINT, batched=True)
+RAW_REJECTS = TableSpec("raw_rejects", _FILE_FAULTS)
+INGEST_CHECKPOINT = TableSpec(
+    "ingest_checkpoint", schemas.INGEST_CHECKPOINT, batched=True, max_pieces=_READ_BACK_PIECES
+)
 
 # Usage. ``dt`` is the UTC date in the categorised table and the counts made straight from it, and
 # the local date in everything that measures activity.
@@ -81,7 +101,20 @@ REQUEST_COUNTS = TableSpec(
     partition_by=("dt",),
     batched=True,
 )
-KEY_MAPPING = TableSpec("key_mapping", {"key_id": "string", "owner_id": "string"}, batched=True)
+KEY_MAPPING = TableSpec(
+    "key_mapping",
+    {"key_id": "string", "owner_id": "string"},
+    batched=True,
+    max_pieces=_READ_BACK_PIECES,
+)
+KEY_DAYS = TableSpec(
+    "key_days",
+    {"key_id": "string", "dt": "date", "bucket": "int"},
+    partition_by=("bucket",),
+    sort_by=("key_id",),
+    batched=True,
+    max_pieces=_READ_BACK_PIECES,
+)
 KEY_SIGHTINGS = TableSpec(
     "key_sightings",
     {
@@ -119,7 +152,12 @@ SEGMENT_PROFILES = TableSpec(
 
 # Market data. ``response_id`` and ``fetched_at`` are null for bars taken over from elsewhere.
 DAILY_BARS = TableSpec(
-    "daily_bars", _BARS_WITH_ORIGIN, partition_by=("asof_date",), sort_by=("symbol",), batched=True
+    "daily_bars",
+    _BARS_WITH_ORIGIN,
+    partition_by=("asof_date",),
+    sort_by=("symbol",),
+    batched=True,
+    max_pieces=_READ_BACK_PIECES,
 )
 LATEST_BARS = TableSpec(
     "latest_bars", _BARS_WITH_ORIGIN, partition_by=("asof_date",), sort_by=("symbol",)
@@ -132,7 +170,9 @@ REJECTED_RESPONSES = TableSpec(
         "asof_date": "date",
         "outcome": "string",
     },
+    partition_by=("asof_date",),
     batched=True,
+    max_pieces=_READ_BACK_PIECES,
 )
 DATA_VERSION = TableSpec("data_version", {"loaded_asof": "timestamp"})
 
@@ -142,21 +182,23 @@ UNIQUE_REQUESTS = TableSpec(
     schemas.ACCESS_LOG | {"request_id": "binary", "dt": "date"},
     partition_by=("dt",),
     batched=True,
+    max_pieces=_READ_BACK_PIECES,
 )
 OWNER_DAYS = TableSpec(
     "owner_days",
     {"dt": "date", "owner_id": "string", "is_direct": "boolean"},
     partition_by=("dt",),
     batched=True,
+    max_pieces=_READ_BACK_PIECES,
 )
 DAILY_ACTIVE_USERS = TableSpec(
     "daily_active_users", {"dt": "date", "active_users": "bigint", "key_only_users": "bigint"}
 )
 KEY_FIRST_USES = TableSpec(
     "key_first_uses",
-    {"key_id": "string", "owner_id": "string", "first_seen": "timestamp_ntz"},
+    {"key_id": "string", "owner_id": "string", "first_seen": "timestamp_ntz", "bucket": "int"},
+    partition_by=("bucket",),
     sort_by=("key_id",),
-    batched=True,
 )
 SHARED_KEY_ALERTS = TableSpec(
     "shared_key_alerts",
@@ -166,7 +208,9 @@ SHARED_KEY_ALERTS = TableSpec(
         "first_owner": "string",
         "second_owner": "string",
         "shared_since": "timestamp_ntz",
+        "bucket": "int",
     },
+    partition_by=("bucket",),
 )
 RATE_ALERTS = TableSpec(
     "rate_alerts",

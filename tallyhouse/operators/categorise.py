@@ -18,14 +18,15 @@ HISTORY_START = datetime(2019, 1, 1)
 PATTERNS_START = datetime(2022, 3, 14)
 
 
-def categorise(requests: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``ts, path, owner_id, key_id, access_kind`` for every request, with its key recovered."""
+def categorise(requests: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
+    """``ts, path, owner_id``, the recovered ``key_id``, ``access_kind`` and columns to ``keep``."""
     return requests.select(
         "ts",
         "path",
         "owner_id",
         recovered_key().alias("key_id"),
         classify(rules).alias("access_kind"),
+        *keep,
     )
 
 
@@ -42,10 +43,14 @@ def after(requests: DataFrame, mark: datetime | None) -> DataFrame:
 
 
 def categorise_history(
-    requests: DataFrame, rules: Sequence[Rule] = PREFIX_RULES, since: datetime = HISTORY_START
+    requests: DataFrame,
+    rules: Sequence[Rule] = PREFIX_RULES,
+    since: datetime = HISTORY_START,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The identified requests from ``since`` on, categorised. All activity figures start here."""
-    return identified(categorise(requests.where(F.col("ts") >= timestamp_literal(since)), rules))
+    history = requests.where(F.col("ts") >= timestamp_literal(since))
+    return identified(categorise(history, rules, keep))
 
 
 def categorise_recent(

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_spelling import exact_spelling
 from tallyhouse.functions.json_values import with_parsed_json
 from tallyhouse.operators.joins import lookup_join
 
@@ -63,6 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``error`` is ``field_count``, ``bad_timestamp`` or ``bad_json``, and the other three are then
     null. An empty field is a valid null, a blank line is no error, and a zone offset is ignored.
+    A document that the variant cannot hold exactly also gets its ``spelling``.
     """
     error = (
         F.when(F.array_size("fields") != 3, "field_count")
@@ -78,22 +80,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             *lines.columns,
             *(F.when(is_sound, F.col(name)).alias(name) for name in ("ts", "kind", "doc")),
             "error",
+            exact_spelling(F.when(is_sound, F.col("doc_text"))).alias("spelling"),
         )
     )
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
     """``file_key, line_no, ts, kind, doc, error`` per non-blank line; ``doc`` is compact JSON."""
+    compact = F.coalesce("spelling.json", F.to_json("doc"))
     return parse_lines(lines.where(has_content())).select(
-        "file_key", "line_no", "ts", "kind", F.to_json("doc").alias("doc"), "error"
+        "file_key", "line_no", "ts", "kind", compact.alias("doc"), "error"
     )
 
 
 def _request(path_filter: str | None) -> Column:
     """The members of ``doc`` as a struct of text, or null if the path filter drops the event."""
-    members = {name: F.try_variant_get("doc", f"$.{name}", "string") for name in REQUEST_MEMBERS}
+    spelled = F.col("spelling.members")
+    members = {
+        name: F.coalesce(spelled[name]["text"], F.try_variant_get("doc", f"$.{name}", "string"))
+        for name in REQUEST_MEMBERS
+    }
     # The body stays JSON, quotes and all, because keys are later recovered from that spelling.
-    members["body"] = F.to_json(F.try_variant_get("doc", "$.body", "variant"))
+    body = F.to_json(F.try_variant_get("doc", "$.body", "variant"))
+    members["body"] = F.coalesce(spelled["body"]["json"], body)
     request = F.struct(*(value.alias(name) for name, value in members.items()))
     if path_filter is None:
         return request
@@ -126,41 +135,28 @@ def flatten_requests(screened: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn the ``position`` of all lines of some files into a ``line_no`` counted from 1."""
-    starts = lines.groupBy("file_key").agg(F.min("position").alias("start"))
-    return (
-        lookup_join(lines, starts, ["file_key"])
-        .withColumn("line_no", F.col("position") - F.col("start") + 1)
-        .drop("position", "start")
-    )
-
-
-def _bad_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("error").isNotNull()).select("file_key").distinct()
-
-
-def in_sound_files(parsed: DataFrame) -> DataFrame:
-    """The lines of the files in which no line has an ``error``."""
-    return lookup_join(parsed, _bad_files(parsed), ["file_key"], "left_anti")
+def in_sound_files(parsed: DataFrame, summaries: DataFrame | None = None) -> DataFrame:
+    """The lines of the files without an ``error``. Their :func:`file_summaries` save a scan."""
+    if summaries is None:
+        bad_files = parsed.where(F.col("error").isNotNull()).select("file_key").distinct()
+    else:
+        bad_files = rejected_files(summaries).select("file_key")
+    return lookup_join(parsed, bad_files, ["file_key"], "left_anti")
 
 
-def in_bad_files(parsed: DataFrame) -> DataFrame:
-    """All lines of the files in which some line has an ``error``."""
-    return lookup_join(parsed, _bad_files(parsed), ["file_key"], "left_semi")
-
-
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """One row per file with an error among these non-blank lines: how much was lost, and why."""
+def file_summaries(screened: DataFrame) -> DataFrame:
+    """Per file, its non-blank lines, its first fault and its latest event time."""
     bad_line_no = F.when(F.col("error").isNotNull(), F.col("line_no"))
-    return (
-        parsed.groupBy("file_key")
-        .agg(
-            folder_date().alias("partition_date"),
-            F.count("*").alias("line_count"),
-            F.count("error").alias("bad_lines"),
-            F.min(bad_line_no).alias("first_bad_line"),
-            F.min_by("error", bad_line_no).alias("first_error"),
-        )
-        .where(F.col("bad_lines") > 0)
+    return screened.groupBy("file_key").agg(
+        folder_date().alias("partition_date"),
+        F.count_if("has_content").alias("line_count"),
+        F.count("error").alias("bad_lines"),
+        F.min(bad_line_no).alias("first_bad_line"),
+        F.min_by("error", bad_line_no).alias("first_error"),
+        F.max("ts").alias("latest_ts"),
     )
+
+
+def rejected_files(summaries: DataFrame) -> DataFrame:
+    """The summaries of the files with an error: how much was lost, and why."""
+    return summaries.where(F.col("bad_lines") > 0)

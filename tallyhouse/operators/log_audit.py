@@ -53,6 +53,40 @@ def folder_status(files: DataFrame, loaded_through: date | None) -> DataFrame:
     )
 
 
+def reconcile_objects(
+    files: DataFrame, summaries: DataFrame, requests: DataFrame, loaded_through: date | None
+) -> DataFrame:
+    """What became of each listed file, by ingestion's record of files and by the request table.
+
+    The ``outcome`` is ``held`` in the newest folder, and else ``loaded`` or ``rejected`` for a file
+    on record. Any other file is ``earlier`` if its folder was passed before the record began,
+    ``missed`` if it landed after its folder was loaded, and ``pending`` if its turn is yet to come.
+    """
+    day, is_recorded = F.col("partition_date"), F.col("bad_lines").isNotNull()
+    newest = files.agg(F.max(folder_date())).scalar()
+    first_recorded = summaries.agg(F.min("partition_date")).scalar()
+    outcome = (
+        F.when(day == newest, "held")
+        .when(F.col("bad_lines") > 0, "rejected")
+        .when(is_recorded, "loaded")
+        .when(day.between(first_recorded, F.lit(loaded_through)), "missed")
+        .when(day <= F.lit(loaded_through), "earlier")
+        .otherwise("pending")
+    )
+    return (
+        files.withColumn("partition_date", folder_date())
+        .join(summaries.select("file_key", "line_count", "bad_lines"), "file_key", "left")
+        .join(requests.groupBy("file_key").count(), "file_key", "left")
+        .select(
+            F.col("file_key").alias("object_key"),
+            day,
+            outcome.alias("outcome"),
+            "line_count",
+            F.zeroifnull("count").alias("request_count"),
+        )
+    )
+
+
 def member_counts(lines: DataFrame) -> DataFrame:
     """Lines per folder, top-level member and JSON type.
 

@@ -5,14 +5,25 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.replicate import ACCOUNT_TABLES, USER_CASTS, USER_TABLES, replicate
 from tallyhouse.operators import correspondents, snapshots
+from tallyhouse.operators.joins import stack
 from tallyhouse.plans.shared import REPORT_DATE, read_requests
+from tallyhouse.scratch import materialise
+from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.warehouse import Warehouse
 
+# What makes a row of an account table the same row on another night.
+ROW_IDENTITIES = {
+    "accounts": ["account_id"],
+    "account_owners": ["account_id", "owner_id"],
+    "access_keys": ["key_id"],
+}
+
 
 def replicate_account_snapshot(
     spark: SparkSession,
@@ -41,6 +52,56 @@ def replicate_user_snapshot(
     return snapshots.users_with_correspondents(copy["portal_users"], copy["user_correspondents"])
 
 
+def diff_account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, ownership links and keys added, removed or changed by the next night."""
+    changes = stack(
+        snapshots.differences(
+            read_input(spark, data_dir, name), read_input(spark, data_dir, f"{name}_next"), identity
+        )
+        .withColumnRenamed(identity[0], "row_id")
+        .withColumn("table_name", F.lit(name))
+        for name, identity in ROW_IDENTITIES.items()
+    )
+    key = ["table_name", "row_id", "owner_id"]
+    return changes.select(*key, "change_type", "changed_columns", "rows_before", "rows_after")
+
+
+def expire_old_snapshots(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, keep: int = 1
+) -> DataFrame:
+    """Copy the user tables and two nights' account tables, expire, and count what is stored."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    users = Namespace(warehouse, f"{warehouse.name}_users")
+    accounts = Namespace(warehouse, f"{warehouse.name}_accounts")
+    runs = [
+        (users, USER_TABLES, ""),
+        (accounts, ACCOUNT_TABLES, ""),
+        (accounts, tuple(ROW_IDENTITIES), "_next"),
+    ]
+    copies = {}
+    for number, (namespace, names, suffix) in enumerate(runs, start=1):
+        sources = {name: read_input(spark, data_dir, name + suffix) for name in names}
+        folder = namespace.replace(sources)
+        copies |= {(number, name): f"{folder}/{name}" for name in names}
+
+    def in_storage() -> DataFrame:
+        def figures(number: int, name: str, path: str) -> DataFrame:
+            is_kept = exists(spark, path)
+            rows = spark.read.parquet(path) if is_kept else spark.range(0)
+            return rows.agg(F.lit(number), F.lit(name), F.lit(is_kept), F.count("*")).toDF(
+                "snapshot_no", "table_name", "is_kept", "rows"
+            )
+
+        return materialise(stack(figures(*copy, path) for copy, path in copies.items()))
+
+    before = in_storage().withColumnRenamed("rows", "rows_before").drop("is_kept")
+    for namespace in (users, accounts):
+        namespace.expire(keep)
+    return before.join(in_storage(), ["snapshot_no", "table_name"]).select(
+        "snapshot_no", "table_name", "is_kept", "rows_before", F.col("rows").alias("rows_after")
+    )
+
+
 def audit_snapshot_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dangling ids and conflicting rows in the account tables, which carry no constraints."""
     return snapshots.audit_integrity(

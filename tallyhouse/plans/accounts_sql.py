@@ -1,6 +1,6 @@
 """The results of :mod:`tallyhouse.plans.accounts`, stated plainly in DuckDB SQL."""
 
-from tallyhouse.jobs.replicate import ACCOUNT_TABLES
+from tallyhouse.jobs.replicate import ACCOUNT_TABLES, USER_TABLES
 from tallyhouse.sources.schemas import INPUT_TABLES
 
 REPLICATE_ACCOUNT_SNAPSHOT = " UNION ALL ".join(
@@ -14,6 +14,44 @@ REPLICATE_ACCOUNT_SNAPSHOT = " UNION ALL ".join(
     for column, data_type in INPUT_TABLES[table].items()
 )
 
+
+def _changed_rows(table: str) -> str:
+    key, *columns = INPUT_TABLES[table]
+    names = ", ".join(f"if(b.{name} IS DISTINCT FROM a.{name}, '{name}', NULL)" for name in columns)
+    return f"""
+        SELECT '{table}' AS table_name, {key} AS row_id, NULL::TEXT AS owner_id,
+               if(b.{key} = a.{key}, nullif(concat_ws(',', {names}), ''), NULL) AS changed_columns,
+               (b.{key} IS NOT NULL)::BIGINT AS rows_before,
+               (a.{key} IS NOT NULL)::BIGINT AS rows_after
+        FROM {table} b FULL JOIN {table}_next a USING ({key})"""
+
+
+DIFF_ACCOUNT_SNAPSHOTS = f"""
+    SELECT table_name, row_id, owner_id,
+           CASE 0 WHEN rows_before THEN 'added' WHEN rows_after THEN 'removed' ELSE 'changed' END
+               AS change_type,
+           changed_columns, rows_before, rows_after
+    FROM ({_changed_rows("accounts")} UNION ALL {_changed_rows("access_keys")}
+          UNION ALL
+          SELECT 'account_owners', account_id, owner_id, NULL,
+                 count(*) FILTER (night = 1), count(*) FILTER (night = 2)
+          FROM (SELECT *, 1 AS night FROM account_owners
+                UNION ALL SELECT *, 2 FROM account_owners_next)
+          GROUP BY account_id, owner_id)
+    WHERE rows_before <> rows_after OR changed_columns IS NOT NULL"""
+
+EXPIRE_OLD_SNAPSHOTS = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS snapshot_no, '{table.removesuffix("_next")}' AS table_name,
+           {number != 2} AS is_kept, count(*) AS rows_before,
+           count(*) FILTER ({number != 2}) AS rows_after
+    FROM {table}"""
+    for number, names in enumerate(
+        [USER_TABLES, ACCOUNT_TABLES, [f"{name}_next" for name in ACCOUNT_TABLES[:3]]], start=1
+    )
+    for table in names
+)
+
 REPLICATE_USER_SNAPSHOT = "SELECT * FROM portal_users FULL JOIN user_correspondents USING (user_id)"
 
 AUDIT_SNAPSHOT_INTEGRITY = """

@@ -1,4 +1,7 @@
-"""Who is active, who stays, and who holds money: reports straight from the request log."""
+"""Who is active, who stays, and who holds money.
+
+The reports start from the request log, or from the activity table of the warehouse ``stored_in``.
+"""
 
 from __future__ import annotations
 
@@ -29,31 +32,43 @@ def rolling_active_users(
     today: date = REPORT_DATE,
     days: int = 30,
     kinds: Sequence[str] = API_KINDS,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Per day, the distinct owners who used the trading or data APIs in the last ``days`` days."""
-    return active_users.rolling_active_users(read_activity(spark, data_dir), today, days, kinds)
+    activity = read_activity(spark, data_dir, stored_in)
+    return active_users.rolling_active_users(activity, today, days, kinds)
 
 
 def active_user_stickiness(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
 ) -> DataFrame:
     """Daily, 7-day and 30-day API users side by side, with the daily share of the monthly."""
-    return active_users.stickiness(read_activity(spark, data_dir), today)
+    activity = read_activity(spark, data_dir, stored_in)
+    return active_users.stickiness(activity, today)
 
 
-def daily_active_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_by_kind(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Per day, the distinct owners of each product, one column per product."""
-    return active_users.daily_active_by_kind(read_activity(spark, data_dir))
+    activity = read_activity(spark, data_dir, stored_in)
+    return active_users.daily_active_by_kind(activity)
 
 
-def daily_active_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_long(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Distinct owners per day and access kind, including kinds that the wide report omits."""
-    return active_users.daily_active_long(read_activity(spark, data_dir))
+    activity = read_activity(spark, data_dir, stored_in)
+    return active_users.daily_active_long(activity)
 
 
-def access_kind_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_kind_overlap(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Per month, how many owners each pair of access kinds has in common."""
-    return active_users.kind_overlap(read_activity(spark, data_dir))
+    activity = read_activity(spark, data_dir, stored_in)
+    return active_users.kind_overlap(activity)
 
 
 def weekly_active_vs_funded(
@@ -61,65 +76,88 @@ def weekly_active_vs_funded(
     data_dir: str,
     today: date = REPORT_DATE,
     since: date = funding.BALANCES_START,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Per week, the owners who were active, who held equity, and who did either."""
+    activity = read_activity(spark, data_dir, stored_in)
     funded = funding.funded_owner_weeks(*_balances_and_owners(spark, data_dir), since)
-    return active_users.weekly_active_vs_funded(read_activity(spark, data_dir), funded, today)
+    return active_users.weekly_active_vs_funded(activity, funded, today)
 
 
-def weekly_owner_status(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def weekly_owner_status(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
+) -> DataFrame:
     """The owners behind the weekly report: who was active and who was funded in each week."""
+    activity = read_activity(spark, data_dir, stored_in)
     funded = funding.funded_owner_weeks(*_balances_and_owners(spark, data_dir))
-    return active_users.weekly_owner_status(read_activity(spark, data_dir), funded, today)
+    return active_users.weekly_owner_status(activity, funded, today)
 
 
-def weekly_retention(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def weekly_retention(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
+) -> DataFrame:
     """For each weekly cohort of owners, the share that is active in later weeks."""
-    return cohorts.weekly_retention(read_activity(spark, data_dir), today)
+    activity = read_activity(spark, data_dir, stored_in)
+    return cohorts.weekly_retention(activity, today)
 
 
-def weekly_growth(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+def weekly_growth(
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
+) -> DataFrame:
     """Each week's change in active owners, split into new, retained, returning and lost."""
-    return cohorts.weekly_growth(read_activity(spark, data_dir), today)
+    activity = read_activity(spark, data_dir, stored_in)
+    return cohorts.weekly_growth(activity, today)
 
 
-def paper_to_live_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def paper_to_live_funnel(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """How many owners who start on paper go on to hold equity and then to trade live."""
-    activity = read_activity(spark, data_dir)
+    activity = read_activity(spark, data_dir, stored_in)
     return cohorts.paper_to_live_funnel(activity, *_balances_and_owners(spark, data_dir))
 
 
 def dormant_funded_owners(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
 ) -> DataFrame:
     """Owners who hold equity but have not been active for 30 days."""
-    activity = read_activity(spark, data_dir)
+    activity = read_activity(spark, data_dir, stored_in)
     return funding.dormant_funded_owners(activity, *_balances_and_owners(spark, data_dir), today)
 
 
 def weekly_equity_by_activity(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
 ) -> DataFrame:
     """Each week's closing equity, split between accounts with and without an active owner."""
     balances, owners = _balances_and_owners(spark, data_dir)
-    activity = read_activity(spark, data_dir)
+    activity = read_activity(spark, data_dir, stored_in)
     return funding.weekly_equity_by_activity(activity, balances, owners, today)
 
 
 def approx_rolling_active_users(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = REPORT_DATE,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Store a sketch of each day's API users, and estimate 30-day users from the sketches alone."""
+    activity = read_activity(spark, data_dir, stored_in)
     warehouse = Warehouse(spark, warehouse_dir)
-    extend_daily_sketches(warehouse, read_activity(spark, data_dir), today)
+    extend_daily_sketches(warehouse, activity, today)
     return sketches.estimate_rolling_users(warehouse.read(tables.DAILY_OWNER_SKETCHES), today)
 
 
 def approx_active_vs_funded(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, today: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    today: date = REPORT_DATE,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Store weekly sketches of active and funded owners, and estimate their union and overlap."""
+    activity = read_activity(spark, data_dir, stored_in)
     funded = funding.funded_owner_weeks(*_balances_and_owners(spark, data_dir))
     warehouse = Warehouse(spark, warehouse_dir)
-    extend_weekly_sketches(warehouse, read_activity(spark, data_dir), funded, today)
+    extend_weekly_sketches(warehouse, activity, funded, today)
     return sketches.estimate_active_vs_funded(warehouse.read(tables.WEEKLY_OWNER_SKETCHES))

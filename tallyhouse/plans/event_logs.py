@@ -38,7 +38,7 @@ def quarantine_bad_files(
     """Stage the events of sound files, and list the files rejected for a malformed line."""
     warehouse = Warehouse(spark, warehouse_dir)
     ingest.stage_events(warehouse, _lines(spark, data_dir))
-    return warehouse.read(tables.REJECTED_FILES).drop("load")
+    return warehouse.read(tables.RAW_REJECTS)
 
 
 def flatten_http_log(spark: SparkSession, data_dir: str) -> DataFrame:

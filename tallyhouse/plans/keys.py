@@ -64,11 +64,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_active_clusters(
-    spark: SparkSession, data_dir: str, today: date = REPORT_DATE
+    spark: SparkSession, data_dir: str, today: date = REPORT_DATE, stored_in: str | None = None
 ) -> DataFrame:
     """Weekly active owners beside the number of customers left when linked owners count once."""
     return identity.weekly_active_clusters(
-        read_activity(spark, data_dir),
+        read_activity(spark, data_dir, stored_in),
         _key_use(spark, data_dir),
         read_input(spark, data_dir, "account_owners"),
         today,

@@ -8,10 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import tables
 from tallyhouse.operators import attribution
 from tallyhouse.operators.categorise import categorise_history
 from tallyhouse.scratch import materialise
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.warehouse import Warehouse
 
 # Reports are made as of this day unless given another, so that their results can be reproduced.
 REPORT_DATE = date(2022, 6, 1)
@@ -32,8 +34,13 @@ def read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialise(attribution.request_counts(read_categorised(spark, data_dir)))
 
 
-def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who was active on which local day in which kind, directly or through a key. Rows repeat."""
+def read_activity(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
+    """Who was active on which local day in which kind, directly or through a key. Rows repeat.
+
+    This is worked out from the log, unless ``stored_in`` names a warehouse that keeps the table.
+    """
+    if stored_in is not None:
+        return Warehouse(spark, stored_in).read(tables.ACTIVITY)
     counts = read_counts(spark, data_dir)
     return attribution.credited_requests(counts, attribution.key_mapping(counts))
 

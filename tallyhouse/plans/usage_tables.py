@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import MARKET_TIME_ZONE
 from tallyhouse.functions.rules import PREFIX_RULES, Rule
-from tallyhouse.jobs import activity, categorise, tables
+from tallyhouse.jobs import activity, categorise, erase, tables
 from tallyhouse.jobs.bars import adopt_bars
 from tallyhouse.jobs.nightly import run_night
 from tallyhouse.jobs.rebuild import rebuild_usage
@@ -220,6 +220,32 @@ def rebuild_usage_warehouse(
     )
 
 
+def erase_departed_owners(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build three usage tables and erase who has left by the next night; rows removed and kept."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    categorise.rebuild_categorised(warehouse, read_requests(spark, data_dir))
+    activity.rebuild_activity(warehouse, warehouse.read(tables.CATEGORISED))
+    departed = erase.departed_owners(
+        read_input(spark, data_dir, "account_owners"),
+        read_input(spark, data_dir, "account_owners_next"),
+    )
+    removed = erase.erase_owners(warehouse, departed)
+
+    def figures(name: str) -> DataFrame:
+        spec, _ = REBUILD_FIGURES[name]
+        gone = [(day if spec.partition_by else None, n) for day, n in removed[spec.name].items()]
+        kept = warehouse.read(spec).select(*spec.partition_by, F.lit(1).alias("kept"))
+        parts = stack([spark.createDataFrame(gone, "dt date, removed bigint"), kept])
+        return parts.groupBy(F.lit(name).alias("table_name"), "dt").agg(
+            F.zeroifnull(F.sum("removed")).alias("removed_count"),
+            F.count("kept").alias("kept_count"),
+        )
+
+    return stack(map(figures, ("categorise_full", "build_key_mapping", "activity_full")))
+
+
 def nightly_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take over the stored bars, run both nightly jobs, and report how each table grew."""
     warehouse = Warehouse(spark, warehouse_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from tallyhouse.functions.rules import (
     EXTENDED_PREFIX_RULES,
@@ -130,3 +131,16 @@ ACTIVITY_INCREMENTAL = f"""
     UNION ALL
     SELECT * FROM ({_activity(CATEGORISE_INCREMENTAL, _mapping(_HISTORY))})
     WHERE dt >= (FROM boundary)"""
+
+_FOLDED_OWNER = f"translate(trim(owner_id, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+ERASE_DEPARTED_OWNERS = f"""
+    WITH departed AS (
+        SELECT {_FOLDED_OWNER} AS id FROM account_owners WHERE trim(owner_id, ' ') <> ''
+        EXCEPT SELECT {_FOLDED_OWNER} FROM account_owners_next)
+    SELECT table_name, dt, count(id) AS removed_count, count(*) - count(id) AS kept_count
+    FROM (SELECT 'categorise_full' AS table_name, ts::DATE AS dt, owner_id FROM ({CATEGORISE_FULL})
+          UNION ALL SELECT 'build_key_mapping', NULL, owner_id FROM ({BUILD_KEY_MAPPING})
+          UNION ALL SELECT 'activity_full', dt, owner_id FROM ({ACTIVITY_FULL}))
+    LEFT JOIN departed ON id = {_FOLDED_OWNER}
+    GROUP BY table_name, dt"""

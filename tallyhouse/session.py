@@ -7,8 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 PREFERRED_SETTINGS = {
+    # A JSON member named twice takes its last value. Spark has only a session-wide switch for this.
+    LAST_MEMBER_WINS: "true",
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long texts reach Python workers a few megabytes at a time.

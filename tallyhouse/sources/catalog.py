@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.filesystem import qualified
+from tallyhouse.sources.filesystem import glob, qualified
 from tallyhouse.sources.schemas import Columns, ddl
 
 
@@ -45,7 +45,26 @@ def create_table(
         f"CREATE TABLE IF NOT EXISTS {table} {schema} USING parquet"
         f" {layout} {_location(spark, folder)}"
     )
-    spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {table}")
+    if partition_by:
+        _sync_partitions(spark, table, folder, partition_by)
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def _sync_partitions(spark: SparkSession, table: str, folder: str, columns: Sequence[str]) -> None:
+    """Tell the catalog of just the partitions that are new or gone."""
+
+    def clause(partition: str) -> str:
+        levels = (level.split("=") for level in partition.split("/"))
+        values = (f"{name} = '{value}'" for name, value in levels)
+        return f"PARTITION ({', '.join(values)})"
+
+    found = glob(spark, "/".join([folder, *(f"{column}=*" for column in columns)]))
+    stored = {"/".join(path.split("/")[-len(columns) :]) for path in found}
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if new := stored - known:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(clause, new))}")
+    if gone := known - stored:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(clause, gone))}")
 
 
 def table_types(spark: SparkSession, namespace: str) -> dict[str, str]:

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import pairwise
 from types import UnionType
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +21,8 @@ from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType
 SETTINGS_PREFIX = "spark.tallyhouse.database."
 DERBY_MAX_PRECISION = 31
 LOAD_ATTEMPTS = 3
+# The JDBC codes of LONGVARCHAR, LONGNVARCHAR, CLOB and NCLOB, which cannot be compared as they are.
+_LONG_TEXT_TYPES = (-1, -16, 2005, 2011)
 
 
 class LoadMismatch(RuntimeError):
@@ -40,12 +43,24 @@ class Transaction:
         """Create an empty table with the columns of another."""
         self.execute(f"CREATE TABLE {table} AS SELECT * FROM {model} WITH NO DATA")
 
+    def lock(self, tables: Sequence[str]) -> None:
+        """Keep others from changing the tables until the transaction ends."""
+        for table in tables:
+            self.execute(f"LOCK TABLE {table} IN SHARE MODE")
+
     def first_row(self, sql: str) -> list[str | None]:
-        """The first row of a query's result, as text."""
+        """The first row of a query's result, as text; empty if there is none."""
         result = self._connection.createStatement().executeQuery(sql)
-        result.next()
-        width = result.getMetaData().getColumnCount()
-        return [result.getString(index + 1) for index in range(width)]
+        width = result.getMetaData().getColumnCount() if result.next() else 0
+        row = [result.getString(index + 1) for index in range(width)]
+        result.close()
+        return row
+
+    def comparable(self, table: str, column: str) -> str:
+        """A text column as an expression that can be sorted: the bare column wherever possible."""
+        query = self._connection.prepareStatement(f"SELECT {column} FROM {table}")
+        is_long = query.getMetaData().getColumnType(1) in _LONG_TEXT_TYPES
+        return f"CAST({column} AS VARCHAR(255))" if is_long else column
 
     def has_table(self, table: str) -> bool:
         """Whether a table with this unquoted, optionally schema-qualified name exists."""
@@ -62,12 +77,16 @@ class Transaction:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, with ``options`` such as ``user`` and ``password`` for every connection."""
+    """A JDBC address, with ``options`` such as ``user`` and ``password`` for every connection.
+
+    Reading writes nothing to the database, unless ``freeze_by_copy`` allows :meth:`frozen` to.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    freeze_by_copy: bool = False
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database:
@@ -79,7 +98,9 @@ class Database:
         }
         if "url" not in options:
             raise ValueError(f"set {SETTINGS_PREFIX}url to the JDBC address of the database")
-        return cls(spark, options.pop("url"), options)
+        connections = int(options.pop("connections", cls.connections))
+        freeze_by_copy = options.pop("freezeByCopy", "false") == "true"
+        return cls(spark, options.pop("url"), options, connections, freeze_by_copy)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -102,8 +123,8 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """Schema and rows of a table, read over several connections at once.
 
-        The table is cut into ranges of its first integer or date column or, failing that, by the
-        last character of its first text column, which is usually an id.
+        The table is cut into ranges of its first integer or date column or, failing that, into
+        equally full ranges of its first text column, which is usually an id. An index serves both.
         """
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         read = partial(self.spark.read.jdbc, self.url, table, properties=properties)
@@ -116,7 +137,10 @@ class Database:
                 ranges |= zip(("lowerBound", "upperBound"), bounds)
                 return read(properties=properties | ranges)
         if column := _first_column(whole, StringType):
-            return read(predicates=_by_last_character(column, self.connections))
+            with self.transaction() as transaction:
+                conditions = _text_ranges(transaction, table, column, self.connections)
+            if conditions:
+                return read(predicates=conditions)
         return whole
 
     def create_table(self, table: str, rows: DataFrame) -> None:
@@ -126,12 +150,35 @@ class Database:
             writer = writer.option("createTableColumnTypes", types)
         writer.options(**self.options).save()
 
+    def ensure_table(self, table: str, model: DataFrame) -> None:
+        """Create an empty table with the columns of ``model``, unless one of that name exists."""
+        with self.transaction() as transaction:
+            if transaction.has_table(table):
+                return
+        self.create_table(table, model.limit(0))
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``table``, creating it if absent.
+        """Make ``rows`` the content of ``table`` in one transaction, creating it if absent."""
+        self._load(table, rows, replace_rows=True)
+
+    def append_rows(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows``, if there are any, to ``table`` in one transaction."""
+        if not rows.isEmpty():
+            self._load(table, rows, replace_rows=False)
+
+    def stamp(self, table: str, column: str) -> None:
+        """Make the present time the only row of a table of one column, creating it if absent."""
+        with self.transaction() as transaction:
+            if not transaction.has_table(table):
+                transaction.execute(f'CREATE TABLE {table} ("{column}" TIMESTAMP)')
+            transaction.execute(f"DELETE FROM {table}")
+            transaction.execute(f"INSERT INTO {table} VALUES (CURRENT_TIMESTAMP)")
+
+    def _load(self, table: str, rows: DataFrame, replace_rows: bool) -> None:
+        """Have executors fill a staging table, which then takes effect in one transaction.
 
-        Executors fill a staging table, which then takes effect in one transaction, so a failed
-        load leaves the old content. A task that is run twice can insert its rows twice; the row
-        count shows this, and the load starts over.
+        A failed load thus leaves the old content. A task that is run twice can insert its rows
+        twice; the row count shows this, and the load starts over.
         """
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
@@ -140,7 +187,7 @@ class Database:
                 with self.transaction() as transaction:
                     loaded = int(transaction.first_row(f"SELECT COUNT(*) FROM {staging}")[0])
                     if loaded == expected:
-                        _publish(transaction, staging, table, rows.columns)
+                        _publish(transaction, staging, table, rows.columns, replace_rows)
                         return
         raise LoadMismatch(f"sent {expected} rows for {table}, but {loaded} arrived")
 
@@ -150,7 +197,9 @@ class Database:
 
         Parallel reads use many connections, each of which would otherwise see its own moment.
         """
-        freeze = self._shared_view if self.url.startswith("jdbc:postgresql:") else self._copies
+        freeze = self._copies if self.freeze_by_copy else self._locked
+        if self.url.startswith("jdbc:postgresql:"):
+            freeze = self._shared_view
         with freeze(tables) as frames:
             yield frames
 
@@ -165,6 +214,14 @@ class Database:
             pinned = replace(self, options={**self.options, **adopt})
             yield {table: pinned.read(table) for table in tables}
 
+    @contextmanager
+    def _locked(self, tables: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
+        """Hold shared locks on the tables. Writers wait until all of them have been read."""
+        frames = {table: self.read(table) for table in tables}
+        with self.transaction() as transaction:
+            transaction.lock(tables)
+            yield frames
+
     @contextmanager
     def _copies(self, tables: Sequence[str]) -> Iterator[dict[str, DataFrame]]:
         """Copy the tables inside the database under shared locks. Writers wait only for that."""
@@ -174,8 +231,7 @@ class Database:
                 for table, copy in copies.items():
                     transaction.create_like(copy, table)
             with self.transaction() as transaction:
-                for table in tables:
-                    transaction.execute(f"LOCK TABLE {table} IN SHARE MODE")
+                transaction.lock(tables)
                 for table, copy in copies.items():
                     transaction.execute(f"INSERT INTO {copy} SELECT * FROM {table}")
             yield {table: self.read(copy) for table, copy in copies.items()}
@@ -197,11 +253,24 @@ def _first_column(rows: DataFrame, types: type | UnionType) -> str | None:
     return next((f'"{c.name}"' for c in rows.schema if isinstance(c.dataType, types)), None)
 
 
-def _by_last_character(column: str, parts: int) -> list[str]:
-    """Conditions of which every row meets exactly one, and which share out hex ids evenly."""
-    text = f"LOWER(CAST({column} AS VARCHAR(255)))"
-    branches = [f"WHEN {text} LIKE '%{digit:x}' THEN {digit % parts}" for digit in range(16)]
-    return [f"CASE {' '.join(branches)} ELSE 0 END = {part}" for part in range(min(parts, 16))]
+def _text_ranges(transaction: Transaction, table: str, column: str, parts: int) -> list[str]:
+    """Conditions of which every row meets exactly one, cut at quantiles of a text column."""
+    key = transaction.comparable(table, column)
+    [count] = transaction.first_row(f"SELECT COUNT({key}) FROM {table}")
+    cuts: list[str] = []
+    for _ in range(parts - 1):
+        # Each search starts at the last cut, so the cuts rise even while the table changes.
+        rest = f"{key} >= {cuts[-1]}" if cuts else f"{key} IS NOT NULL"
+        found = transaction.first_row(
+            f"SELECT {key} FROM {table} WHERE {rest} ORDER BY 1"
+            f" OFFSET {int(count) // parts} ROWS FETCH FIRST 1 ROW ONLY"
+        )
+        # Databases disagree on what a backslash in a literal means, so no cut may hold one.
+        cuts += ["'" + value.replace("'", "''") + "'" for value in found if "\\" not in value]
+    if not cuts:
+        return []
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} IS NULL OR {key} < {cuts[0]}", *between, f"{key} >= {cuts[-1]}"]
 
 
 def _derby_decimals(rows: DataFrame) -> str:
@@ -214,11 +283,13 @@ def _derby_decimals(rows: DataFrame) -> str:
     )
 
 
-def _publish(transaction: Transaction, staging: str, table: str, columns: Sequence[str]) -> None:
+def _publish(
+    transaction: Transaction, staging: str, table: str, columns: Sequence[str], replace_rows: bool
+) -> None:
     """Move staged rows into place. An existing table keeps its grants, indexes and views."""
-    if transaction.has_table(table):
-        transaction.execute(f"DELETE FROM {table}")
-    else:
+    if not transaction.has_table(table):
         transaction.create_like(table, staging)
+    elif replace_rows:
+        transaction.execute(f"DELETE FROM {table}")
     names = ", ".join(f'"{name}"' for name in columns)
     transaction.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")

@@ -2,43 +2,85 @@
 
 A file is known by its ``file_key``, its path from the root folder's own name on, such as
 ``event_logs/2022/05/12/a.gz``. Files must not change once they are visible.
+
+Every object in a day folder counts, whatever its name. Spark's own readers pass over names that
+start with ``_`` or ``.``, fail on a colon and unzip only what ends in ``.gz``, so executors list
+and unzip the files through Arrow's file systems instead.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+import gzip
+import zlib
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import configure
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.schemas import no_rows
+from tallyhouse.sources.schemas import LOG_LINES, no_rows
 
 DAY_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
-EVENT_FILES = "*.gz"
-# A damaged file must fail the run: skipping it would keep the lines before the damage.
-READ_OPTIONS = {"pathGlobFilter": EVENT_FILES, "ignoreCorruptFiles": "false"}
 # Between these sizes, a file is large if it is more than one core's share of all that is read.
 NEVER_LARGE_BYTES = 256 * 1024
 ALWAYS_LARGE_BYTES = 512 * 1024 * 1024
-MAX_NAMED_FILES = 10_000
-
-
-def file_key() -> Column:
-    """The key of the file that a scanned row comes from."""
-    uri_tail = F.substring_index("_metadata.file_path", "/", -5)
-    return F.url_decode(F.replace(uri_tail, F.lit("+"), F.lit("%2B"))).alias("file_key")
-
-
-def positioned(lines: DataFrame) -> DataFrame:
-    """Add to freshly scanned lines a ``position`` that rises by one from line to line of a file.
-
-    This needs no shuffle, because gzip cannot be split and one task reads each file in order.
-    """
-    return lines.withColumn("position", F.monotonically_increasing_id())
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_CHUNK_BYTES = 4 * 1024 * 1024
+
+
+def _list_folder(bucket: str, folder_key: str) -> dict[str, int]:
+    """The size of each file of a day folder, by key. Hadoop's checksum sidecars are no files."""
+    store, path = filesystem.locate_in_task(f"{bucket}/{folder_key}")
+    entries = store.get_file_info(FileSelector(path, allow_not_found=True))
+    sizes = {entry.base_name: entry.size for entry in entries if entry.is_file}
+    sidecars = {f".{name}.crc" for name in sizes}
+    return {f"{folder_key}/{name}": size for name, size in sizes.items() if name not in sidecars}
+
+
+def _list_folders(bucket: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder_key in (key for batch in batches for key in batch[0].to_pylist()):
+        yield pa.record_batch({"file_key": pa.array(_list_folder(bucket, folder_key), pa.string())})
+
+
+def _unzipped(path: str) -> Iterator[list[bytes]]:
+    """A file's lines, a few megabytes at a time."""
+    store, name = filesystem.locate_in_task(path)
+    with store.open_input_stream(name, compression=None) as raw, gzip.open(raw) as text:
+        chunk = text.read(_CHUNK_BYTES).removeprefix(BOM_UTF8)
+        while chunk:
+            yield (chunk + text.readline()).splitlines()
+            chunk = text.read(_CHUNK_BYTES)
+
+
+def _numbered(file_key: str, first: int, lines: Sequence[bytes | None]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "file_key": pa.repeat(file_key, len(lines)),
+            "line_no": np.arange(first, first + len(lines)),
+            "line": pa.array(lines, pa.binary()),
+        }
+    )
+
+
+def _read_files(bucket: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file_key in (key for batch in batches for key in batch["file_key"].to_pylist()):
+        done = 0
+        try:
+            for lines in _unzipped(f"{bucket}/{file_key}"):
+                yield _numbered(file_key, done + 1, lines)
+                done += len(lines)
+        except (EOFError, OSError, zlib.error) as error:
+            # Skipping a damaged file would keep the lines before the damage.
+            raise OSError(f"cannot read {file_key}: {error}") from error
+        if not done:
+            yield _numbered(file_key, 0, [None])
 
 
 class EventFiles:
@@ -46,66 +88,68 @@ class EventFiles:
 
     def __init__(self, spark: SparkSession, root: str, large_file_bytes: int | None = None):
         self.spark = configure(spark)
-        self.root = root.rstrip("/")
+        self.root = filesystem.qualified(spark, root)
         self.large_file_bytes = large_file_bytes
+        self._bucket, _, self._name = self.root.rpartition("/")
 
-    def days(self, after: date | None = None) -> list[date]:
-        """The dates, in order, of the folders that hold files and are later than ``after``."""
+    def folder_key(self, day: date) -> str:
+        """What the keys of a day's files start with."""
+        return f"{self._name}/{day.isoformat().replace('-', '/')}"
+
+    def folders(self, after: date | None = None) -> list[date]:
+        """The dates, in order, of the day folders later than ``after``, empty ones included."""
         folders = filesystem.glob(self.spark, f"{self.root}/{DAY_FOLDERS}")
         days = [date.fromisoformat("-".join(folder.split("/")[-3:])) for folder in folders]
-        return [
-            day
-            for day in days
-            if (after is None or day > after)
-            and filesystem.any_match(self.spark, f"{self._folder(day)}/{EVENT_FILES}")
-        ]
+        return [day for day in days if after is None or day > after]
+
+    def sizes(self, day: date) -> dict[str, int]:
+        """The compressed size of each file of one day, by key."""
+        return _list_folder(self._bucket, self.folder_key(day))
+
+    def days(self, after: date | None = None) -> list[date]:
+        """Like :meth:`folders`, for those that hold files."""
+        return list(filter(self.sizes, self.folders(after)))
 
     def closed_days(self, after: date | None = None) -> list[date]:
         """Like :meth:`days`, without the newest folder, in which files may still be landing."""
         return self.days(after)[:-1]
 
-    def files(self) -> DataFrame:
-        """The ``file_key`` of every file. No file is opened."""
-        folders = [self._folder(day) for day in self.days()]
-        if not folders:
-            return no_rows(self.spark, {"file_key": "string"})
-        listing = self.spark.read.format("binaryFile").options(**READ_OPTIONS).load(folders)
-        return listing.select(file_key())
+    def files(self, after: date | None = None) -> DataFrame:
+        """The ``file_key`` of every file in the :meth:`folders`. Executors list them."""
+        keys = [self.folder_key(day) for day in self.folders(after)]
+        tasks = max(min(len(keys), self.spark.sparkContext.defaultParallelism), 1)
+        key = F.get(F.split(F.lit("\0".join(keys)), "\0"), F.col("id").cast("int"))
+        folders = self.spark.range(len(keys), numPartitions=tasks).select(key.alias("folder"))
+        return folders.mapInArrow(partial(_list_folders, self._bucket), "file_key string")
 
     def lines(self, days: Iterable[date]) -> DataFrame:
-        """``file_key, line, position`` of all files of the given days."""
-        return self._read([self._folder(day) for day in days])
-
-    def lines_of(self, files: DataFrame, max_named: int = MAX_NAMED_FILES) -> DataFrame:
-        """Like :meth:`lines`, for the files in a frame of ``file_key`` and ``partition_date``.
+        """``file_key, line_no, line`` of all files of the given days.
 
-        Up to ``max_named`` files are opened by name. Beyond that, their folders are scanned.
+        A file without lines still gives one row, whose line is null. A damaged file fails the job.
         """
-        named = files.select("file_key", "partition_date").distinct().take(max_named + 1)
-        if len(named) > max_named:
-            days = [row[0] for row in files.select("partition_date").distinct().collect()]
-            return self.lines(days).join(files, "file_key", "left_semi")
-        return self._read([self._file(day, key.rpartition("/")[2]) for key, day in named])
-
-    def _folder(self, day: date) -> str:
-        return f"{self.root}/{day.isoformat().replace('-', '/')}"
-
-    def _file(self, day: date, name: str) -> str:
-        without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
-        return f"{self._folder(day)}/{without_wildcards}"
-
-    def _large_file_bytes(self, text: DataFrame) -> int:
-        if self.large_file_bytes is not None:
-            return self.large_file_bytes
-        share = filesystem.scanned_bytes(text) // self.spark.sparkContext.defaultParallelism
-        return min(max(share, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES)
-
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return positioned(no_rows(self.spark, {"file_key": "string", "line": "string"}))
-        text = self.spark.read.options(**READ_OPTIONS).text(list(paths))
-        columns = [file_key(), F.col("value").alias("line")]
-        is_large = F.col("_metadata.file_size") > self._large_file_bytes(text)
+        sizes = {key: size for day in days for key, size in self.sizes(day).items()}
+        cores, total = self.spark.sparkContext.defaultParallelism, sum(sizes.values())
+        limit = self.large_file_bytes
+        if limit is None:
+            limit = min(max(total // cores, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES)
+
+        def read(keys: Sequence[str]) -> DataFrame:
+            if not keys:
+                return no_rows(self.spark, LOG_LINES)
+            tasks = min(max(cores, total // _BYTES_PER_TASK), len(keys))
+            return self._read(self.spark.createDataFrame(pa.table({"file_key": keys})), tasks)
+
         # Only one task can unzip a file, but the far slower parsing of a large one is shared out.
-        large = positioned(text.where(is_large).select(*columns)).hint("rebalance", "position")
-        return positioned(text.where(~is_large).select(*columns)).unionByName(large)
+        large = read([key for key in sizes if sizes[key] > limit]).hint("rebalance", "line_no")
+        return read([key for key in sizes if sizes[key] <= limit]).unionByName(large)
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Like :meth:`lines`, for a frame or a stream of distinct ``file_key`` rows."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        return self._read(files.select("file_key"), tasks).repartition(tasks, "file_key", "line_no")
+
+    def _read(self, files: DataFrame, tasks: int) -> DataFrame:
+        lines = files.repartition(tasks).mapInArrow(
+            partial(_read_files, self._bucket), "file_key string, line_no bigint, line binary"
+        )
+        return lines.withColumn("line", F.col("line").cast("string"))

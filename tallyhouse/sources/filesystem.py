@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -36,8 +36,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match ``pattern``, sorted."""
     file_system, hadoop_path = locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path) or []
-    return sorted(status.getPath().toString() for status in matches)
+    matches = file_system.globStatus(hadoop_path)
+    if not matches:
+        return []
+    # The names leave the JVM as one text, which saves three calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths)
+    return sorted(sequence.mkString("\0").split("\0"))
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
@@ -46,11 +51,6 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(hadoop_path))
 
 
-def scanned_bytes(scan: DataFrame) -> int:
-    """The total size of the files behind a plain scan, known from the listing Spark has made."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, hadoop_path = locate(spark, path)
@@ -61,3 +61,36 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+class Note:
+    """A word that a job leaves for later runs. It is a file's name, so it is never half written."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def read(self) -> str:
+        """The word; empty if there is none."""
+        return self._file_name().partition("+")[2]
+
+    def version(self) -> int:
+        """How often the word has changed."""
+        return int(self._file_name().partition("+")[0] or 0)
+
+    def write(self, word: object) -> None:
+        """Replace the word."""
+        old = self._file_name()
+        version, _, current = old.partition("+")
+        new = f"{self._folder}/{int(version or 0) + 1:012d}+{word}"
+        if current == str(word):
+            return
+        if not old:
+            touch(self._spark, new)
+            return
+        file_system, source = locate(self._spark, f"{self._folder}/{old}")
+        if not file_system.rename(source, locate(self._spark, new)[1]):
+            raise OSError(f"could not write {new}")
+
+    def _file_name(self) -> str:
+        return max(glob(self._spark, f"{self._folder}/[0-9]*"), default="").rpartition("/")[2]

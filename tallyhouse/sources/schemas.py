@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Columns = Mapping[str, str]
 
-AMOUNT = "decimal(38,10)"
+AMOUNT_PLACES = 10
+AMOUNT = f"decimal(38,{AMOUNT_PLACES})"
 
 # Every timestamp is a zone-less UTC time, so no result depends on the session's time zone.
 ACCESS_LOG = {
@@ -82,6 +83,10 @@ INPUT_TABLES = {
     "access_keys": ACCESS_KEYS,
     "portal_users": PORTAL_USERS,
     "user_correspondents": USER_CORRESPONDENTS,
+    # The account tables one night later.
+    "accounts_next": ACCOUNTS,
+    "account_owners_next": ACCOUNT_OWNERS,
+    "access_keys_next": ACCESS_KEYS,
 }
 
 

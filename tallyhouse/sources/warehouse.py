@@ -3,9 +3,10 @@
 Plain Parquet has no transactions, so each kind of write is made safe to run again after a stop:
 
 * ``replace`` and ``overwrite_partitions`` write the same thing the second time.
-* ``append`` puts each batch in a folder of its own, which counts only once it is marked whole.
-* ``update`` saves the new rows aside before it touches the table, and the next writer to open
-  the table finishes an update that was cut short.
+* ``extend`` notes the day it starts from, and starts there again.
+* ``append`` labels its rows, and readers pass over a label that is not yet marked complete.
+* ``update``, ``delete`` and ``compact`` save the new rows aside before they touch the table, and
+  the next writer to open the table finishes one that was cut short.
 
 A table must have one writer at a time.
 """
@@ -14,36 +15,52 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import scratch_folder, staged
 from tallyhouse.session import configure
 from tallyhouse.sources import catalog, filesystem
+from tallyhouse.sources.filesystem import Note
 from tallyhouse.sources.schemas import Columns, ddl, no_rows, require_columns
 
 COMPLETE_MARKER = "_COMPLETE"
+PARTITIONS_PER_STEP = 180
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A value of a table's first partition column: a day, or the number of a bucket.
+Partition = date | int | None
+
+
+class KeptByAnotherJob(RuntimeError):
+    """A job was about to add to a table that a job with other rules has been keeping."""
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, columns and layout of a table. A ``batched`` table grows by appended batches."""
+    """Name, columns and layout of a table.
+
+    A ``batched`` table grows by appends. With ``max_pieces``, an append that leaves a partition in
+    more pieces than that compacts it.
+    """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     batched: bool = False
+    max_pieces: int | None = None
     compression: str = "zstd"
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[date | None]:
-    """The values of a date column, to prune partitions with. The calendar bounds their number."""
+def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
+    """The values of a partition column. The calendar, or the number of buckets, bounds them."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
@@ -54,12 +71,24 @@ def on_days(column: str, days: Sequence[date | None]) -> Column:
     return wanted | F.col(column).isNull() if None in days else wanted
 
 
-def _checked_label(label: str) -> str:
+def _checked_label(label: str | None) -> str:
+    label = label or uuid.uuid4().hex
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", label):
         raise ValueError(f"{label!r} must consist of letters, digits, '_', '.' and '-'")
     return label
 
 
+def _folder_value(partition: Partition) -> str:
+    return _NULL_PARTITION if partition is None else str(partition)
+
+
+def _partition_at(folder: str) -> Partition:
+    value = folder.rpartition("=")[2]
+    if value == _NULL_PARTITION:
+        return None
+    return int(value) if value.isdigit() else date.fromisoformat(value)
+
+
 class Table:
     """A table that is replaced as a whole or partition by partition."""
 
@@ -73,68 +102,103 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        return self._scan(self._roots()).select(*self.spec.columns)
+        return self._visible(None).select(*self.spec.columns)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of the given partitions. The files of others are not even listed."""
+        return self._visible(partitions).select(*self.spec.columns)
 
     def read_days(self, days: Sequence[date | None]) -> DataFrame:
-        """The rows of the given day partitions. The files of other days are not even listed."""
-        wanted = set(days)
-        folders = [folder for folder, day in self._day_folders().items() if day in wanted]
-        rows = self._scan(folders).select(*self.spec.columns)
-        return rows.where(on_days(self.spec.partition_by[0], days))
+        """The rows of the given days, with a filter on them that joins can pass on."""
+        return self.read_partitions(days).where(on_days(self._folders[0], days))
 
     def read_from(self, first_day: date | None) -> DataFrame:
         """The rows of the day partitions from ``first_day`` on; all rows if that is ``None``."""
         if first_day is None:
             return self.read()
-        return self.read_days([day for day in self.days() if day >= first_day])
-
-    def days(self) -> list[date]:
-        """The dates of the day partitions, in order. Only folder names are read."""
-        return sorted(set(self._day_folders().values()) - {None})
+        return self.read_days([day for day in self._partitions() if day and day >= first_day])
 
     def last_day(self) -> date | None:
-        """The date of the latest day partition, if there is any."""
-        return max(self.days(), default=None)
+        """The latest day that has rows, if there is any. Only names of files are read."""
+        newest_first = sorted(self._partitions().keys() - {None}, reverse=True)
+        return next(filter(self._has_rows, newest_first), None)
+
+    def row_count(self) -> int:
+        """The number of stored rows."""
+        return self.read().count()
+
+    def note(self, subject: str) -> Note:
+        """A note that lasts until the table is replaced."""
+        return Note(self.spark, f"{self.path}/_notes/{subject}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be computed from this table, its whole content."""
-        self._write(self._conformed(rows, self._stored_columns), self.path, self._folders)
+        self._write(self._arranged(rows), self.path, "overwrite")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-        rows = self._conformed(rows, self._stored_columns)
-        self._write(rows, self.path, self._folders, overwrite="dynamic")
-
-    def update(self, rows: DataFrame, label: str | None = None) -> None:
+        self._write(self._arranged(rows), self.path, "overwrite", partitions="dynamic")
+
+    def extend(self, rows_from: Callable[[date | None], DataFrame]) -> None:
+        """Overwrite the days from the last stored one on with rows made from other tables."""
+        start = self.note("extending")
+        word = start.read() or str(self.last_day() or date.min)
+        start.write(word)
+        first_day = date.fromisoformat(word)
+        self.overwrite_partitions(rows_from(None if first_day == date.min else first_day))
+        start.write("")
+
+    def update(
+        self, rows: DataFrame, label: str | None = None, emptied: Collection[Partition] = ()
+    ) -> None:
         """Like ``overwrite_partitions``, for rows that depend on the table's own content.
 
-        Such rows cannot be computed again from a half-changed table, hence the saved copy. An
-        update with a ``label`` takes effect once, however often it is asked for.
+        Such rows cannot be computed again from a half-changed table, hence the saved copy. The
+        ``emptied`` partitions are left without rows. An update with a ``label`` takes effect once,
+        however often it is asked for.
         """
-        label = _checked_label(label or uuid.uuid4().hex)
+        label = _checked_label(label)
         if self._is_applied(label):
             return
         saved = f"{self._updates}/pending/{label}+{uuid.uuid4().hex}"
-        self._conformed(rows, self._stored_columns).write.parquet(saved)
+        self._conformed(rows).write.parquet(saved)
+        for partition in emptied:
+            filesystem.touch(self.spark, f"{saved}/_emptied/at={_folder_value(partition)}")
         filesystem.touch(self.spark, f"{saved}/{COMPLETE_MARKER}")
         self._apply(saved, label)
         file_system, path = filesystem.locate(self.spark, saved)
         file_system.delete(path, True)
 
+    def rewrite(
+        self, partitions: Iterable[Partition], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Update partitions with ``change`` of their rows, which must keep each row where it is."""
+        self.update(change(self._visible(list(partitions))))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of stored rows with equal, non-null ``keys``."""
         if rows.isEmpty():
             return
-        if self.spec.partition_by:
-            stored = self.read_days(distinct_days(rows, self.spec.partition_by[0]))
-        else:
-            stored = self.read()
+        stored = self._visible(partitions_of(rows, self._folders[0]) if self._folders else None)
         self.update(stored.join(rows, list(keys), "left_anti").unionByName(rows))
 
+    def delete(self, mark: Callable[[DataFrame], DataFrame]) -> dict[Partition, int]:
+        """Delete the rows of a partitioned table for which ``mark`` adds a true ``is_unwanted``.
+
+        Only the partitions that hold such a row are rewritten. Returns how many each has lost.
+        """
+        figures = F.count_if("is_unwanted").alias("unwanted"), F.count("*").alias("rows")
+        counted = mark(self._scan(None)).groupBy(self._folders[0]).agg(*figures)
+        hit = counted.where(F.col("unwanted") > 0).collect()
+        for step in batched(hit, PARTITIONS_PER_STEP):
+            marked = mark(self._scan([partition for partition, _, _ in step]))
+            emptied = [partition for partition, unwanted, rows in step if unwanted == rows]
+            self.update(marked.where(~F.col("is_unwanted").eqNullSafe(True)), emptied=emptied)
+        return {partition: unwanted for partition, unwanted, _ in hit}
+
     def publish(self, namespace: str) -> None:
         """Enter the table and its present partitions in the catalog."""
-        name = f"{namespace}.{self.spec.name}"
-        catalog.create_table(self.spark, name, self.path, self._stored_columns, self._folders)
+        self._enter_in_catalog(f"{namespace}.{self.spec.name}")
 
     def finish_interrupted_update(self) -> None:
         """Apply an update that an earlier run saved but did not complete."""
@@ -144,102 +208,193 @@ class Table:
             if not self._is_applied(label):
                 self._apply(saved, label)
 
-    def _roots(self) -> list[str]:
-        return [self.path] if filesystem.exists(self.spark, self.path) else []
+    def _enter_in_catalog(self, name: str) -> None:
+        catalog.create_table(self.spark, name, self.path, self._stored_columns, self._folders)
 
-    def _day_folders(self) -> dict[str, date | None]:
-        names = {
-            folder: folder.rpartition("=")[2]
-            for root in self._roots()
-            for folder in filesystem.glob(self.spark, f"{root}/{self.spec.partition_by[0]}=*")
-        }
-        return {
-            folder: None if name == _NULL_PARTITION else date.fromisoformat(name)
-            for folder, name in names.items()
-        }
+    def _partitions(self) -> dict[Partition, str]:
+        folders = filesystem.glob(self.spark, f"{self.path}/{self._folders[0]}=*")
+        return {_partition_at(folder): folder for folder in folders}
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self._folders[0]}={_folder_value(partition)}"
+
+    def _has_rows(self, partition: Partition) -> bool:
+        return filesystem.any_match(self.spark, f"{self._folder(partition)}/[a-z]*")
 
     def _is_applied(self, label: str) -> bool:
         return filesystem.exists(self.spark, f"{self._updates}/applied/{label}")
 
     def _apply(self, saved: str, label: str) -> None:
         self.overwrite_partitions(self.spark.read.schema(ddl(self._stored_columns)).parquet(saved))
+        for marker in filesystem.glob(self.spark, f"{saved}/_emptied/*"):
+            nothing = no_rows(self.spark, self._stored_columns)
+            self._write(nothing, self._folder(_partition_at(marker)), "overwrite")
         filesystem.touch(self.spark, f"{self._updates}/applied/{label}")
 
-    def _conformed(self, rows: DataFrame, columns: Columns) -> DataFrame:
-        require_columns(rows, columns, self.spec.name)
-        return rows.select(*columns)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self._stored_columns, self.spec.name)
+        return rows.select(*self._stored_columns)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        columns = self._stored_columns
+    def _scan(self, partitions: Collection[Partition] | None) -> DataFrame:
+        """All that the files of the partitions hold; those of the whole table for ``None``."""
+        if partitions is None:
+            paths = [self.path] if filesystem.exists(self.spark, self.path) else []
+        else:
+            wanted = set(partitions)
+            paths = [folder for value, folder in self._partitions().items() if value in wanted]
         if not paths:
-            return no_rows(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+            return no_rows(self.spark, self._stored_columns)
+        reader = self.spark.read.schema(ddl(self._stored_columns)).option("basePath", self.path)
         return reader.parquet(*paths)
 
-    def _write(
-        self, rows: DataFrame, path: str, folders: Sequence[str], overwrite: str = "static"
-    ) -> None:
+    def _visible(self, partitions: Collection[Partition] | None) -> DataFrame:
+        return self._scan(partitions)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = self._conformed(rows)
         if self.spec.partition_by:
             # Rebalancing gives a small day one file and splits a large day over many tasks.
-            rows = rows.hint("rebalance", *folders)
+            rows = rows.hint("rebalance", *self._folders)
         if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.parquet(path, partitionBy=list(folders), compression=self.spec.compression)
+            rows = rows.sortWithinPartitions(*self._folders, *self.spec.sort_by)
+        return rows
+
+    def _write(self, rows: DataFrame, path: str, mode: str, partitions: str = "static") -> None:
+        # With an attempt number of its own, a write cannot commit what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        writer = rows.write.mode(mode).options(partitionOverwriteMode=partitions, **attempt)
+        writer.parquet(path, partitionBy=list(self._folders), compression=self.spec.compression)
 
 
 class BatchedTable(Table):
-    """A table laid out as ``batch=<label>/<partitions>``. Readers see whole batches only."""
+    """A table that grows by appends. Each row carries its ``batch`` label and ``batch_no``.
+
+    An append adds files to the folders of its days, so neither it nor reading a day takes longer as
+    batches pile up. The files that one write leaves in a partition are called a piece.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         super().__init__(spark, root, spec)
-        self._stored_columns["batch"] = "string"
-        self._folders = ("batch", *spec.partition_by)
-
-    def batches(self) -> list[str]:
-        """The labels of the complete batches."""
-        markers = filesystem.glob(self.spark, f"{self._batch_path('*')}/{COMPLETE_MARKER}")
-        return [marker.split("/")[-2].removeprefix("batch=") for marker in markers]
-
-    def read_batches(self, labels: Iterable[str]) -> DataFrame:
-        """The rows of the given batches, with the label in a ``batch`` column."""
-        return self._scan([self._batch_path(label) for label in labels])
+        self._stored_columns |= {"batch": "string", "batch_no": "bigint"}
+        if not spec.partition_by:
+            # The rows get one folder, so that rewriting them spares the markers beside it.
+            self._stored_columns["part"] = "int"
+            self._folders = ("part",)
+        self._latest_label = self.note("latest")
+        self._known_rows = self.note("rows")
+
+    def read_batch(self, label: str, days: Collection[Partition] | None = None) -> DataFrame:
+        """The rows that a batch added, to the given days or to all."""
+        return self._visible(days).where(F.col("batch") == label).select(*self.spec.columns)
+
+    def row_count(self) -> int:
+        """The number of stored rows. They are counted once; appends then keep the total."""
+        count = int(self._known_rows.read() or super().row_count())
+        self._known_rows.write(count)
+        return count
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
-        """Add ``rows`` as one batch, unless that label is already stored. Returns the label.
-
-        Without a label the batch takes the next number, and so the place of any half-written
-        batch that a stopped run left behind.
-        """
-        stored = self.batches()
-        if label is None:
-            numbers = [int(name[4:]) for name in stored if re.fullmatch(r"run-[0-9]+", name)]
-            label = f"run-{max(numbers, default=0) + 1:06d}"
-        if _checked_label(label) not in stored:
-            rows = self._conformed(rows, self.spec.columns)
-            self._write(rows, self._batch_path(label), self.spec.partition_by)
-            self._mark_complete(label)
+        """Add ``rows`` as one batch, unless that label is already stored. Returns the label."""
+        label = _checked_label(label)
+        if self._is_complete(label):
+            return label
+        require_columns(rows, self.spec.columns, self.spec.name)
+        if self._unfinished():
+            # The rows may be computed from the very files that undoing the last batch replaces.
+            with staged(rows.select(*self.spec.columns)) as saved:
+                self._undo_unfinished()
+                return self.append(saved, label)
+        rows_before = self._known_rows.read()
+        self._known_rows.write("")
+        self._latest_label.write(label)
+
+        rows, written = self._labelled(rows, label, self._latest_label.version()), Observation()
+        touched = F.collect_set(F.struct(self._folders[0])).alias("touched")
+        rows = self._arranged(rows).observe(written, F.count("*").alias("rows"), touched)
+        self._write(rows, self.path, "append")
+        self._mark_complete(label)
+        if rows_before:
+            self._known_rows.write(int(rows_before) + written.get["rows"])
+        if self.spec.max_pieces:
+            pieces = self.pieces([row[0] for row in written.get["touched"]])
+            self._merge(at for at, count in pieces.items() if count > self.spec.max_pieces)
         return label
 
+    def pieces(self, partitions: Collection[Partition] | None = None) -> dict[Partition, int]:
+        """The number of pieces in each of the partitions, or in all, going by names of files."""
+        values = "*" if partitions is None else f"{{{','.join(map(_folder_value, partitions))}}}"
+        writes = defaultdict(set)
+        for file in filesystem.glob(self.spark, f"{self.path}/{self._folders[0]}={values}/part-*"):
+            folder, _, name = file.rpartition("/")
+            writes[_partition_at(folder)].add(re.match(r"part-\d+-(.{36})", name)[1])
+        return {partition: len(ids) for partition, ids in writes.items()}
+
+    def compact(self, today: date) -> None:
+        """Merge every partition that lies in several pieces, but for the days from ``today`` on."""
+        self._undo_unfinished()
+        scattered = (partition for partition, count in self.pieces().items() if count > 1)
+        self._merge(at for at in scattered if not isinstance(at, date) or at < today)
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only batch."""
-        super().replace(rows.withColumn("batch", F.lit("base")))
-        self._mark_complete("base")
+        """Make ``rows`` the table's only batch, and forget all earlier labels."""
+        super().replace(self._labelled(rows, uuid.uuid4().hex, 0))
 
-    def publish(self, namespace: str) -> None:
-        """Enter the table in the catalog, which cannot tell a half-written batch from a whole."""
-        if len(filesystem.glob(self.spark, self._batch_path("*"))) > len(self.batches()):
-            raise RuntimeError(f"{self.spec.name} has an unfinished batch; run its job again first")
-        super().publish(namespace)
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, which carry their batches' labels."""
+        self._known_rows.write("")
+        super().overwrite_partitions(rows)
 
-    def _roots(self) -> list[str]:
-        return [self._batch_path(label) for label in self.batches()]
+    def delete(self, mark: Callable[[DataFrame], DataFrame]) -> dict[Partition, int]:
+        """Like :meth:`Table.delete`. No unfinished batch keeps a copy of a deleted row."""
+        self._undo_unfinished()
+        return super().delete(mark)
 
-    def _batch_path(self, label: str) -> str:
-        return f"{self.path}/batch={label}"
+    def publish(self, namespace: str) -> None:
+        """Enter the table in the catalog, behind a view that shows only the batches so far."""
+        if self._unfinished():
+            raise RuntimeError(f"{self.spec.name} has an unfinished batch; run its job again first")
+        view = f"{namespace}.{self.spec.name}"
+        self._enter_in_catalog(f"{view}_files")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(self.spec.columns)}"
+            f" FROM {view}_files WHERE batch_no <= {self._latest_label.version()}"
+        )
+
+    def _labelled(self, rows: DataFrame, label: str, number: int) -> DataFrame:
+        marks = {"batch": F.lit(label), "batch_no": F.lit(number).cast("bigint"), "part": F.lit(0)}
+        return rows.withColumns(marks)
+
+    def _merge(self, partitions: Iterable[Partition]) -> None:
+        for step in batched(partitions, PARTITIONS_PER_STEP):
+            count = self._known_rows.read()
+            self.rewrite(step, lambda rows: rows)
+            self._known_rows.write(count)
+
+    def _unfinished(self) -> str | None:
+        label = self._latest_label.read()
+        return label if label and not self._is_complete(label) else None
+
+    def _undo_unfinished(self) -> None:
+        if label := self._unfinished():
+            super().delete(lambda rows: rows.withColumn("is_unwanted", F.col("batch") == label))
+            self._latest_label.write("")
+
+    def _visible(self, partitions: Collection[Partition] | None) -> DataFrame:
+        # A batch may begin or end while the files are being listed.
+        before, rows, after = self._unfinished(), self._scan(partitions), self._unfinished()
+        hidden = {before, after} - {None}
+        return rows.where(~F.col("batch").isin(hidden)) if hidden else rows
+
+    def _has_rows(self, partition: Partition) -> bool:
+        if self._unfinished():
+            return not self._visible([partition]).isEmpty()
+        return super()._has_rows(partition)
+
+    def _is_complete(self, label: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.path}/_batches/{label}")
 
     def _mark_complete(self, label: str) -> None:
-        filesystem.touch(self.spark, f"{self._batch_path(label)}/{COMPLETE_MARKER}")
+        filesystem.touch(self.spark, f"{self.path}/_batches/{label}")
 
 
 class Warehouse:
@@ -268,6 +423,18 @@ class Warehouse:
         table.finish_interrupted_update()
         return table
 
+    def keep(self, spec: TableSpec, job: str, after: Collection[str] = ()) -> Table | BatchedTable:
+        """Open a table that several jobs could keep, each in its own way, on behalf of one.
+
+        The job may take over only from those that it can come ``after``.
+        """
+        keeper = Note(self.spark, f"{self.root}/_keepers/{spec.name}")
+        if (previous := keeper.read()) not in ("", job, *after):
+            raise KeptByAnotherJob(f"'{job}' cannot continue {spec.name} after '{previous}'")
+        table = self.open(spec)
+        keeper.write(job)
+        return table
+
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it then holds."""
         table = self.open(spec)

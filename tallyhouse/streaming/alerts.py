@@ -10,17 +10,24 @@ from tallyhouse.functions.text import non_empty
 from tallyhouse.jobs import tables
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.key_audit import shared_keys
-from tallyhouse.scratch import staged
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.scratch import Workspace, staged
+from tallyhouse.sources.warehouse import Table, Warehouse, partitions_of
 from tallyhouse.streaming.runner import run_stream
 from tallyhouse.streaming.usage import is_on_time
 
 REQUESTS_PER_MINUTE = 20
 
 
-def _news(sightings: DataFrame, known: DataFrame) -> DataFrame:
-    """The first use of each key by each owner, unless one as early is already known."""
-    first_uses = sightings.groupBy("key_id", "owner_id").agg(F.min("ts").alias("first_seen"))
+def _in_buckets_of(table: Table, rows: DataFrame) -> DataFrame:
+    return table.read_partitions(partitions_of(rows, "bucket"))
+
+
+def _earliest(uses: DataFrame) -> DataFrame:
+    return uses.groupBy("key_id", "owner_id", "bucket").agg(F.min("first_seen").alias("first_seen"))
+
+
+def _news(first_uses: DataFrame, known: DataFrame) -> DataFrame:
+    """The first uses of keys by owners, unless one as early is already known."""
     is_known = [
         first_uses["key_id"] == known["key_id"],
         first_uses["owner_id"] == known["owner_id"],
@@ -34,19 +41,25 @@ def alert_on_shared_keys(warehouse: Warehouse, requests: DataFrame) -> None:
 
     Most requests repeat a known pair of key and owner. Only keys with a new or earlier pair are
     looked at again, so late requests correct an alert and the order of arrival does not matter.
+    Pairs and alerts are stored once each, in buckets of keys. A batch reads only the buckets of its
+    keys, and rewrites only those in which it has news.
     """
     first_uses = warehouse.open(tables.KEY_FIRST_USES)
     alerts = warehouse.open(tables.SHARED_KEY_ALERTS)
     sightings = requests.where(
         F.col("ts").isNotNull() & non_empty("key_id") & non_empty("owner_id")
-    ).select("key_id", "owner_id", "ts")
-
-    def store(batch: DataFrame, label: str) -> None:
-        first_uses.append(_news(batch, first_uses.read()), label)
-        changed_keys = first_uses.read_batches([label]).select("key_id").distinct()
-        their_uses = lookup_join(first_uses.read(), changed_keys, ["key_id"])
-        with staged(shared_keys(their_uses)) as changed:
-            alerts.upsert(changed, ["key_id"])
+    ).select("key_id", "owner_id", F.col("ts").alias("first_seen"))
+
+    def store(batch: DataFrame, _label: str) -> None:
+        with Workspace(batch.sparkSession) as work:
+            seen = work.write(_earliest(tables.with_key_bucket(batch)))
+            news = work.write(_news(seen, _in_buckets_of(first_uses, seen)))
+            changed_keys = news.select("key_id").distinct()
+            known = lookup_join(_in_buckets_of(first_uses, news), changed_keys, ["key_id"])
+            their_uses = work.write(_earliest(known.unionByName(news)).drop("bucket"))
+            # Alerts go first: as long as the pairs are not stored, a repeated batch finds its news.
+            alerts.upsert(work.write(tables.with_key_bucket(shared_keys(their_uses))), ["key_id"])
+            first_uses.upsert(news, ["key_id", "owner_id"])
 
     run_stream(warehouse, "shared_keys", sightings, store)
 

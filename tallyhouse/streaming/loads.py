@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +12,56 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import EXTENDED_PREFIX_RULES, Rule
 from tallyhouse.jobs import tables
 from tallyhouse.jobs.bars import load_responses
-from tallyhouse.jobs.categorise import with_day
+from tallyhouse.jobs.categorise import keep_categorised, with_day
 from tallyhouse.jobs.ingest import load_lines
 from tallyhouse.operators.categorise import categorise, identified
 from tallyhouse.operators.events import BROKER_API_FILTER
 from tallyhouse.operators.traffic import request_identity
-from tallyhouse.sources.event_files import positioned
-from tallyhouse.sources.warehouse import Warehouse, distinct_days
-from tallyhouse.streaming.runner import run_stream
+from tallyhouse.scratch import staged
+from tallyhouse.sources.event_files import EventFiles
+from tallyhouse.sources.filesystem import make_folder
+from tallyhouse.sources.warehouse import Warehouse, partitions_of
+from tallyhouse.streaming.runner import landed_rows, run_stream
+
+EVENT_FILES_PER_BATCH = 100_000
+
+
+def _announce(files: EventFiles, lists: str, files_per_list: int, late_days: int | None) -> None:
+    """Write the keys of the event files that are on no list yet to new lists."""
+    announced = files.spark.read.schema("file_key string").parquet(lists, recursiveFileLookup=True)
+    after = None
+    if late_days is not None and (days := files.folders()):
+        after = days[-1] - timedelta(days=late_days + 1)
+        announced = announced.where(F.col("file_key") > files.folder_key(after))
+    with staged(files.files(after).join(announced, "file_key", "left_anti")) as new:
+        if count := new.count():
+            n_lists = -(-count // files_per_list)
+            new.repartition(n_lists).write.parquet(f"{lists}/{uuid.uuid4().hex}")
 
 
 def ingest_event_files(
-    warehouse: Warehouse, lines: DataFrame, path_filter: str | None = BROKER_API_FILTER
+    warehouse: Warehouse,
+    log_root: str,
+    path_filter: str | None = BROKER_API_FILTER,
+    files_per_batch: int | None = None,
+    late_days: int | None = None,
 ) -> None:
-    """Load each event file once, as soon as it appears, even in the newest or an old folder."""
+    """Load each event file once, as soon as it appears, even in the newest or an old folder.
 
-    def store(batch: DataFrame, label: str) -> None:
-        # A batch may be one large file, so its lines are shared out before they are parsed.
-        lines_in_order = positioned(batch).hint("rebalance", "position")
-        load_lines(warehouse, lines_in_order, label, path_filter)
-
-    run_stream(warehouse, "ingest", lines, store)
+    Spark's file source would pass over some names, so the stream follows lists of new files, which
+    the job writes itself. With ``late_days``, it looks only that far behind the newest folder.
+    """
+    warehouse.keep(tables.HTTP_LOG, "stream")
+    files, lists = EventFiles(warehouse.spark, log_root), f"{warehouse.root}/_streams/event_files"
+    make_folder(warehouse.spark, lists)
+    keys = landed_rows(warehouse.spark, lists, {"file_key": "string"}, files_per_batch=1)
+    run_stream(
+        warehouse,
+        "ingest",
+        files.lines_of(keys),
+        lambda lines, label: load_lines(warehouse, lines, label, path_filter),
+        feed=lambda: _announce(files, lists, files_per_batch or EVENT_FILES_PER_BATCH, late_days),
+    )
 
 
 def categorise_requests(
@@ -38,7 +69,7 @@ def categorise_requests(
 ) -> None:
     """Append every identified request to the categorised table, however late or undated it is."""
     categorised = with_day(identified(categorise(requests, rules)))
-    run_stream(warehouse, "categorise", categorised, warehouse.open(tables.CATEGORISED).append)
+    run_stream(warehouse, "categorise", categorised, keep_categorised(warehouse, "stream").append)
 
 
 def dedupe_requests(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -49,14 +80,13 @@ def dedupe_requests(warehouse: Warehouse, requests: DataFrame) -> None:
     batch are read back. Deliveries must arrive in ``log_date`` order.
     """
     table = warehouse.open(tables.UNIQUE_REQUESTS)
-    request_columns = [name for name in requests.columns if name != "log_date"]
+    alike = [F.first(name).alias(name) for name in requests.columns if name != "log_date"]
 
     def store(batch: DataFrame, label: str) -> None:
-        known = table.read_days(distinct_days(with_day(batch), "dt"))
+        known = table.read_partitions(partitions_of(with_day(batch), "dt"))
         first_copies = (
-            batch.groupBy(*request_columns)
-            .agg(F.min("log_date").alias("log_date"))
-            .withColumn("request_id", request_identity(batch))
+            batch.groupBy(request_identity(batch).alias("request_id"))
+            .agg(F.min("log_date").alias("log_date"), *alike)
             .join(known, "request_id", "left_anti")
         )
         table.append(with_day(first_copies), label)

@@ -10,38 +10,28 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.sources import event_files
 from tallyhouse.sources.schemas import Columns, ddl
 from tallyhouse.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "spark.tallyhouse.streams.interval"
 # Spark would otherwise pass over a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    # Subfolders are not given by wildcard, or Spark would read files repeatedly if a name has "[".
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+# A backlog is worked off in batches of this size, so that a failure undoes only so much.
+BYTES_PER_BATCH = 256 * 1024**3
 
 
 def landed_rows(
     spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in or under ``folder``, oldest first."""
-    return _reader(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
-
-
-def landed_event_lines(
-    spark: SparkSession, log_root: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of ``file_key, line`` from the gzip files that land in any day folder."""
-    reader = _reader(spark, files_per_batch).options(**event_files.READ_OPTIONS)
-    lines = reader.text(log_root).select(event_files.file_key(), F.col("value").alias("line"))
-    return lines.where(F.col("file_key").rlike(f"^[^/]*/{event_files.DAY_FOLDERS}/"))
+    # Subfolders are not given by wildcard, or Spark would read files repeatedly if a name has "[".
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.schema(ddl(columns)).parquet(folder)
 
 
 def run_stream(
@@ -50,12 +40,14 @@ def run_stream(
     stream: DataFrame,
     store: Callable[[DataFrame, str], object],
     output_mode: str = "append",
+    feed: Callable[[], object] = lambda: None,
 ) -> None:
     """Call ``store(rows, label)`` for each batch that the stream ``name`` has not finished yet.
 
     After a failure the last batch comes again, with the same rows and label, and ``store`` must
-    then have no further effect.
+    then have no further effect. ``feed`` is called before the stream starts, and once per interval.
     """
+    feed()
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
@@ -66,6 +58,10 @@ def run_stream(
         .start()
     )
     try:
+        if interval:
+            [[pause]] = stream.sparkSession.sql(f"SELECT INTERVAL '{interval}'").collect()
+            while not query.awaitTermination(max(pause.total_seconds(), 1)):
+                feed()
         query.awaitTermination()
     finally:
         query.stop()

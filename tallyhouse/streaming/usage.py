@@ -21,7 +21,7 @@ from tallyhouse.jobs import tables
 from tallyhouse.operators.categorise import PATTERNS_START, categorise_recent
 from tallyhouse.operators.funding import owner_links
 from tallyhouse.operators.joins import fan_out_join
-from tallyhouse.sources.warehouse import Warehouse, distinct_days, on_days
+from tallyhouse.sources.warehouse import Warehouse, on_days, partitions_of
 from tallyhouse.streaming.runner import run_stream
 
 
@@ -44,7 +44,7 @@ def count_closed_days(
 
     The day's state is dropped at that moment. Deliveries must arrive in ``log_date`` order.
     """
-    table = warehouse.open(tables.DAILY_COUNTS)
+    table = warehouse.keep(tables.DAILY_COUNTS, "stream")
     closed_days = (
         categorise_recent(requests.where(is_on_time()), rules, since)
         .withColumn("instant", to_instant())
@@ -108,7 +108,7 @@ def track_active_users(
 
     def store(batch: DataFrame, label: str) -> None:
         seen.append(_owner_days(batch, access_keys, account_owners), label)
-        days = distinct_days(seen.read_batches([label]), "dt")
+        days = partitions_of(batch, "dt")
         untouched = report.read().where(~on_days("dt", days))
         report.update(untouched.unionByName(_active_users(seen.read_days(days))))
 

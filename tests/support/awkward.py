@@ -64,6 +64,15 @@ BOUNDARY_TIMES = [
 ELAPSED_TEXTS = [None, "", "12ms", "-1", "NaN", "7\n", "0", "007.0"]
 PAUSES = [0, 0, 0.000001, 1, 59.999999, 60, 900, 1799.999999, 1800, 3600, 20_000]
 
+FILE_NAMES = [
+    "gateway-{}.gz",
+    "edge 100%+1-{}.gz",
+    "part[1]-{}.gz",
+    "_b{}.gz",
+    ".c{}.gz",
+    "h-10:00-{}.gz",
+    "no-suffix-é-{}",
+]
 TIMESTAMP_TEXTS = [
     "2022-05-16T10:00:00.123Z",
     "2022-05-17 23:59:59.999999-04:00",
@@ -81,6 +90,8 @@ DOCUMENTS = [
     '{"path":"/gobroker/api/v2/orders","owner_id":"o2","key_id":"K2","body":"a\\tb\\\\"}',
     '{"path":"/gobroker/api/_polygon/auth","body":"{\\"api_key_id\\":\\"K2\\"}"}',
     '\x10{"path":\t"/_brokerapi/wrapped"}\x10',
+    '{"path":"/_brokerapi/big","elapsed":1e40,"query":[1e-40,1e400],"body":' + "12" * 21 + "}",
+    '{"path":"/_brokerapi/names","body":{"\U0001f600":1,"\uff21":2},"env":null,"query":"\uff21"}',
     "{}",
     '"brokerapi"',
     '[{"path":"/_brokerapi/"}]',
@@ -129,8 +140,10 @@ ODD_ELEMENTS = [
     '{"T":"AA\\n"}',
     '{"T":"x","T":"DUP","o":"x","o":1,"h":2,"l":1,"c":1,"v":1}',
     '{"T":".","o":1.2e+07,"h":9e-05,"l":-1.00000000005,"c":1.2345678901234567891e15,"v":1e-60}',
+    '{"T":"LONG","o":123456789012.123456789012345678901234567891,"h":1e-400,"l":0e400,'
+    + f'"c":-{"9" * 28}.12345678905,"v":{"1234567891" * 12}e-110}}',
 ]
-SPOILING_NUMBERS = ['"1.5"', "null", "true", "[1]", "1e28", "1e999"]
+SPOILING_NUMBERS = ['"1.5"', "null", "true", "[1]", "1e28", "1e999", f"{'9' * 28}.{'9' * 11}"]
 ODD_PAYLOADS = [
     None,
     "",
@@ -218,11 +231,11 @@ def _log_lines(random: Random) -> list[tuple]:
     for number, faults in enumerate([*([line] for line in MALFORMED_LINES), *[[]] * 40]):
         lines = [sound_line() for _ in range(random.randrange(1, 12))] + faults * (number % 2 + 1)
         random.shuffle(lines)
-        name = random.choice(["gateway", "edge 100%+1", "part[1]"])
-        file_key = f"event_logs/2022/05/{random.choice([14, 16, 17, 18, 24, 25, 27, 28])}/{name}"
-        rows += [(f"{file_key}-{number}.gz", no, line) for no, line in enumerate(lines, start=1)]
-    delivered_again = [row for row in rows if row[0].endswith(("-40.gz", "-41.gz"))]
-    return rows + [(file_key.replace(".gz", "b.gz"), *line) for file_key, *line in delivered_again]
+        folder = f"event_logs/2022/05/{random.choice([14, 16, 17, 18, 24, 25, 27, 28])}"
+        file_key = f"{folder}/{FILE_NAMES[number % len(FILE_NAMES)].format(number)}"
+        copies = [file_key, f"{file_key}.again"] if number in (40, 41) else [file_key]
+        rows += [(key, no, line) for key in copies for no, line in enumerate(lines, start=1)]
+    return rows
 
 
 def _payload(random: Random) -> str | None:
@@ -270,6 +283,29 @@ def _stored_bars(random: Random) -> list[tuple]:
     return rows + random.sample(rows, 30)
 
 
+def _next_night(tables: Mapping[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The account tables with some rows gone, some new, and some changed by very little."""
+
+    def nudged(row: tuple, column: int) -> tuple:
+        value = row[column]
+        if isinstance(value, datetime):
+            value += timedelta(microseconds=1)
+        elif isinstance(value, str):
+            value = value.swapcase() or None
+        return (*row[:column], value, *row[column + 1 :])
+
+    return {
+        **{
+            f"{name}_next": [
+                nudged(nudged(row, n % len(row)), n // 4 % len(row))
+                for n, row in enumerate(tables[name][2:])
+            ]
+            for name in ("accounts", "access_keys")
+        },
+        "account_owners_next": [("a0", " O0"), *tables["account_owners"][4:-2], ("a9", "o9")],
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     pick, opened = random.choice, datetime(2021, 9, 26, 3, 0, 0, 123456)
@@ -281,7 +317,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     links += [("a6", ""), ("", "o8"), ("", "o30"), (None, "o9")]
     balance_days = [None, date(2018, 12, 31), date(2019, 1, 1), date(2022, 5, 31), date(2022, 6, 1)]
     balance_days += [_day(random, date(2022, 2, 1), 120) for _ in range(25)]
-    return {
+    tables = {
         "access_log": _access_log(random),
         "log_lines": _log_lines(random),
         "ingest_checkpoint": [(None, None), (datetime(2022, 5, 26), date(2022, 5, 15))] * 2,
@@ -306,3 +342,4 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "user_correspondents": [(pick([None, "u1", "u2", "u99"]), pick(FIRMS)) for _ in range(20)],
     }
+    return tables | _next_night(tables)

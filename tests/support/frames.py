@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from operator import itemgetter
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import ACCESS_LOG, Columns, ddl
+from tallyhouse.sources.warehouse import Table
 from tests.support.awkward import arrow_table
 from tests.support.by_hand import grouped
 
@@ -51,6 +53,21 @@ def data_files(folder: str) -> set[str]:
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def scans() -> Iterator[dict[str, set[str]]]:
+    """Collects, by table, the names of the folders from which the block takes files to read."""
+    folders, scan = defaultdict(set), Table._scan
+
+    def recorded(table: Table, partitions: object) -> DataFrame:
+        rows = scan(table, partitions)
+        folders[table.spec.name].update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", recorded)
+        yield folders
+
+
 @contextmanager
 def stop_at(
     owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = False

@@ -37,6 +37,15 @@ def test_rebuild_then_extend(warehouse, awkward_dir):
     report = warehouse.read(tables.ROLLING_ACTIVE_USERS)
     assert_matches_sql(report, engagement_sql.ROLLING_ACTIVE_USERS, awkward_dir)
 
+    main(["compact", "categorised", "key_mapping", "--warehouse", warehouse.root])
+    output = f"{warehouse.root}-report"
+    main(["query", "daily_active_long", *options[:2], "--data", "no-log", "--output", output])
+    report = warehouse.spark.read.parquet(output)
+    assert_matches_sql(report, engagement_sql.DAILY_ACTIVE_LONG, awkward_dir)
+
+    main(["erase", *options])
+    assert warehouse.read(tables.ACTIVITY).where("owner_id = 'o2'").isEmpty()
+
 
 def test_an_empty_path_filter_keeps_every_event(warehouse, tmp_path):
     lines = [(f"event_logs/2022/05/0{day}/a.gz", 1, "\tapplog\t{}") for day in (1, 2, 3)]

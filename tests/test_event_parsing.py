@@ -9,7 +9,7 @@ from statistics import fmean
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import with_parsed_json
-from tallyhouse.jobs import tables
+from tallyhouse.jobs import ingest, tables
 from tallyhouse.operators import events
 from tallyhouse.plans import event_logs
 from tallyhouse.sources.schemas import LOG_LINES
@@ -45,6 +45,36 @@ def test_json_is_parsed_strictly_and_printed_in_one_spelling(spark):
     assert_rows(parsed.select("text", F.to_json("value")), spellings.items())
 
 
+def test_what_a_variant_cannot_hold_is_spelled_exactly(spark):
+    digits = "123456789" * 150
+    spellings = {
+        "[1e40, 1E-40, -0e99]": f"[1{'0' * 40},0.{'0' * 39}1,0]",
+        "1e400": "1" + "0" * 400,
+        f"[{digits[:42]}, -{digits}.50]": f"[{digits[:42]},-{digits}.5]",
+        "1e999999999": "1e999999999",
+        '{"\U0001f600": 1, "\\uFF21": "\\u001f\\n"}': '{"\uff21":"\\u001F\\n","\U0001f600":1}',
+        '["\\ud800", "\\ud83d\\ude00"]': '["\\uD800","\U0001f600"]',
+        '"\\udc00"': '"\\uDC00"',
+        f"[{digits}, NaN]": None,
+        f"0{digits}": None,
+    }
+    rows = [("file", number, f"\t\t{text}") for number, text in enumerate(spellings)]
+    typed = events.typed_events(frame(spark, LOG_LINES, rows))
+    assert_rows(typed.select("line_no", "doc"), enumerate(spellings.values()))
+
+
+def test_ordinary_documents_are_not_spelled_in_python(spark):
+    text = '{"a": [1.5e18, 1234567890123456789], "é\U0001f600": "\\ud83d\\ude00", "id": "12e45f"}'
+    parsed = events.parse_lines(frame(spark, LOG_LINES, [("file", 1, f"\t\t{text}")]))
+    assert_rows(parsed.select("error", "spelling"), [(None, None)])
+
+
+def test_a_second_staging_leaves_no_earlier_reject(spark, warehouse):
+    for line, rejects in (("no tabs", 1), ("\t\t{}", 0)):
+        ingest.stage_events(warehouse, frame(spark, LOG_LINES, [("logs/2022/05/16/a.gz", 1, line)]))
+        assert warehouse.read(tables.RAW_REJECTS).count() == rejects
+
+
 def test_a_very_long_line_is_parsed_whole(spark):
     body = '"' + '\\"x' * 300_000 + '"'
     line = f'2022-05-16\tk\t{{"body":{body},"elapsed":1e1,"path":"/_brokerapi/"}}'

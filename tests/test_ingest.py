@@ -1,13 +1,13 @@
 """Loading gzip event files: what is loaded, what is held back, and what happens after a stop."""
 
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.jobs import ingest, tables
 from tallyhouse.jobs.rebuild import rebuild_from_files
-from tallyhouse.operators import events
 from tallyhouse.plans.engagement_sql import DAILY_ACTIVE_BY_KIND
 from tallyhouse.sources.event_files import EventFiles
 from tests.support import by_hand
@@ -66,16 +66,49 @@ def test_replay_adds_the_sound_lines_of_rejected_files_once(warehouse, log_root,
 @pytest.mark.parametrize("large_file_bytes", [0, 300, 10**9])
 def test_large_files_keep_their_line_numbers(spark, log_root, awkward_dir, large_file_bytes):
     files = EventFiles(spark, log_root, large_file_bytes)
-    lines = events.number_lines(files.lines(files.days())).select("file_key", "line_no", "line")
-    assert_rows(lines, by_hand.table_rows(awkward_dir, "log_lines"))
+    assert_rows(files.lines(files.days()), by_hand.table_rows(awkward_dir, "log_lines"))
 
 
-def test_too_many_files_to_name_are_found_by_scanning(spark, log_root, closed_events):
-    keys = [reject[:2] for reject in by_hand.rejected_files(closed_events)]
-    wanted = frame(spark, {"file_key": "string", "partition_date": "date"}, keys)
-    files = EventFiles(spark, log_root)
-    by_name = files.lines_of(wanted).select("file_key", "line").collect()
-    assert_rows(files.lines_of(wanted, max_named=2).select("file_key", "line"), by_name)
+def test_files_of_any_name_are_listed_and_opened_by_key(spark, log_root, awkward_dir):
+    lines, files = by_hand.table_rows(awkward_dir, "log_lines"), EventFiles(spark, log_root)
+    keys = sorted({line[:1] for line in lines})
+    assert_rows(files.files(), keys)
+    wanted = frame(spark, {"file_key": "string"}, keys[::2])
+    assert_rows(files.lines_of(wanted), [line for line in lines if line[:1] in keys[::2]])
+
+
+def test_a_backlog_resumes_after_its_last_whole_step(warehouse, tmp_path):
+    root = land_gzip(tmp_path, map(one_request, (1, 2, 3, 4)))
+    steps = count()
+    with stop_at(ingest, "load_lines", lambda *_: next(steps) == 1):
+        ingest.load_pending_days(warehouse, root, days_per_step=2)
+    first_day = {file for file in data_files(warehouse.root) if "2022-05-01" in file}
+    land_gzip(tmp_path, [("event_logs/2022/05/02/late.gz", *one_request(2)[1:])])
+    ingest.ingest_logs(warehouse, root)
+
+    assert first_day and first_day < data_files(warehouse.root)
+    assert loaded_days(warehouse) == [1, 2, 2, 3]
+
+
+def test_every_object_is_accounted_for(warehouse, tmp_path):
+    root = land_gzip(tmp_path, [*map(one_request, (1, 2, 4)), one_request(3, "junk")])
+    Path(root, "2022/05/02/_SUCCESS").touch()
+    ingest.advance_checkpoint(warehouse, ingest.Progress(date(2022, 5, 1), None))
+    ingest.ingest_logs(warehouse, root)
+    land_gzip(tmp_path, [("event_logs/2022/05/03/late.gz", 1, ""), one_request(5)])
+    report = ingest.reconcile_objects(warehouse, root)
+    assert_rows(
+        report.selectExpr("substr(object_key, 20)", "outcome", "line_count", "request_count"),
+        [
+            ("01/a.gz", "earlier", None, 0),
+            ("02/a.gz", "loaded", 1, 1),
+            ("02/_SUCCESS", "loaded", 0, 0),
+            ("03/a.gz", "rejected", 1, 0),
+            ("03/late.gz", "missed", None, 0),
+            ("04/a.gz", "pending", None, 0),
+            ("05/a.gz", "held", None, 0),
+        ],
+    )
 
 
 def test_a_stop_before_the_checkpoint_loses_and_doubles_nothing(warehouse, tmp_path):

@@ -4,7 +4,7 @@ import re
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import tables
@@ -12,7 +12,7 @@ from tallyhouse.jobs.categorise import rebuild_categorised
 from tallyhouse.operators import events, log_audit, traffic
 from tallyhouse.operators.categorise import after
 from tallyhouse.operators.joins import fan_out_join, lookup_join
-from tallyhouse.plans import engagement, event_logs, keys, market_data, operations
+from tallyhouse.plans import accounts, engagement, event_logs, keys, market_data, operations
 from tallyhouse.plans.shared import read_categorised, read_requests
 from tallyhouse.session import configure
 from tallyhouse.sources.inputs import read_input
@@ -86,18 +86,32 @@ def test_json_is_parsed_once_per_row(spark, awkward_dir):
 @pytest.mark.parametrize(
     "query",
     [
+        accounts.audit_snapshot_integrity,
+        accounts.diff_account_snapshots,
+        engagement.daily_active_by_kind,
         engagement.weekly_active_vs_funded,
         keys.attribute_to_latest_owner,
+        keys.audit_key_use,
+        keys.identity_clusters,
         keys.key_owner_history,
         keys.key_rate_peaks,
+        keys.revoked_key_exposure,
         market_data.ignored_bar_corrections,
+        market_data.load_daily_bars,
         operations.owner_sessions,
         operations.route_latency,
     ],
 )
-def test_no_python_no_nested_loop_and_no_single_task(spark, awkward_dir, query):
-    plan = final_plan(query(spark, awkward_dir))
-    assert not re.search("Python|Pandas|NestedLoop|Cartesian|SinglePartition", plan)
+def test_no_python_no_nested_loop_and_no_single_task(spark, awkward_dir, query, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(final_plan(query(spark, awkward_dir)))
+    assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian|SinglePartition", "".join(plans))
 
 
 @pytest.mark.parametrize("query", [keys.attribute_to_latest_owner, operations.route_latency])

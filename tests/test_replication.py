@@ -6,24 +6,26 @@ The database is Derby, embedded in the session's own JVM.
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import StepsFailed
-from tallyhouse.jobs.bars import publish_bars
-from tallyhouse.jobs.replicate import ACCOUNT_TABLES, replicate, replicate_live
+from tallyhouse.jobs.bars import publish_bars, send_absent_bars
+from tallyhouse.jobs.replicate import ACCOUNT_TABLES, USER_CASTS, replicate, replicate_live
 from tallyhouse.operators.snapshots import with_plain_types
-from tallyhouse.sources.database import SETTINGS_PREFIX, Database
+from tallyhouse.sources.database import SETTINGS_PREFIX, Database, Transaction
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.namespace import Namespace
 from tallyhouse.sources.schemas import BARS, INPUT_TABLES
-from tests.support.by_hand import table_rows
+from tests.support.by_hand import inserted_bars, responses, table_rows
 from tests.support.compare import assert_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, stop_at
 
 WIDEST = Decimal("9" * 21 + ".5")
 BAR = (date(2022, 3, 13), "aa ", Decimal("1e-10"), WIDEST, None, None, Decimal(-1))
@@ -72,6 +74,25 @@ def test_a_failure_while_reading_leaves_the_earlier_snapshot(spark, namespace, a
     assert_copied(namespace, awkward_dir, ["accounts"])
 
 
+def test_expiry_deletes_only_superseded_snapshots_of_this_run(spark, warehouse, namespace):
+    earlier_run = Namespace(warehouse, namespace.name).replace({"numbers": spark.range(1)})
+    for rows in (2, 3, 4):
+        namespace.replace({"numbers": spark.range(rows)})
+    unreadable = spark.range(1).where(F.assert_true(F.col("id") < 0).isNull())
+    with pytest.raises(StepsFailed):
+        namespace.replace({"numbers": unreadable})
+    folder = Path(namespace.folder.removeprefix("file:"))
+    (folder / "snapshot-0-notes").mkdir()
+
+    def stored() -> list[str]:
+        return sorted(path.name[-1] for path in folder.iterdir())
+
+    assert namespace.expire(keep=2) == [earlier_run] and stored() == list("1345s")
+    for _ in range(2):
+        assert namespace.expire() == [earlier_run] and stored() == list("145s")
+    assert namespace.tables()["numbers"].count() == 4
+
+
 def test_a_managed_table_is_never_dropped(spark, namespace, awkward_dir):
     spark.sql(f"CREATE DATABASE {namespace.name}")
     spark.range(2).write.saveAsTable(f"{namespace.name}.notes")
@@ -100,6 +121,38 @@ def test_tables_come_out_of_a_database_as_they_went_in(spark, database, namespac
     assert all(database.read(name).rdd.getNumPartitions() == 3 for name in ACCOUNT_TABLES)
 
 
+def test_ids_of_any_spelling_are_read_in_even_ranges(spark, database):
+    ids = [(f"it's {n}{'xyz'[n % 3]}",) for n in range(300)] + [(None,)]
+    database.create_table("names", frame(spark, {"id": "string"}, ids))
+    session = spark.newSession()
+    for name, value in {"url": database.url, "connections": "20"}.items():
+        session.conf.set(SETTINGS_PREFIX + name, value)
+    rows = Database.configured(session).read("names")
+    assert_rows(rows, ids)
+    assert_rows(rows.dropna().groupBy(F.spark_partition_id()).count(), enumerate([15] * 20))
+
+
+def test_qualified_tables_get_their_casts_and_the_source_is_only_read(spark, database, namespace):
+    database.create_table("portal.user_correspondents", spark.range(2).toDF("user_id"))
+    for rows, schema in enumerate("ab", start=1):
+        database.create_table(f"{schema}.t", spark.range(rows))
+    statements, execute = [], Transaction.execute
+
+    def recorded(transaction, sql):
+        statements.append(sql)
+        execute(transaction, sql)
+
+    names = ["portal.user_correspondents", "a.t", "b.t"]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Transaction, "execute", recorded)
+        replicate_live(database, names, namespace, USER_CASTS)
+
+    copies = namespace.tables()
+    assert all(statement.startswith("LOCK TABLE") for statement in statements)
+    assert_rows(copies.pop("user_correspondents"), [("0",), ("1",)])
+    assert {name: rows.count() for name, rows in copies.items()} == {"a_t": 1, "b_t": 2}
+
+
 def test_a_live_snapshot_holds_whole_transactions_only(spark, database, namespace):
     names = ["parents", "children", "grandchildren"]
     for name in names:
@@ -119,7 +172,7 @@ def test_a_live_snapshot_holds_whole_transactions_only(spark, database, namespac
         writer = pool.submit(keep_writing)
         try:
             assert started.wait(30)
-            replicate_live(database, names, namespace)
+            replicate_live(replace(database, freeze_by_copy=True), names, namespace)
         finally:
             stop.set()
 
@@ -140,6 +193,25 @@ def test_publishing_twice_leaves_the_same_rows(spark, database, awkward_dir):
     assert table_count(database) == 1
 
 
+def test_only_absent_bars_are_sent_and_a_rerun_sends_none(spark, warehouse, database, samples):
+    data_dir = str(samples / "sf0.001")
+    stored = table_rows(data_dir, "stored_bars")
+    delivered = read_input(spark, data_dir, "bar_responses")
+    absent = [bar[:-1] for bar in inserted_bars(stored, responses(data_dir))]
+    assert_rows(send_absent_bars(warehouse, delivered.limit(0), database=database), [])
+    held = publish_bars(frame(spark, BARS, stored), database=database)
+    with stop_at(Transaction, "execute", lambda _, sql: sql.startswith("INSERT"), after=True):
+        send_absent_bars(warehouse, delivered, database=database)
+    assert_rows(held, stored)
+
+    stamps = []
+    for expected in (absent, []):
+        assert_rows(send_absent_bars(warehouse, delivered, database=database), expected)
+        stamps += database.read("data_version").collect()
+    assert_rows(held, stored + absent)
+    assert absent and len(stamps) == 2 and stamps[0] < stamps[1] and table_count(database) == 2
+
+
 def test_a_value_that_does_not_fit_fails_the_load_and_keeps_the_table(spark, database):
     published = publish_bars(frame(spark, BARS, [BAR]), database=database)
     with pytest.raises(Exception, match="outside the range"):

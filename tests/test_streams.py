@@ -16,7 +16,7 @@ from tallyhouse.sources import schemas
 from tallyhouse.streaming import alerts, loads, runner, usage
 from tests.support import by_hand
 from tests.support.compare import assert_rows
-from tests.support.frames import frame, land_gzip, land_parquet
+from tests.support.frames import data_files, frame, land_gzip, land_parquet, scans
 
 
 def may(day: int, hour: int = 12, minute: int = 0) -> datetime:
@@ -30,13 +30,13 @@ def request(ts, owner=None, key=None, **others):
 def run_with_a_failure(run, monkeypatch) -> None:
     """Run a stream until its second batch is written but not yet noted, then run it again."""
 
-    def run_stream(warehouse, name, stream, store, output_mode="append"):
+    def run_stream(warehouse, name, stream, store, **options):
         def store_and_fail(rows, label):
             store(rows, label)
             if label.endswith("1"):
                 raise InterruptedError("stopped on purpose")
 
-        runner.run_stream(warehouse, name, stream, store_and_fail, output_mode)
+        runner.run_stream(warehouse, name, stream, store_and_fail, **options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         for module in (alerts, loads, usage):
@@ -65,11 +65,11 @@ def state_rows(warehouse, stream_name: str) -> int:
     return state.load(f"{warehouse.root}/_streams/{stream_name}").count()
 
 
-def test_every_event_file_is_ingested_once(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+def test_every_event_file_is_ingested_once(warehouse, awkward_dir, tmp_path, monkeypatch):
     lines = by_hand.table_rows(awkward_dir, "log_lines")
     oldest = min(lines)[0]
     root = land_gzip(tmp_path, [line for line in lines if line[0] != oldest])
-    run = partial(loads.ingest_event_files, warehouse, runner.landed_event_lines(spark, root, 25))
+    run = partial(loads.ingest_event_files, warehouse, root, files_per_batch=25)
     run_with_a_failure(run, monkeypatch)
     land_gzip(tmp_path, [line for line in lines if line[0] == oldest])
     os.utime(tmp_path / oldest, (1e9, 1e9))
@@ -176,11 +176,26 @@ def test_a_late_sighting_corrects_a_shared_key_alert(warehouse, replay):
         },
     )
     assert_rows(
-        warehouse.read(tables.SHARED_KEY_ALERTS),
+        warehouse.read(tables.SHARED_KEY_ALERTS).drop("bucket"),
         [("k", 3, "c", "a", may(4)), ("tied", 2, "b", "c", may(5))],
     )
 
 
+def test_a_small_batch_touches_only_the_bucket_of_its_key(spark, warehouse, tmp_path):
+    def deliver(rows):
+        columns = schemas.ACCESS_LOG
+        land_parquet(tmp_path / "in", columns, [tuple(map(row.get, columns)) for row in rows])
+        alerts.alert_on_shared_keys(warehouse, runner.landed_rows(spark, f"{tmp_path}/in", columns))
+
+    deliver([request(may(1), owner, f"k{n}") for n in range(20) for owner in "ab"])
+    before = data_files(warehouse.root)
+    with scans() as read:
+        deliver([request(may(2), "c", "k7")])
+    [bucket] = read["key_first_uses"] | read["shared_key_alerts"]
+    assert {file.split("/")[1] for file in before ^ data_files(warehouse.root)} == {bucket}
+    assert warehouse.read(tables.SHARED_KEY_ALERTS).agg(F.sum("owner_count")).first()[0] == 41
+
+
 def test_rate_alerts_are_updated_and_old_minutes_forgotten(warehouse, replay):
     def burst(start, count):
         return [request(start + timedelta(seconds=n * 2), key="k") for n in range(count)]

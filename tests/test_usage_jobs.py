@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import StepsFailed
-from tallyhouse.jobs import activity, categorise, rebuild, tables
+from tallyhouse.jobs import activity, categorise, erase, rebuild, tables
 from tallyhouse.jobs.nightly import run_night
 from tallyhouse.operators.categorise import categorise_history
 from tallyhouse.plans import engagement_sql, usage_tables
@@ -14,11 +14,11 @@ from tallyhouse.plans import usage_tables_sql as sql
 from tallyhouse.plans.shared import delivered_by, deliveries, read_requests
 from tallyhouse.plans.usage_tables import FIRST_RUN
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.schemas import SchemaMismatch
-from tallyhouse.sources.warehouse import BatchedTable, Table
+from tallyhouse.sources.schemas import ACCOUNT_OWNERS, SchemaMismatch
+from tallyhouse.sources.warehouse import BatchedTable, KeptByAnotherJob, Table
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_rows, duck
-from tests.support.frames import data_files, requests, stop_at
+from tests.support.frames import data_files, frame, requests, scans, stop_at
 
 
 @pytest.fixture
@@ -103,13 +103,58 @@ def test_a_newly_learned_owner_corrects_only_the_days_of_that_key(spark, warehou
     activity.merge_delivery(warehouse, requests(spark, first), "first")
     path = warehouse.open(tables.ACTIVITY).path
     before = data_files(path)
-    activity.merge_delivery(warehouse, requests(spark, [on_day(3, owner="b", key="k")]), "second")
+    with scans() as read:
+        activity.merge_delivery(warehouse, requests(spark, [on_day(3, owner="b", key="k")]), "next")
 
+    assert read["request_counts"] == {"dt=2022-05-01", "dt=2022-05-03"}
+    assert len(read["key_days"]) == 1 and not read["categorised"]
     assert rewritten_days(before, data_files(path)) == {1, 3}
     stored = warehouse.read(tables.ACTIVITY).select(F.day("dt"), "owner_id")
     assert_rows(stored, [(1, "b"), (2, "a"), (3, "b")])
 
 
+def test_a_rebuild_can_be_continued_by_merging(spark, warehouse, log, awkward_dir):
+    funding = [read_input(spark, awkward_dir, t) for t in ("daily_balances", "account_owners")]
+    rebuild.rebuild_usage(warehouse, delivered_by(log, FIRST_RUN), *funding, FIRST_RUN)
+    activity.merge_delivery(warehouse, log.where("log_date > DATE '2022-04-01'"), "overlapping")
+    assert_matches_sql(warehouse.read(tables.ACTIVITY), sql.ACTIVITY_FULL, awkward_dir)
+    assert_matches_sql(categorise.stored_categorised(warehouse), sql.CATEGORISE_FULL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "first",
+    [
+        categorise.rebuild_categorised,
+        categorise.append_new_requests,
+        categorise.categorise_and_count,
+    ],
+)
+def test_a_job_that_cannot_continue_another_is_refused_before_it_writes(spark, warehouse, first):
+    first(warehouse, requests(spark, [on_day(1)]))
+    before = data_files(warehouse.root)
+    with pytest.raises(KeptByAnotherJob, match="'merge' cannot continue categorised"):
+        activity.merge_delivery(warehouse, requests(spark, [on_day(2)]), "second")
+    assert data_files(warehouse.root) == before
+
+
+def test_an_erased_owner_stays_away_after_a_stop_and_a_merge(spark, warehouse):
+    history = [on_day(1, owner=" Gone"), on_day(2, owner="gone", key="k"), on_day(2), on_day(3)]
+    activity.merge_delivery(warehouse, requests(spark, history), "first")
+    links = frame(spark, ACCOUNT_OWNERS, [("x", "GONE "), ("x", "a"), ("x", " "), ("x", None)])
+    departed = erase.departed_owners(links, links.where("owner_id = 'a'"))
+    path = warehouse.open(tables.CATEGORISED).path
+    before = data_files(path)
+    with stop_at(Table, "overwrite_partitions", after=True):
+        erase.erase_owners(warehouse, departed)
+
+    assert not any(erase.erase_owners(warehouse, departed).values())
+    assert rewritten_days(before, data_files(path)) == {1, 2}
+    activity.merge_delivery(warehouse, requests(spark, [on_day(2, owner=None, key="k")]), "late")
+    for spec in erase.ERASED_TABLES:
+        assert {row.owner_id for row in warehouse.read(spec).collect()} <= {"a", None}
+    assert warehouse.read(tables.CATEGORISED).count() == 3
+
+
 def test_a_restarted_rebuild_writes_every_table(spark, warehouse, awkward_dir):
     with stop_at(rebuild, "rebuild_reports"):
         usage_tables.rebuild_usage_warehouse(spark, awkward_dir, warehouse.root)
@@ -150,7 +195,9 @@ def test_a_night_reports_its_tables_and_a_second_adds_nothing(spark, warehouse,
     assert_rows(usage_tables.nightly_run(spark, awkward_dir, warehouse.root), expected)
 
     responses = read_input(spark, awkward_dir, "bar_responses")
-    again = run_night(warehouse, lambda: log, lambda: responses)
+    with scans() as read:
+        again = run_night(warehouse, lambda: log, lambda: responses)
+    assert len(read["categorised"]) == 1 and len(read["daily_bars"]) <= 7
     assert_rows(again, [(*row[:3], 0) for row in expected])
 
 

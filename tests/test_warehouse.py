@@ -1,6 +1,8 @@
 """Table writes can be stopped and repeated, and scratch data goes where it should."""
 
 import shutil
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import StepsFailed, run_together
-from tallyhouse.scratch import materialise, scratch_folder, staged
+from tallyhouse.scratch import Workspace, materialise, scratch_folder, staged
 from tallyhouse.session import configure
+from tallyhouse.sources import filesystem
 from tallyhouse.sources.schemas import SchemaMismatch
 from tallyhouse.sources.warehouse import BatchedTable, Table, TableSpec, Warehouse
 from tests.support.compare import assert_rows
@@ -85,6 +88,70 @@ def test_a_half_written_batch_is_unseen_and_then_replaced(warehouse, rows):
     assert len(data_files(table.path)) == 2
 
 
+def test_appending_and_reading_a_day_cost_the_same_at_any_age(warehouse, rows, monkeypatch):
+    table, calls, locate = warehouse.open(BATCHED), Counter(), filesystem.locate
+    table.append(rows.where("n = 1"))
+    [piece] = Path(table.path).glob("dt=*/*.parquet")
+
+    def counting(*args):
+        calls[age] += 1
+        return locate(*args)
+
+    monkeypatch.setattr(filesystem, "locate", counting)
+    for age in (10, 1000):
+        # The earlier batches are made up by copying one, which is far quicker than appending them.
+        for number in range(age):
+            shutil.copy(piece, piece.with_name(f"part-00000-{number:036d}.parquet"))
+            Path(table.path, "_batches", f"old-{number}").touch()
+        table.append(rows.where("n = 3"), f"at-{age}")
+        assert table.last_day() == TUESDAY
+        assert len(table.read_days([TUESDAY]).inputFiles()) <= 2
+    assert calls[10] == calls[1000]
+
+
+def test_compaction_keeps_rows_and_labels_and_survives_a_stop(warehouse, rows):
+    table = warehouse.open(BATCHED)
+    for label in ("first", "second"):
+        table.append(rows, label)
+    with stop_at(Table, "overwrite_partitions", after=True):
+        table.compact(today=TUESDAY)
+
+    table = warehouse.open(BATCHED)
+    files = data_files(table.path)
+    table.compact(today=TUESDAY)
+    table.append(rows, "first")
+    table.append(rows.where("n < 0"))
+    assert data_files(table.path) == files and len(files) == 4
+    assert table.pieces() == {MONDAY: 1, TUESDAY: 2, None: 1}
+    assert_rows(table.read(), ROWS * 2)
+
+
+@pytest.mark.parametrize("partition_by", [("dt",), ()])
+def test_a_table_compacts_itself_and_keeps_count(warehouse, rows, partition_by, monkeypatch):
+    table = warehouse.open(replace(BATCHED, partition_by=partition_by, max_pieces=2))
+    assert table.row_count() == 0
+    monkeypatch.delattr(Table, "row_count")
+    for label in "abcab":
+        table.append(rows, label)
+    table.append(rows.where("n < 0"))
+    assert set(table.pieces().values()) == {1}
+    assert table.row_count() == table.read().count() == 3 * len(ROWS)
+
+
+def test_deleting_leaves_no_copy_and_spares_other_days(spark, warehouse, rows):
+    table = warehouse.open(BATCHED)
+    table.append(rows)
+    undated = {file for file in data_files(table.path) if "HIVE" in file}
+    with stop_at(BatchedTable, "_mark_complete"):
+        table.append(rows.dropna())
+
+    removed = table.delete(lambda stored: stored.withColumn("is_unwanted", F.col("name") == "a"))
+    assert removed == {MONDAY: 1, TUESDAY: 1}
+    assert_rows(spark.read.parquet(table.path).select(*COLUMNS), ROWS[1::2])
+    assert undated < data_files(table.path) and not data_files(f"{warehouse.root}/_updates")
+    assert (table.last_day(), table.row_count()) == (MONDAY, 2)
+
+
 def test_an_update_that_lost_a_partition_is_finished_by_the_next_writer(warehouse, rows):
     table = warehouse.open(PLAIN)
     table.replace(rows)
@@ -135,6 +202,11 @@ def test_scratch_data_lives_in_the_checkpoint_folder_and_staging_is_removed(spar
     before = data_files(checkpoints)
     with staged(rows) as copy:
         assert_rows(copy, ROWS)
+    with Workspace(spark) as work:
+        first = work.write(rows)
+        second = work.write(first)
+        work.free(first)
+        assert_rows(second, ROWS)
     assert data_files(checkpoints) == before
 
 
