@@ -1,4 +1,4 @@
-"""NumPy and Arrow helpers for working on many texts at once inside a task."""
+"""Helpers for working on many texts at once in a task, and for calling such work from Spark."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -95,3 +95,14 @@ def text_function(
         return pa.concat_arrays([function(*(cells[rows] for cells in columns)) for rows in slices])
 
     return F.arrow_udf(by_slices, returns)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add, or replace, a column for each field of a struct that is costly to compute.
+
+    Behind a generator it is computed once. From a projection, a later filter would copy it.
+    """
+    fields = F.inline_outer(F.array(struct))
+    names = {name.lower() for name in rows.select(fields).columns}
+    others = [name.replace("`", "``") for name in rows.columns if name.lower() not in names]
+    return rows.select(*(f"`{name}`" for name in others), fields)

@@ -27,6 +27,7 @@ from tallyhouse.llm.arrays import (
     ranges,
     structs,
     text_function,
+    with_fields,
     without_spans,
 )
 from tallyhouse.llm.fm_index import FMIndex
@@ -38,7 +39,7 @@ SHARD_BYTES = 3 << 20
 BLOCK_BYTES = 4 << 20
 
 _SPANS = "array<struct<first_word: long, n_words: long, start: long, end: long>>"
-_FINDINGS = f"struct<n_words: long, spans: {_SPANS}, items: array<string>, rest: binary>"
+_FINDINGS = f"struct<n_words: long, spans: {_SPANS}, items: array<string>, clean_text: binary>"
 _END_OF_TEXT, _FIRST_WORD = 1, 2
 
 
@@ -114,21 +115,17 @@ def _search_shard(block: Broadcast, texts: pa.Array, earlier_spans: pa.ListArray
             end=words.ends[ends - 1 - owners] - words.text_starts[owners],
         ),
     )
-    return structs(n_words=words.counts, spans=spans, items=items, rest=without_spans(texts, spans))
+    rest = without_spans(texts, spans)
+    return structs(n_words=words.counts, spans=spans, items=items, clean_text=rest)
 
 
 def _search_block(docs: DataFrame, items: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Add what one block of items finds to the findings that the documents already carry."""
     block = docs.sparkSession.sparkContext.broadcast(_Phrases.of(items.toArrow(), window))
     found = text_function(partial(_search_shard, block), _FINDINGS, shard_bytes)("text", "spans")
-    return docs.withColumns(
-        {
-            "n_words": found["n_words"],
-            "spans": found["spans"],
-            "item_ids": F.sort_array(F.array_compact(F.array_union("item_ids", found["items"]))),
-            "clean_text": found["rest"].cast("string"),
-        }
-    )
+    item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", found["items"])))
+    findings = found.withField("item_ids", item_ids).dropFields("items")
+    return with_fields(docs, findings)
 
 
 def find_contamination(
@@ -167,4 +164,5 @@ def find_contamination(
             work.free(*spent)
             spent, found = [stored], search(stored, block)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
-    return found.withColumns({"n_hit": n_hit, "clean_text": F.coalesce("clean_text", "text")})
+    clean_text = F.coalesce(F.col("clean_text").cast("string"), "text")
+    return found.withColumns({"n_hit": n_hit, "clean_text": clean_text})

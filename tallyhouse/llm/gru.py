@@ -36,12 +36,12 @@ def initial_weights(labels: int, units: int, random: np.random.Generator) -> Wei
 
 
 def _steps(
-    inputs: np.ndarray, recurrent: np.ndarray, symbols: np.ndarray, states: np.ndarray
+    weights: Weights, way: int, symbols: np.ndarray, states: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Fill ``states`` in one direction; yields each step's old state, gates and recalled state."""
-    state = np.zeros_like(states[0])
-    for step, new_state in zip(symbols, states):
-        gates, recalled = inputs.take(step, axis=1), state @ recurrent
+    order, state = _DIRECTIONS[way], np.zeros_like(states[way, 0])
+    for step, new_state in zip(symbols[order], states[way, order]):
+        gates, recalled = weights.inputs[way].take(step, axis=1), state @ weights.recurrent[way]
         switches = gates[:_CANDIDATE]
         switches += recalled[:_CANDIDATE]
         # The logistic function, by way of tanh, which cannot overflow.
@@ -75,9 +75,8 @@ def _softmax_layer(weights: Weights, states: np.ndarray) -> np.ndarray:
 def label_positions(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     """The probability of each label at each position, as ``(label, time, lane)``."""
     states = _blank_states(weights, symbols)
-    for way, order in enumerate(_DIRECTIONS):
-        parameters = weights.inputs[way], weights.recurrent[way]
-        for _ in _steps(*parameters, symbols[order], states[way, order]):
+    for way in range(2):
+        for _ in _steps(weights, way, symbols, states):
             pass
     return _softmax_layer(weights, states)
 
@@ -112,10 +111,7 @@ def _through_time(
 def gradients(weights: Weights, symbols: np.ndarray, labels: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy, when every byte of a lane has that lane's label."""
     states = _blank_states(weights, symbols)
-    tapes = [
-        list(_steps(weights.inputs[way], weights.recurrent[way], symbols[order], states[way, order]))
-        for way, order in enumerate(_DIRECTIONS)
-    ]
+    tapes = [list(_steps(weights, way, symbols, states)) for way in range(2)]
     errors = _softmax_layer(weights, states)
     errors[labels, :, np.arange(len(labels))] -= 1
     errors *= (symbols != PAD) / np.count_nonzero(symbols != PAD)

@@ -9,7 +9,7 @@
 Documents ask as whole groups. Only groups that meet in the columns of their rarest tokens are
 brought together; for all others the bound is known to fail. Pairs of documents never become rows:
 each meeting yields a count and one spanning edge per linked document. Counting the links in a
-family of near copies is quadratic work, which is spread over one task per pair of its groups.
+family of near copies is quadratic work, which is spread over tasks by pairs of its groups.
 """
 
 from __future__ import annotations
@@ -227,9 +227,10 @@ def _join(docs: DataFrame, width: int, percent: int, group_members: int) -> Data
         )
         firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
         named = lookup_join(labelled.drop("first"), firsts, ["label"])
-        linked = rows.join(named, "set_id").select("doc_id", "text_hash", "size", "n_links", "first")
-        alone = rows.where(F.col("set_id").isNull())
-        return materialise(linked.union(alone.select("doc_id", "text_hash", "size", F.lit(0), row)))
+        kept = ["doc_id", "text_hash", "size"]
+        linked = rows.join(named, "set_id").select(*kept, "n_links", "first")
+        alone = rows.where(F.col("set_id").isNull()).select(*kept, F.lit(0), row)
+        return materialise(linked.union(alone))
 
 
 def jaccard_components(

@@ -117,8 +117,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under a model that had nothing to learn from. Columns of these names are replaced.
     """
     if not model.languages:
-        nothing = {"score": F.lit(0.0), "lang_probabilities": F.lit(None).cast("map<string,double>")}
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), **nothing})
+        nothing = F.lit(None).cast("map<string,double>")
+        return docs.withColumns(
+            {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "lang_probabilities": nothing}
+        )
     names = F.lit(list(model.languages))
     pooled = F.when(_has_letter(), text_function(model.pooled, "array<double>")("text"))
     best = F.get(names, (F.array_position(pooled, F.array_max(pooled)) - 1).cast("int"))

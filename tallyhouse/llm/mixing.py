@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import owners_of, structs, text_function
+from tallyhouse.llm.arrays import owners_of, structs, text_function, with_fields
 from tallyhouse.llm.sampling import uniform
 from tallyhouse.llm.words import split_words
 from tallyhouse.scratch import staged
@@ -50,10 +50,7 @@ def with_word_profile(docs: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     into one of ``n_topics`` buckets; a text without such a word is in the first.
     """
     profile = text_function(lambda texts: _profile(n_topics, texts), "n_tokens long, topic long")
-    found = profile("text")
-    return docs.withColumns(
-        {"n_tokens": found["n_tokens"], "topic": F.concat(F.lit("topic"), found["topic"])}
-    )
+    return with_fields(docs, profile("text")).withColumn("topic", F.concat(F.lit("topic"), "topic"))
 
 
 def _reachable(available: np.ndarray, shares: np.ndarray, budget: float) -> np.ndarray:
@@ -183,7 +180,9 @@ def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     The draw depends on the seed, the id and the text alone, so a repeated task or run draws the
     same sample, and repeated rows stay or go together.
     """
-    probability = F.get(F.lit(mix.probabilities), _cell(mix.values).cast("int"))
+    # As one text, the table reaches the JVM in one call rather than in one for each cell.
+    table = F.split(F.lit(" ".join(map(repr, mix.probabilities.tolist()))), " ")
+    probability = F.get(table.cast("array<double>"), _cell(mix.values).cast("int"))
     return docs.withColumn("probability", probability).withColumn(
         "sampled", uniform(F.lit(seed), "doc_id", "text") < F.col("probability")
     )

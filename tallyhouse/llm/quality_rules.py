@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import with_fields
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -89,6 +91,14 @@ def _count(values: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(values, condition))
 
 
+def _starts_with_bullet(line: Column) -> Column:
+    return F.ltrim(line).substr(1, 1).isin("-", "*", "•")
+
+
+def _ends_in_ellipsis(line: Column) -> Column:
+    return line.endswith("...") | line.endswith("…")
+
+
 def _starts_of_repeats(windows: Column) -> Column:
     """The positions of the windows that occur twice or more, in order."""
     numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
@@ -139,8 +149,8 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": _count(lines, lambda line: F.ltrim(line).substr(1, 1).isin(*"-*•")),
-            "n_ellipsis_lines": _count(lines, lambda line: line.endswith("...") | line.endswith("…")),
+            "n_bullet_lines": _count(lines, _starts_with_bullet),
+            "n_ellipsis_lines": _count(lines, _ends_in_ellipsis),
         }
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
@@ -157,9 +167,7 @@ def apply_rules(
     Each row is judged by its whole text alone, so repeated rows get the same verdict and no other
     column matters. A null or empty text has counts of zero. Columns of these names are replaced.
     """
-    # Behind a generator the counts are taken once; a later filter cannot copy them into each rule.
-    counts = F.inline(F.array(text_counts(F.col("text"), stop_words)))
     names = F.array(*(F.when(rule.is_broken(), rule.name) for rule in rules))
     broken = F.array_compact(names.cast("array<string>"))
-    counted = docs.drop(*COUNTS).select("*", counts)
+    counted = with_fields(docs, text_counts(F.col("text"), stop_words))
     return counted.withColumns({"broken_rules": broken, "kept": F.size(broken) == 0})

@@ -7,7 +7,6 @@ empty table gives an empty table. Where a step changes a text, it brings ``n_cha
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +51,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the passages of the folder's ``benchmark`` out of the texts. All rows stay."""
+    """Cut the passages of the folder's ``benchmark`` out of the texts.
+
+    A document that consists of nothing else goes. Texts without words stay as they are.
+    """
     benchmark = read_as_stored(spark, data_dir, "benchmark")
-    return _rewritten(docs, partial(find_contamination, benchmark=benchmark), "clean_text")
+
+    def search(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark).where("n_hit = 0 OR n_hit < n_words")
+
+    return _rewritten(docs, search, "clean_text")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -149,7 +149,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """``context_limit, docs_cut, tokens_kept, tokens_lost``, for limits that need not be lengths."""
+    """``context_limit, docs_cut, tokens_kept, tokens_lost``, for any limits."""
     limit = F.col("context_limit")
 
     def beyond(suffix_sum: str) -> Column:

@@ -41,6 +41,10 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> Dat
     return docs.withColumns({name: F.lit("clash") for name in clashing})
 
 
+def table(spark: SparkSession, data_dir: Path, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def assert_corpus_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
     connection = duckdb.connect()
     for name in ("documents", "benchmark", "pages"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.compression_classifier import fit_compression_classifier, score_quality
 from tallyhouse.llm.sampling import held_out, labelled_sample
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words
 from tests.support.compare import assert_rows
 
 EXAMPLES = "text string, quality int"
@@ -28,10 +28,11 @@ def test_held_out_documents_are_judged_well(spark, samples):
 
 
 def test_held_out_labels_and_row_order_do_not_reach_the_model(spark, samples):
-    docs, labels = (spark.read.parquet(f"{samples}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (table(spark, samples / "sf0.01", name) for name in ("documents", "labels"))
     flipped = F.when(held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     one = queries.fit_quality_classifier(docs, labels)
-    other = queries.fit_quality_classifier(docs.repartition(5), labels.withColumn("quality", flipped))
+    labels = labels.withColumn("quality", flipped)
+    other = queries.fit_quality_classifier(docs.repartition(5), labels)
     assert (one.good, one.bad, list(one.slopes)) == (other.good, other.bad, list(other.slopes))
 
 

@@ -21,12 +21,16 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 4), min_size=1, max_size=5))
+@given(
+    symbols=st.lists(st.integers(1, 3), max_size=150),
+    phrase=st.lists(st.integers(1, 4), min_size=1, max_size=5),
+)
 def test_the_index_finds_every_occurrence(symbols, phrase):
     symbols = [4, *symbols]
     index = FMIndex(np.array(symbols), sample_every=7)
     _, starts = index.find(np.array([[*phrase, -1]]), np.array([len(phrase)]))
-    assert sorted(starts) == [n for n in range(len(symbols)) if symbols[n:][: len(phrase)] == phrase]
+    expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
+    assert sorted(starts) == expected
 
 
 def by_hand(rows, items):
@@ -58,7 +62,7 @@ def test_findings_match_brute_force(spark, sizes):
     items += [(20, None), (21, "?!"), (None, "no id at all"), (22, "zözö")]
     head, tail = " ".join(passages[0].split()[:9]), " ".join(passages[0].split()[9:18])
     texts = [
-        *(f"{prose(random, 20)} {edited(random, text, n % 3)}" for n, text in enumerate(passages * 3)),
+        *(f"{prose(random, 20)} {edited(random, text, n)}" for text in passages for n in range(3)),
         *(head, tail, f"{passages[1]}; {passages[2]}", passages[4].title().replace(" ", "_")),
         *("short, ÉCOLE", "short école", "No id at all!", f"{prose(random, 30_000)} {passages[5]}"),
         *ODD_TEXTS,

@@ -45,7 +45,8 @@ def tangled_corpus():
         *ODD_TEXTS * 2,
     ]
     random.shuffle(texts)
-    return [*enumerate(texts), *[(900, "twice")] * 2, (900, "other"), (None, family), (None, "no id")]
+    odd_ids = [(900, "twice"), (900, "twice"), (900, "other"), (None, family), (None, "no id")]
+    return [*enumerate(texts), *odd_ids]
 
 
 @pytest.mark.parametrize("percent, group_members", [(80, 256), (80, 5), (50, 20)])

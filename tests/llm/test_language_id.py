@@ -20,7 +20,7 @@ def speak(language, count, seed=0):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(speak(language, 40, seed), language) for language in LANGUAGES for seed in range(1, 20)]
+    rows = [(speak(name, 40, seed), name) for name in LANGUAGES for seed in range(1, 20)]
     rows += [(None, "up"), ("abc", None), ("123", "digits")]
     return fit_language_model(spark.createDataFrame(rows, "text string, lang string"), steps=80)
 

@@ -20,8 +20,9 @@ def corpus(spark):
 
     source = pick(1, "web", "web", "web", "books", "news", None)
     lang = F.when(source == "web", pick(2, "en", "en", "en", "de")).otherwise(pick(2, "en", "de"))
-    columns = ["id", F.lit("text"), source, lang, pick(3, "art", "art", "law"), pick(4, 10, 50, 300)]
-    return spark.range(30_000).select(*columns).toDF(*(c.split()[0] for c in COLUMNS.split(",")))
+    topic, n_tokens = pick(3, "art", "art", "law"), pick(4, 10, 50, 300)
+    rows = spark.range(30_000).select("id", F.lit("text"), source, lang, topic, n_tokens)
+    return rows.toDF("doc_id", "text", *mixing.DIMENSIONS, "n_tokens")
 
 
 def shares(rows, dimension, weight):

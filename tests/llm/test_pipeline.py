@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyhouse.llm import stages
 from tallyhouse.llm.decontamination import find_contamination
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import edited, prose, table
 from tests.support.compare import assert_rows
 
 CLASHING = ["row", "first", "score", "spans", "secrets", "clean_text", "quality"]
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+LONG = prose(Random(0), 100_000)
 
 
 def full(rows):
@@ -29,11 +30,12 @@ def assert_stage(spark, stage, data_dir, rows, expected):
 
 def test_junk_goes(spark, tmp_path):
     random = Random(1)
-    good = [(n, prose(random, 200)) for n in [*range(60), None]]
+    good = [(n, prose(random, 200)) for n in [*range(60), None]] + [(300, LONG)]
     # Text corrupted on purpose for this test.
     bad = [(n, prose(random, 200).upper().replace(" ", "$$$ ")) for n in range(60, 120)]
     labels = [(n, int(n < 60)) for n in range(10, 110)] + [(10, 1), (11, None), (None, 0)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     rows = [*good, good[0], *bad, (200, None), (201, "")]
     assert_stage(spark, stages.drop_low_quality, tmp_path, rows, [*good, good[0]])
 
@@ -41,26 +43,37 @@ def test_junk_goes(spark, tmp_path):
 def test_one_of_each_group_stays(spark, tmp_path):
     random = Random(2)
     text = prose(random, 300)
-    kept = [(1, edited(random, text, 1)), (5, "same"), (5, "unlike"), (6, ""), (7, ""), (None, None)]
-    copies = [(2, text), (3, text), (None, text), (5, "same")]
+    kept = [(1, edited(random, text, 1)), (5, "same"), (5, "unlike"), (6, "")]
+    kept += [(7, ""), (None, None), (8, LONG)]
+    copies = [(2, text), (3, text), (None, text), (5, "same"), (9, LONG + " more")]
     assert_stage(spark, stages.drop_near_duplicates, tmp_path, kept + copies, kept)
 
 
 def test_benchmark_passages_are_cut_out(spark, tmp_path):
     item = "which of these ten words is the answer to this question"
-    spark.createDataFrame([(1, item)], ["item_id", "text"]).write.parquet(f"{tmp_path}/benchmark.parquet")
-    clean = [(2, "which of these"), (2, "which of these"), (3, None), (None, "")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(2, "which of these"), (2, "which of these"), (3, None), (None, ""), (5, LONG)]
     rows, expected = [(1, f"Quiz: {item.title()}? Go."), *clean], [(1, "Quiz: ? Go."), *clean]
-    assert_stage(spark, stages.cut_benchmark_passages, tmp_path, rows, expected)
+    assert_stage(spark, stages.cut_benchmark_passages, tmp_path, [*rows, (4, f"{item}?")], expected)
 
 
 def test_secrets_are_redacted(spark, tmp_path):
-    clean = [(2, "a token of thanks"), (3, None), (None, "")]
+    clean = [(2, "a token of thanks"), (3, None), (None, ""), (4, LONG)]
     # The password is made up for this test.
     rows, expected = [(1, "password: made-up-pw"), *clean], [(1, "password: [REDACTED]"), *clean]
     assert_stage(spark, stages.redact_secrets, tmp_path, rows * 2, expected * 2)
 
 
+def test_the_mix_copes_with_odd_rows(spark, tmp_path):
+    rows = [*((n, "ten " * 10) for n in range(400)), (1, "ten " * 10), (None, None), (400, LONG)]
+    docs = spark.createDataFrame(full(rows), COLUMNS).withColumn("probability", F.lit("clash"))
+    drawn = stages.mix_sources(spark, docs, str(tmp_path)).collect()
+    assert drawn and {row[:5] for row in drawn} <= set(full(rows))
+    assert sum(row.doc_id == 1 for row in drawn) in (0, 2)
+    assert all(0 < row.probability <= 1 for row in drawn)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_no_documents(spark, samples, stage):
     assert_rows(stage(spark, spark.createDataFrame([], COLUMNS), str(samples / "sf0.001")), [])
@@ -69,7 +82,7 @@ def test_no_documents(spark, samples, stage):
 def test_the_whole_pipeline(spark, samples):
     data_dir = samples / "sf0.01"
     result = corpus_pipeline.run(spark, str(data_dir))
-    labels, benchmark = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("labels", "benchmark"))
+    labels, benchmark = (table(spark, data_dir, name) for name in ("labels", "benchmark"))
     rows = result.join(labels, "doc_id", "left").collect()
     assert 300 < len(rows) == len({row.text for row in rows}) < 500
     assert sum(row.quality == 0 for row in rows) <= 2

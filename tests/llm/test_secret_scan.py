@@ -15,7 +15,8 @@ from tallyhouse.llm.secret_scan import clearing_cutoffs, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(?i)(password|passwd|secret|token|api_?key)"
+ASSIGN = NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
@@ -70,7 +71,8 @@ def test_the_cutoff_loosens_with_the_share_of_plain_tokens(spark):
 
 def test_redaction(spark):
     random = Random(4)
-    texts = [f'😀 token = "{key(random, "hex", 40)}" ok', f"use {key(random, 'base62', 40)}.", "fine", None]
+    known, unknown = key(random, "hex", 40), key(random, "base62", 40)
+    texts = [f'😀 token = "{known}" ok', f"use {unknown}.", "fine", None]
     rows = scan_secrets(documents(spark, enumerate(texts))).collect()
     assert [row.redacted_text for row in rows] == [
         '😀 token = "[REDACTED]" ok',
@@ -85,7 +87,8 @@ def test_redaction(spark):
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_p_values_of_random_keys_are_about_uniform(encoding):
     random = Random(5)
-    values = [randomness.randomness_p_value(key(random, encoding, 40), encoding) for _ in range(1000)]
+    keys = (key(random, encoding, 40) for _ in range(1000))
+    values = [randomness.randomness_p_value(token, encoding) for token in keys]
     assert sum(p < 0.01 for p in values) <= 25 and 430 <= sum(p < 0.5 for p in values) <= 570
 
 

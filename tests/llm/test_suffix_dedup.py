@@ -38,6 +38,9 @@ def tangled_corpus(length):
         start = random.randrange(len(source))
         return source[start : start + random.randint(length // 2, 3 * length)]
 
+    def stutter():
+        return f"{random.choice('mno')}t " * random.randint(5, 90)
+
     def planted(size):
         passage = random.randbytes(size).hex()[:size]
         return [f"{prose(random, 30)}<{passage}>{prose(random, 30)}", f"({passage})", passage]
@@ -50,11 +53,12 @@ def tangled_corpus(length):
         *("".join(excerpt() for _ in range(4)) for _ in range(40)),
         *(text for size in range(length - 2, length + 3) for text in planted(size)),
         *("z" * length, "y" * (length + 1), "ab" * length, "q" + "ab" * (length // 2) + "r"),
-        *("".join(f"{random.choice('mno')}t " * random.randint(5, 90) for _ in "123") for _ in "1234"),
+        *(stutter() + stutter() + stutter() for _ in range(4)),
         *("".join(random.choices("01", [30, 1], k=4 * length)) for _ in range(6)),
         *ODD_TEXTS,
     ]
-    odd_ids = [(-1, twice), (-1, twice), (-1, excerpt()), (None, excerpt()), (None, prose(random, 99))]
+    odd_ids = [(-1, twice), (-1, twice), (-1, excerpt())]
+    odd_ids += [(None, excerpt()), (None, prose(random, 99))]
     return [*enumerate(texts), *odd_ids]
 
 

@@ -47,9 +47,10 @@ def test_histogram_quantiles_and_truncated_totals(spark, length_of):
         [(0.0, 0), (0.5, lengths[len(lengths) // 2]), (1.0, lengths[-1])],
     )
     limits = range(0, lengths[-1] + 9, 4)
+    cut = {limit: sum(length > limit for length in lengths) for limit in limits}
     assert_rows(
         token_lengths.truncated_totals(histogram, limits),
-        [(n, sum(length > n for length in lengths), kept(n), sum(lengths) - kept(n)) for n in limits],
+        [(n, cut[n], kept(n), sum(lengths) - kept(n)) for n in limits],
     )
 
 

@@ -83,7 +83,8 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     assert gzip.decompress(packed) == stream
 
     second = warc.read_index(spark, f"{tmp_path}/out").where(F.col("offset") == index[1]["offset"])
-    assert_rows(warc.read_records(second).select("fields.folded", "payload"), [("a b", b"\r\n\r\n")])
+    fetched = warc.read_records(second).select("fields.folded", "payload")
+    assert_rows(fetched, [("a b", b"\r\n\r\n")])
 
 
 def test_a_damaged_archive_fails_by_name_and_leaves_no_index(spark, tmp_path):
