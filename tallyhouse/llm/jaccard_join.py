@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles by a token-group matrix (Li, Yu and Koudas, 2021).
 
-1. Equal sets are collapsed, and similar ones are partitioned into groups of bounded size.
+1. Interchangeable sets are collapsed, and similar ones are partitioned into groups of bounded size.
 2. Each group stores the union of its members' tokens, its row of the matrix, and its members as
    bitmaps over that union.
 3. A document's overlap with a group's union bounds its overlap with every member.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, owners_of, ranges
 from tallyhouse.llm.shingle_sets import shingle_sets
 from tallyhouse.operators.graph import component_labels
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, stack
 from tallyhouse.scratch import Workspace, materialise
 
 SHINGLE_WORDS = 5
@@ -197,6 +197,25 @@ def _identity(doc_id: Column, text_hash: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _with_components(work: Workspace, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n_links`` for sets whose rows have links, and their component's ``first`` row."""
+    labels = component_labels(links.select("set_id", "hub").toDF("a", "b"))
+    counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    # Two rows of one set have just its shared shingles in common.
+    overlap = F.size("shared").cast("long")
+    are_alike = 100 * overlap >= percent * (2 * F.col("size") - overlap)
+    n_links = F.zeroifnull("n_links") + F.when(are_alike, F.col("copies") - 1).otherwise(0)
+    labelled = work.write(
+        sets.join(labels.toDF("set_id", "label"), "set_id", "left")
+        .join(counts, "set_id", "left")
+        .withColumns({"label": F.coalesce("label", "set_id"), "n_links": n_links})
+        .select("set_id", "first", "label", "n_links")
+        .where(F.col("n_links") > 0)
+    )
+    firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
+    return lookup_join(labelled.drop("first"), firsts, ["label"])
+
+
 def _join(docs: DataFrame, width: int, percent: int, group_members: int) -> DataFrame:
     """``doc_id, text_hash, size, n_links`` for each row, and the ``first`` row of its component."""
     if not 0 < percent <= 100:
@@ -213,24 +232,11 @@ def _join(docs: DataFrame, width: int, percent: int, group_members: int) -> Data
         matrix = work.write(_token_group_matrix(_grouped(sets, group_members)))
         links = work.write(_link_sets(matrix, work.write(_meetings(matrix)), percent))
 
-        labels = component_labels(links.select("set_id", "hub").toDF("a", "b"))
-        counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-        labelled = work.write(
-            sets.join(labels.toDF("set_id", "label"), "set_id", "left")
-            .join(counts, "set_id", "left")
-            .select(
-                "set_id",
-                "first",
-                F.coalesce("label", "set_id").alias("label"),
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            )
-        )
-        firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
-        named = lookup_join(labelled.drop("first"), firsts, ["label"])
-        kept = ["doc_id", "text_hash", "size"]
-        linked = rows.join(named, "set_id").select(*kept, "n_links", "first")
-        alone = rows.where(F.col("set_id").isNull()).select(*kept, F.lit(0), row)
-        return materialise(linked.union(alone))
+        linked = _with_components(work, sets, links, percent)
+        figures = F.zeroifnull("n_links").alias("n_links"), F.coalesce("first", row).alias("first")
+        could_link = F.col("set_id").isNotNull()
+        parts = [rows.where(could_link).join(linked, "set_id", "left"), rows.where(~could_link)]
+        return materialise(stack(parts).select("doc_id", "text_hash", "size", *figures))
 
 
 def jaccard_components(

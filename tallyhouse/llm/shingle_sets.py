@@ -142,7 +142,7 @@ class _Census:
             shared, commonness = hashes[own][by_rarity].view(np.int64), grades[own][by_rarity]
             n_rarest = n_shared[row] - least_overlap[row] + 1
             rows[row] |= {
-                "set_id": xxh3_128_hexdigest(hashes[own].tobytes()),
+                "set_id": xxh3_128_hexdigest(np.append(shared, sizes[row]).tobytes()),
                 "shared": shared,
                 "n_rarest": n_rarest,
                 "signature": shared[np.searchsorted(commonness, commonness[n_rarest - 1])],
@@ -155,11 +155,12 @@ def shingle_sets(
 ) -> DataFrame:
     """``doc_id, text_hash, size`` for each row, and more where ``percent`` of the set is shared.
 
-    Only such a set can reach that similarity with another. It also gets a ``set_id``, which equal
-    sets have in common, and its ``shared`` shingles in an order, rare ones first, that holds
-    throughout the corpus. Two sets of that similarity must meet within the first ``n_rarest`` of
-    each. The ``signature`` is a min-hash over the shingles as common as the last of those, so it
-    ignores a near copy's own edits and is the same for most of a family.
+    Only such a set can reach that similarity with another. Its ``shared`` shingles come in an
+    order, rare ones first, that holds throughout the corpus; two sets of that similarity must meet
+    within the first ``n_rarest`` of each. The ``signature`` is a min-hash over the shingles as
+    common as the last of those, so it ignores a near copy's own edits and is the same for most of a
+    family. Sets of equal size and equal shared shingles relate alike to all others, and have one
+    ``set_id``: exact copies do, and so do forms that differ only in a serial number.
     """
     text_bytes = docs.agg(F.sum(F.octet_length(F.concat_ws("", "text")) + 64)).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

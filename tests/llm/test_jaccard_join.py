@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.jaccard_join import jaccard_components
+from tallyhouse.llm.shingle_sets import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 from tests.support.compare import assert_rows
 
@@ -35,10 +36,13 @@ def tangled_corpus():
     random = Random(7)
     family, passage, long = prose(random, 150), prose(random, 60), prose(random, 20_000)
     ribbon, numbered = words(random, 400), [f"w{n}" for n in range(105)]
+    forms = [[" ".join(words(random, size)) for _ in range(2)] for size in (18, 23, 40)]
     texts = [
         *(edited(random, family, random.randint(0, 6)) for _ in range(80)),
         *(f"{passage} {prose(random, random.randint(1, 40))}" for _ in range(60)),
         *(" ".join(ribbon[start : start + 100]) for start in range(0, 300, 9)),
+        *(f"{before} no{len(before)}-{n} {after}" for before, after in forms for n in range(9)),
+        " ".join(forms[1]),
         *(" ".join(numbered[:size]) for size in (84, 104, 105)),
         *(long, edited(random, long, 100), family.replace(" ", "\t\n").replace("the", "THE")),
         *("a b c", "A  B\nC", "a b", "a b c d", "é", "É", "a a a a a", "a a a a a a a", "a a a a"),
@@ -64,5 +68,11 @@ def test_the_query_matches_brute_force(spark, samples):
     assert_rows(queries.near_duplicate_components(spark, str(samples / "sf0.001")), expected)
 
 
+def test_a_form_with_serial_numbers_is_one_set(spark):
+    form = prose(Random(8), 100)
+    docs = documents(spark, [(n, f"{form} invoice-{n} {form[::-1]}") for n in range(2000)])
+    assert shingle_sets(docs, 5, 80).select("set_id").distinct().count() == 1
+
+
 def test_no_documents(spark):
     assert_rows(jaccard_components(documents(spark, [])), [])
