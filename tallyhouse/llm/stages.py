@@ -34,11 +34,12 @@ def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], new:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a classifier fitted to the folder's ``labels`` accepts.
+    """Keep what a classifier fitted to the folder's ``documents`` and ``labels`` accepts.
 
     Null and empty texts go. Without any labels, all other documents stay.
     """
-    classifier = fit_quality_classifier(docs, read_as_stored(spark, data_dir, "labels"))
+    examples, labels = (read_as_stored(spark, data_dir, name) for name in ("documents", "labels"))
+    classifier = fit_quality_classifier(examples, labels)
     return docs.where(classifier.score("text") >= ACCEPT_FROM)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyhouse.llm import stages
 from tallyhouse.llm.decontamination import find_contamination
-from tests.llm.corpus import edited, prose, table
+from tests.llm.corpus import documents, edited, prose, table
 from tests.support.compare import assert_rows
 
 CLASHING = ["row", "first", "score", "spans", "secrets", "clean_text", "quality"]
@@ -37,6 +37,7 @@ def test_junk_goes(spark, tmp_path):
     labels = spark.createDataFrame(labels, "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     rows = [*good, good[0], *bad, (200, None), (201, "")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert_stage(spark, stages.drop_low_quality, tmp_path, rows, [*good, good[0]])
 
 
