@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_function
-from tallyhouse.llm.sampling import ClassSample, labelled_sample
+from tallyhouse.llm.sampling import ClassSample, labelled_sample, uniform
+from tallyhouse.operators.joins import stack
+from tallyhouse.scratch import Workspace
 
 ACCEPT_FROM = 0.3
+TEXTS_PER_CLASS = 2000
 EXCERPT_CHARS = 4096
 PIECE_BYTES = 512
 _LEVEL = 3
@@ -59,6 +62,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _smoothed_share(good: int, bad: int) -> float:
+    return (good + 1) / (good + bad + 2)
+
+
 def _calibrate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps. A slight ridge keeps separable classes finite."""
     ridge = np.array([1, 1e-4, 1e-4])
@@ -98,32 +105,52 @@ class CompressionClassifier:
 def fit_compression_classifier(
     examples: DataFrame,
     label: str = "quality",
-    texts_per_class: int = 2000,
+    texts_per_class: int = TEXTS_PER_CLASS,
     dictionary_bytes: int = 110_000,
+    good_share: float | None = None,
 ) -> CompressionClassifier:
     """Learn from the ``text`` of rows whose ``label`` is 1 (good) or 0 (bad).
 
     At most ``texts_per_class`` distinct texts of each class are used, and of each at most
     ``EXCERPT_CHARS`` characters: half for its dictionary, and half for the calibration, which
-    weighs the classes by their numbers among all examples. Rows with another label or no text are
-    left out. If a class has fewer than two texts, every text scores the share of good examples.
+    weighs the classes as they are among all examples, or by ``good_share``. Rows with another label
+    or no text are left out. If a class has fewer than two texts, every text scores that share.
     """
     known = examples.where(F.col(label).isin(0, 1))
     sample = labelled_sample(known, label, texts_per_class, EXCERPT_CHARS)
     bad, good = (sample.get(value, ClassSample([], 0)) for value in (0, 1))
+    good_share = good_share or _smoothed_share(good.population, bad.population)
     if min(len(good.texts), len(bad.texts)) < 2:
-        odds = (good.population + 1) / (bad.population + 1)
+        odds = good_share / (1 - good_share)
         return CompressionClassifier(b"", b"", np.array([0, 0, np.log(odds)]))
 
     dictionaries = [_build_dictionary(side.texts[::2], dictionary_bytes) for side in (good, bad)]
     unseen_good, unseen_bad = good.texts[1::2], bad.texts[1::2]
     counts = np.array([len(unseen_good), len(unseen_bad)])
-    weights = np.repeat(np.array([good.population, bad.population]) / counts, counts)
+    weights = np.repeat(np.array([good_share, 1 - good_share]) / counts, counts)
     features = _features(*dictionaries, unseen_good + unseen_bad)
     slopes = _calibrate(features, np.repeat([1, 0], counts), weights / weights.mean())
     return CompressionClassifier(*dictionaries, slopes)
 
 
+def fit_from_labels(
+    docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS
+) -> CompressionClassifier:
+    """Like :func:`fit_compression_classifier`, with ``doc_id, quality`` in a table of their own.
+
+    At most ``texts_per_class`` ids of each class are drawn first and broadcast, so no text is
+    shuffled to meet its label.
+    """
+    known = labels.select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "semi")
+    with Workspace(docs.sparkSession) as work:
+        known = work.write(known.distinct())
+        good, bad = (known.where(F.col("quality") == value) for value in (1, 0))
+        drawn = stack(ids.orderBy(uniform("doc_id")).limit(texts_per_class) for ids in (good, bad))
+        examples = work.write(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+        share = _smoothed_share(good.count(), bad.count())
+        return fit_compression_classifier(examples, "quality", texts_per_class, good_share=share)
+
+
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Add, or replace, ``score``. It depends on the text alone, so repeated rows agree."""
     return docs.withColumn("score", classifier.score("text"))

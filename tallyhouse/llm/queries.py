@@ -14,7 +14,7 @@ from tallyhouse.llm import mixing, quality_rules, secret_scan, warc
 from tallyhouse.llm.compression_classifier import (
     ACCEPT_FROM,
     CompressionClassifier,
-    fit_compression_classifier,
+    fit_from_labels,
     score_quality,
 )
 from tallyhouse.llm.decontamination import find_contamination
@@ -71,10 +71,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
     """Learn from the labelled documents that are not held out."""
-    known = labels.select("doc_id", "quality").where(~held_out()).dropna().distinct()
-    with Workspace(docs.sparkSession) as work:
-        examples = docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
-        return fit_compression_classifier(work.write(examples))
+    return fit_from_labels(docs, labels.where(~held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
