@@ -15,7 +15,8 @@ from tallyhouse.sources.schemas import Columns, ddl
 from tallyhouse.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "spark.tallyhouse.streams.interval"
-# Spark would otherwise pass over a file that is a week older than the newest it has seen.
+# Spark forgets, and from then on passes over, files that are this much older than the newest one.
+FILE_AGE_SETTING = "spark.tallyhouse.streams.maxFileAge"
 ANY_FILE_AGE = "36500d"
 # A backlog is worked off in batches of this size, so that a failure undoes only so much.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -26,7 +27,9 @@ def landed_rows(
 ) -> DataFrame:
     """A stream of the Parquet files that land in or under ``folder``, oldest first."""
     # Subfolders are not given by wildcard, or Spark would read files repeatedly if a name has "[".
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    reader = spark.readStream.options(
+        maxFileAge=spark.conf.get(FILE_AGE_SETTING, ANY_FILE_AGE), recursiveFileLookup=True
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

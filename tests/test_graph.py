@@ -1,10 +1,14 @@
 """Clusters and distances against brute force, and on long chains and crowded ties."""
 
+from datetime import datetime
 from random import Random
 
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import graph
+from tallyhouse.plans import keys
+from tallyhouse.sources.schemas import ACCESS_LOG
+from tests.support.awkward import write_tables
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
@@ -70,13 +74,26 @@ def test_a_long_chain_takes_few_contractions(spark, monkeypatch):
     assert max(levels) <= 20
 
 
-def test_a_huge_tie_at_the_end_of_a_chain(spark):
-    links = [f"c{n:02d}" for n in range(12)]
-    crowd = spark.range(50_000).select(F.concat(F.lit("m"), "id"), F.lit("crowd"))
-    ties = frame(spark, TIES, chain(links) | {(links[-1], "crowd")}).union(crowd)
-    assert_rows(graph.clusters(ties).groupBy("cluster_id").count(), [("c00", 50_012)])
-    found = graph.distances(ties, frame(spark, {"member": "string"}, [("c00",)]))
-    assert_rows(found.groupBy("hops").count(), [*((hops, 1) for hops in range(12)), (12, 50_000)])
+def test_the_queries_follow_a_chain_of_accounts_into_a_huge_one(spark, tmp_path):
+    owners, noon = [f"c{n:02d}" for n in range(12)], datetime(2022, 5, 2, 12)
+    links = [(account, owner) for owner, account in chain(owners)]
+    links += [("crowd", owner) for owner in (owners[-1], *(f"m{n}" for n in range(60_000)))]
+    requests = [
+        {"ts": noon, "owner_id": owner, "key_id": f"key-{owner}", "log_date": noon.date()}
+        for owner in ("c00", "m7")
+    ]
+    tables = {
+        "account_owners": links,
+        "access_keys": [("key-c00", None, None, datetime(2022, 1, 1))],
+        "access_log": [tuple(map(request.get, ACCESS_LOG)) for request in requests],
+    }
+    data_dir = write_tables(tmp_path, tables)
+
+    clusters = keys.identity_clusters(spark, data_dir)
+    assert_rows(clusters.groupBy("cluster_id", "cluster_size").count(), [("c00", 60_012, 60_012)])
+    assert_rows(keys.weekly_active_clusters(spark, data_dir), [(noon.date(), 2, 1, 2)])
+    exposure = keys.revoked_key_exposure(spark, data_dir).groupBy("hops").count()
+    assert_rows(exposure, [*((hops, 1) for hops in range(12)), (12, 60_000)])
 
 
 def test_graphs_without_ties_or_sources(spark):
