@@ -7,7 +7,7 @@ anchors. So wherever the bytes of a segment occur again, they are a segment ther
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -46,8 +46,12 @@ def cut_segments(
     return owners[:-1][inside], starts[:-1][inside], ends[inside]
 
 
-def fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each range."""
+def pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The bytes of each range."""
     raw = data.tobytes()
-    pieces: Iterable[bytes] = (raw[a:b] for a, b in zip(starts.tolist(), ends.tolist()))
-    return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
+    return (raw[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
+def fingerprints(strings: Iterable[bytes]) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64).view(np.int64)

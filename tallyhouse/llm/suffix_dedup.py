@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     flat_bytes,
-    merge_spans,
     owners_of,
     ranges,
     row_slices,
@@ -32,7 +31,7 @@ from tallyhouse.llm.arrays import (
     text_function,
     without_spans,
 )
-from tallyhouse.llm.segments import cut_segments, fingerprints
+from tallyhouse.llm.segments import cut_segments, fingerprints, pieces
 from tallyhouse.operators.joins import lookup_join, stack
 from tallyhouse.scratch import Workspace, materialise
 
@@ -94,7 +93,7 @@ def _segment_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for docs in _sliced(batches):
         data, bounds = flat_bytes(docs["text"])
         owners, starts, ends = cut_segments(data, bounds, radius=max(length // 10, 1))
-        prints = fingerprints(data, starts, ends)
+        prints = fingerprints(pieces(data, starts, ends))
         starts, ends = starts - bounds[owners], ends - bounds[owners]
 
         # Between two neighbours, and at both ends of a text, lies a gap that no segment fits into.
@@ -114,6 +113,8 @@ def _segment_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             picked = {name: values[chosen] for name, values in fields.items()}
             yield _rows(docs, owners[chosen], known, **picked)
 
+        # Gaps overlap inside a long segment. A window there belongs to the later one.
+        gap_ends[gap_before] = np.minimum(gap_ends[gap_before], starts + length)
         bare = np.flatnonzero(gap_ends - gap_starts >= length)
         blank = dict.fromkeys(("position", "room_before", "room_after"), np.zeros(len(bare)))
         owners = owners_of(counts + 1)[bare]
@@ -210,26 +211,53 @@ def _open_stretches(windows: DataFrame, length: int) -> DataFrame:
     return matching.select(*_KEY, start.alias("start"), end.alias("end"))
 
 
-def _window_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each document's ``spans``, with runs of known repeats as one row."""
+def _excerpt_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each of the documents' ``spans`` with its bytes as ``text``."""
     for docs in _sliced(batches):
         data, bounds = flat_bytes(docs["text"])
-        firsts, ends = (field.to_numpy() for field in docs["spans"].flatten().flatten())
-        shifts = np.repeat(bounds[:-1], docs["spans"].value_lengths())
-        # Spans may overlap, and a window that was taken twice would seem to be repeated.
-        firsts, stops = merge_spans(shifts + firsts, shifts + ends - length + 1)
-        places = ranges(firsts, stops - firsts)
-        owners = np.searchsorted(bounds, places, "right") - 1
-        starts = places - bounds[owners]
-        prints = fingerprints(data, places, places + length)
+        owners = owners_of(docs["spans"].value_lengths().to_numpy())
+        starts, ends = (field.to_numpy() for field in docs["spans"].flatten().flatten())
+        excerpts = list(pieces(data, bounds[owners] + starts, bounds[owners] + ends))
+        prints = fingerprints(excerpts)
+        rows = _rows(docs, owners, False, start=starts, end=ends, fingerprint=prints)
+        yield rows.append_column("text", pa.array(excerpts, pa.binary()))
+
+
+def _window_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of the excerpts, with each run of known repeats as one row."""
+    for excerpts in _sliced(batches):
+        data, bounds = flat_bytes(excerpts["text"])
+        counts = np.diff(bounds) - length + 1
+        owners, places = owners_of(counts), ranges(bounds[:-1], counts)
+        starts = ranges(excerpts["start"].to_numpy(), counts)
+        prints = fingerprints(pieces(data, places, places + length))
 
         asks, known = _local_repeats(prints)
         asking = {"start": starts[asks], "end": starts[asks] + length, "fingerprint": prints[asks]}
-        yield _rows(docs, owners[asks], False, **asking)
+        yield _rows(excerpts, owners[asks], False, **asking)
         owners, starts = owners[known], starts[known]
         opens = starts_run(owners) | starts_run(starts - np.arange(len(starts)))
         closes = np.roll(opens, -1)
-        yield _rows(docs, owners[opens], True, start=starts[opens], end=starts[closes] + length)
+        yield _rows(excerpts, owners[opens], True, start=starts[opens], end=starts[closes] + length)
+
+
+def _checked_spans(work: Workspace, unsure_docs: DataFrame, length: int) -> DataFrame:
+    """The repeated windows within the ``spans`` of the documents, of which no two share a window.
+
+    Copies of a passage give equal excerpts. Those are repeated as a whole, and only one of them
+    is taken apart into windows, for the sake of excerpts that match it in part.
+    """
+    excerpts = work.write(unsure_docs.mapInArrow(_excerpt_rows, f"{_RANGE}, text binary"))
+    distinct = work.write(
+        excerpts.groupBy("fingerprint")
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*_KEY, "start", "text")).alias("one"))
+        .select("fingerprint", "copies", "one.*")
+    )
+    twins = distinct.where(F.col("copies") > 1).select("fingerprint")
+    wholly = work.write(lookup_join(excerpts.drop("text"), twins, ["fingerprint"]))
+    work.free(excerpts)
+    windows = _repeated(distinct.mapInArrow(partial(_window_rows, length), _RANGE))
+    return stack([wholly, work.write(windows.drop("fingerprint"))])
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
@@ -248,11 +276,11 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         proven = _proven_spans(work, segments, length)
 
         windows = work.write(_possible_windows(segments, proven, length))
-        unsure = stack([_open_stretches(windows, length), found.where(is_bare)])
+        unsure = stack([_open_stretches(windows, length), found.where(is_bare).distinct()])
         unsure = work.write(_by_document(unsure))
         work.free(found, segments, windows)
-        checked = texts.join(unsure, _KEY).mapInArrow(partial(_window_rows, length), _RANGE)
-        return materialise(_by_document(_merged(stack([proven, work.write(_repeated(checked))]))))
+        checked = _checked_spans(work, texts.join(unsure, _KEY), length)
+        return materialise(_by_document(_merged(stack([proven, checked]))))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
