@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
@@ -54,13 +54,17 @@ def _store(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load: str) ->
     warehouse.open(spec).overwrite_partitions(rows.withColumn("load", F.lit(load)))
 
 
+def _latest_sound_event() -> Column:
+    return F.max(F.when(F.col("bad_lines") == 0, F.col("latest_ts")))
+
+
 def load_lines(
     warehouse: Warehouse, lines: DataFrame, load: str, path_filter: str | None = BROKER_API_FILTER
-) -> None:
+) -> datetime | None:
     """Store the requests of the sound files among ``lines``, and record the other files.
 
     Every file's summary is stored last. Doing all this again under the same ``load`` name replaces
-    what it wrote before.
+    what it wrote before. Returns the latest event time in the sound files, whatever the path.
     """
     with (
         staged(events.screen_lines(lines, path_filter)) as screened,
@@ -69,14 +73,16 @@ def load_lines(
         accepted = events.in_sound_files(screened, summaries)
         requests = events.flatten_requests(accepted, "file_key", "line_no")
         rejects = events.rejected_files(summaries)
-        run_together(
+        results = run_together(
             warehouse.spark,
             {
                 "requests": lambda: _store(warehouse, tables.HTTP_LOG, requests, load),
                 "rejects": lambda: _store(warehouse, tables.REJECTED_FILES, rejects, load),
+                "latest_ts": lambda: summaries.agg(_latest_sound_event()).first()[0],
             },
         )
         _store(warehouse, tables.FILE_SUMMARIES, summaries, load)
+    return results["latest_ts"]
 
 
 def load_pending_days(
@@ -97,13 +103,17 @@ def load_pending_days(
     if not days:
         log.info("no closed folder is pending under %s", log_root)
         return None
-    done = dict(summaries.read_partitions(days).groupBy("partition_date").count().collect())
-    undone = (day for day in days if day not in done or done[day] != len(files.sizes(day)))
-    for step in batched(undone, days_per_step):
+    recorded = summaries.read_partitions(days).groupBy("partition_date")
+    done = {
+        day: latest_ts
+        for day, count, latest_ts in recorded.agg(F.count("*"), _latest_sound_event()).collect()
+        if count == len(files.sizes(day))
+    }
+    times = list(done.values())
+    for step in batched((day for day in days if day not in done), days_per_step):
         log.info("loading %d folders, %s to %s", len(step), step[0], step[-1])
-        load_lines(warehouse, files.lines(step), DAILY_LOAD, path_filter)
-    accepted = summaries.read_partitions(days).where(F.col("bad_lines") == 0)
-    return Progress(days[-1], accepted.agg(F.max("latest_ts")).first()[0])
+        times.append(load_lines(warehouse, files.lines(step), DAILY_LOAD, path_filter))
+    return Progress(days[-1], max(filter(None, times), default=None))
 
 
 def advance_checkpoint(warehouse: Warehouse, progress: Progress) -> None:

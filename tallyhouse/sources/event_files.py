@@ -117,9 +117,7 @@ class EventFiles:
     def files(self, after: date | None = None) -> DataFrame:
         """The ``file_key`` of every file in the :meth:`folders`. Executors list them."""
         keys = [self.folder_key(day) for day in self.folders(after)]
-        tasks = max(min(len(keys), self.spark.sparkContext.defaultParallelism), 1)
-        key = F.get(F.split(F.lit("\0".join(keys)), "\0"), F.col("id").cast("int"))
-        folders = self.spark.range(len(keys), numPartitions=tasks).select(key.alias("folder"))
+        folders = self._dealt_out(keys, self.spark.sparkContext.defaultParallelism)
         return folders.mapInArrow(partial(_list_folders, self._bucket), "file_key string")
 
     def lines(self, days: Iterable[date]) -> DataFrame:
@@ -136,8 +134,7 @@ class EventFiles:
         def read(keys: Sequence[str]) -> DataFrame:
             if not keys:
                 return no_rows(self.spark, LOG_LINES)
-            tasks = min(max(cores, total // _BYTES_PER_TASK), len(keys))
-            return self._read(self.spark.createDataFrame(pa.table({"file_key": keys})), tasks)
+            return self._read(self._dealt_out(keys, max(cores, total // _BYTES_PER_TASK)))
 
         # Only one task can unzip a file, but the far slower parsing of a large one is shared out.
         large = read([key for key in sizes if sizes[key] > limit]).hint("rebalance", "line_no")
@@ -146,10 +143,17 @@ class EventFiles:
     def lines_of(self, files: DataFrame) -> DataFrame:
         """Like :meth:`lines`, for a frame or a stream of distinct ``file_key`` rows."""
         tasks = self.spark.sparkContext.defaultParallelism
-        return self._read(files.select("file_key"), tasks).repartition(tasks, "file_key", "line_no")
+        lines = self._read(files.select("file_key").repartition(tasks))
+        return lines.repartition(tasks, "file_key", "line_no")
+
+    def _dealt_out(self, keys: Sequence[str], tasks: int) -> DataFrame:
+        """The keys as rows in so many tasks, without a shuffle."""
+        key = F.get(F.split(F.lit("\0".join(keys)), "\0"), F.col("id").cast("int"))
+        places = self.spark.range(len(keys), numPartitions=max(min(tasks, len(keys)), 1))
+        return places.select(key.alias("file_key"))
 
-    def _read(self, files: DataFrame, tasks: int) -> DataFrame:
-        lines = files.repartition(tasks).mapInArrow(
+    def _read(self, files: DataFrame) -> DataFrame:
+        lines = files.mapInArrow(
             partial(_read_files, self._bucket), "file_key string, line_no bigint, line binary"
         )
         return lines.withColumn("line", F.col("line").cast("string"))
