@@ -3,6 +3,10 @@
 Tokens are summed per cell, a combination of one level of each dimension. Iterative proportional
 fitting (Deming and Stephan, 1940) then finds one factor per level such that the product of a
 cell's factors, capped at 1, is a sampling probability that meets all the marginal targets.
+
+The cells stay a Spark table, so a dimension may have any number of levels, each with its own
+target. Strongly related dimensions would take hundreds of sweeps over that table. Each sweep is
+therefore followed by raking a summary of fixed size, which settles the heavy levels at once.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +26,18 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import owners_of, structs, text_function, with_fields
 from tallyhouse.llm.sampling import uniform
 from tallyhouse.llm.words import split_words
-from tallyhouse.scratch import staged
+from tallyhouse.operators.joins import null_safe_join
+from tallyhouse.scratch import Workspace, materialise
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CELLS = 1_000_000
+SUMMARY_CELLS = 125_000
+TOLERANCE = 1e-6
 N_TOPICS = 8
 _KEYWORD_BYTES = 6
+# Targets that contradict each other would drive weights to infinity.
+_MAX_WEIGHT = 1e100
+# A sweep that leaves this much of the miss has come as close as the targets allow.
+_STALLED = 0.95
 
 Shares = Mapping[str | None, float]
 
@@ -53,75 +64,163 @@ def with_word_profile(docs: DataFrame, n_topics: int = N_TOPICS) -> DataFrame:
     return with_fields(docs, profile("text")).withColumn("topic", F.concat(F.lit("topic"), "topic"))
 
 
-def _reachable(available: np.ndarray, shares: np.ndarray, budget: float) -> np.ndarray:
-    """Deal out a budget by shares. What a level cannot supply goes to the others."""
-    targets, is_open = np.zeros(len(shares)), (shares > 0) & (available > 0)
-    while is_open.any():
-        left = budget - targets[~is_open].sum()
-        targets[is_open] = left * shares[is_open] / shares[is_open].sum()
-        if not (short := targets > available).any():
-            break
-        targets[short] = available[short]
-        is_open &= ~short
-    return targets
-
-
 def rake(
     tokens: np.ndarray,
     levels: Sequence[np.ndarray],
     targets: Sequence[np.ndarray],
+    start: np.ndarray | float = 1.0,
     tolerance: float = 1e-9,
     max_sweeps: int = 2000,
 ) -> tuple[np.ndarray, float]:
-    """Each cell's probability, and the largest miss of a target as a share of all tokens.
+    """Each cell's weight, and the largest miss of a target as a share of all tokens.
 
     ``levels`` gives each cell's level in each dimension, ``targets`` the tokens wanted per level.
+    A weight above 1 draws a cell whole.
     """
-    weights, miss = np.ones(len(tokens)), 0.0
+    weights, miss = start * np.ones(len(tokens)), 0.0
     for _ in range(max_sweeps):
         miss = 0.0
         for level, wanted in zip(levels, targets):
             drawn = np.bincount(level, tokens * np.minimum(weights, 1), len(wanted))
             miss = max(miss, np.abs(drawn - wanted).max() / max(tokens.sum(), 1))
             factors = np.divide(wanted, drawn, out=np.ones(len(wanted)), where=drawn > 0)
-            # Targets that contradict each other would drive weights to infinity.
-            weights = np.minimum(weights * factors[level], 1e100)
+            weights = np.minimum(weights * factors[level], _MAX_WEIGHT)
         if miss <= tolerance:
             break
-    return np.minimum(weights, 1), float(miss)
+    return weights, float(miss)
 
 
-def _level(dimension: str, values: Sequence[str | None]) -> Column:
-    """The place of a row's value among ``values``; all other values share the place after them."""
-    value = F.col(dimension).cast("string")
-    named = {name: place for place, name in enumerate(values) if name is not None}
-    places = F.map_from_arrays(
-        F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<int>")
-    )
-    of_null = values.index(None) if None in values else len(values)
-    return F.when(value.isNull(), of_null).otherwise(F.coalesce(places[value], F.lit(len(values))))
+def _cell(docs: DataFrame, dimensions: Sequence[str]) -> Column:
+    return F.array(*(docs[name].cast("string") for name in dimensions))
 
 
-def _cell(values: Mapping[str, Sequence[str | None]]) -> Column:
-    cell = F.lit(0).cast("long")
-    for dimension, names in values.items():
-        cell = cell * (len(names) + 1) + _level(dimension, names)
-    return cell
+def _place(value: Column, values: Sequence[str | None]) -> Column:
+    """The place of a value among ``values``; all other values share the place after them."""
+    found = F.array_position(F.lit(list(values)).cast("array<string>"), value).cast("int")
+    of_null = values.index(None) if None in values else len(values)
+    return F.when(value.isNull(), of_null).when(found > 0, found - 1).otherwise(len(values))
+
+
+def _named_share(value: Column, shares: Shares) -> Column:
+    return F.lit([*map(float, shares.values()), 0.0])[_place(value, list(shares))]
+
+
+def _per_level(cells: DataFrame, *figures: Column) -> DataFrame:
+    """``axis, value`` and aggregates for each level, where ``axis`` numbers the dimensions."""
+    by_axis = cells.select("*", F.posexplode("cell").alias("axis", "value"))
+    return by_axis.groupBy("axis", "value").agg(*figures)
+
+
+def _drawn() -> Column:
+    return F.sum(F.col("tokens") * F.least("weight", F.lit(1.0)))
+
+
+def _reachable(levels: DataFrame, n_axes: int, budget: float) -> DataFrame:
+    """Add ``wanted``: the budget dealt out by ``share``. What a level lacks goes to the others."""
+    rates, n_short = [0.0] * n_axes, None
+    while True:
+        claim = F.col("share") * F.lit(rates)[F.col("axis")]
+        is_short = claim >= F.col("tokens")
+        left = budget - F.sum(F.when(is_short, F.col("tokens")).otherwise(0))
+        rate = F.zeroifnull(F.try_divide(left, F.sum(F.when(~is_short, F.col("share")))))
+        found = levels.groupBy("axis").agg(rate, F.count_if(is_short)).collect()
+        before, n_short = n_short, sum(count for _, _, count in found)
+        if n_short == before:
+            return levels.withColumn("wanted", F.least(claim, "tokens"))
+        for axis, raised, _ in found:
+            rates[axis] = max(rates[axis], raised)
+
+
+def _with_targets(cells: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """``cell, tokens``, the tokens ``wanted`` of each of its levels, and a ``weight`` of 1."""
+    names = [f"wanted_{axis}" for axis in range(len(levels))]
+    for axis, (of_axis, name) in enumerate(zip(levels, names)):
+        keyed = cells.withColumn("value", F.col("cell")[axis])
+        cells = null_safe_join(keyed, of_axis.toDF("value", name), ["value"])
+    wanted = F.array(names).alias("wanted")
+    return cells.select("cell", "tokens", wanted, F.lit(1.0).alias("weight"))
+
+
+def _rake_axis(axis: int, cells: DataFrame) -> DataFrame:
+    """Scale the weights of every level of one dimension towards its target."""
+    wanted = F.max(F.col("wanted")[axis])
+    # Cells that are drawn whole cannot give more, so a shortfall is asked of the others alone.
+    whole = F.sum(F.when(F.col("weight") >= 1, F.col("tokens")).otherwise(0))
+    factor = (
+        F.when(_drawn() == 0, 1.0)
+        .when(wanted >= F.sum("tokens"), _MAX_WEIGHT)
+        .when(wanted > _drawn(), F.try_divide(wanted - whole, _drawn() - whole))
+    )
+    keyed = cells.withColumn("value", F.col("cell")[axis])
+    factors = keyed.groupBy("value").agg(F.coalesce(factor, wanted / _drawn()).alias("factor"))
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+    scaled = null_safe_join(keyed, factors, ["value"]).withColumn("weight", weight)
+    return scaled.select(cells.columns)
+
 
+def _rake_summary(heaviest: Sequence[Shares], budget: float, cells: DataFrame) -> DataFrame:
+    """Rake blocks of cells to the end, and scale each cell by the factor of its block.
 
-def _heaviest(totals: DataFrame, dimension: str, count: int) -> list[str | None]:
-    weights = totals.groupBy(F.col(dimension).cast("string").alias("value")).sum("n_tokens")
-    ranked = weights.orderBy(F.desc("sum(n_tokens)"), "value")
-    return [row["value"] for row in ranked.limit(count).collect()]
+    A block has one of the ``heaviest`` levels of each dimension, or all the others, and one of
+    four bands of weights around the cap. So their number does not grow with the corpus.
+    """
+    places = [_place(F.col("cell")[axis], list(wanted)) for axis, wanted in enumerate(heaviest)]
+    band = sum((F.col("weight") >= edge).cast("int") for edge in (0.8, 1, 1.25))
+    keyed = cells.withColumn("block", F.array(*places, band))
+    mean = F.try_divide(F.sum(F.col("tokens") * F.col("weight")), F.sum("tokens"))
+    summary = keyed.groupBy("block").agg(F.sum("tokens"), F.coalesce(mean, F.avg("weight")))
+    blocks, tokens, before = summary.toArrow().columns
+
+    levels = pc.list_flatten(blocks).to_numpy().reshape(-1, len(places) + 1).T[:-1]
+    named = [list(wanted.values()) for wanted in heaviest]
+    targets = [np.array([*wanted, max(budget - sum(wanted), 0)]) for wanted in named]
+    before = before.to_numpy()
+    after, _ = rake(tokens.to_numpy(), levels, targets, before)
+    factors = np.divide(after, before, out=np.ones(len(after)), where=before > 0)
+
+    table = cells.sparkSession.createDataFrame(pa.table({"block": blocks, "factor": factors}))
+    weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MAX_WEIGHT))
+    scaled = keyed.join(F.broadcast(table), "block").withColumn("weight", weight)
+    return scaled.select(cells.columns)
+
+
+def _missed_tokens(cells: DataFrame) -> float:
+    """The tokens drawn too many or too few, over all levels of the dimension that fits worst."""
+    miss = F.abs(_drawn() - F.max(F.col("wanted")[F.col("axis")])).alias("miss")
+    by_axis = _per_level(cells, miss).groupBy("axis").sum("miss").collect()
+    return max((tokens for _, tokens in by_axis), default=0.0)
+
+
+def _cells_and_levels(
+    work: Workspace,
+    docs: DataFrame,
+    dimensions: Sequence[str],
+    targets: Mapping[str, Shares],
+    flatten: float,
+) -> tuple[DataFrame, DataFrame]:
+    """Cells and levels with the ``tokens`` that may be drawn, and each level's target ``share``."""
+    is_wanted, share = F.lit(True), F.pow(F.sum("held"), flatten)
+    for name, shares in targets.items():
+        axis = dimensions.index(name)
+        is_wanted &= _named_share(F.col("cell")[axis], shares) > 0
+        share = F.when(F.col("axis") == axis, _named_share(F.col("value"), shares)).otherwise(share)
+    cells = work.write(
+        docs.select(_cell(docs, dimensions).alias("cell"), "n_tokens")
+        .groupBy("cell")
+        .agg(F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("held"))
+        .withColumn("tokens", F.when(is_wanted, F.col("held")))
+    )
+    figures = F.zeroifnull(F.sum("tokens")).alias("tokens"), share.alias("share")
+    return cells, work.write(_per_level(cells, *figures))
 
 
 @dataclass(frozen=True)
 class Mix:
-    """Calibrated sampling probabilities, one for each cell."""
+    """Calibrated sampling probabilities, as a table of ``cell, probability``."""
 
-    values: Mapping[str, Sequence[str | None]]
-    probabilities: np.ndarray
-    miss: float  # the largest distance from a target, as a share of the corpus's tokens
+    dimensions: Sequence[str]
+    probabilities: DataFrame
+    miss: float  # a dimension's largest distance from its targets, as a share of all tokens
 
 
 def fit_mix(
@@ -130,59 +229,58 @@ def fit_mix(
     keep_share: float = 0.5,
     dimensions: Sequence[str] = DIMENSIONS,
     flatten: float = 0.5,
-    max_levels: int = 99,
+    summary_cells: int = SUMMARY_CELLS,
 ) -> Mix:
     """Calibrate probabilities that keep ``keep_share`` of ``n_tokens`` in the target proportions.
 
     ``targets`` gives relative weights for values of a dimension; values it does not name are not
-    drawn. A dimension without targets gets its own token shares raised to the power ``flatten``,
-    with the values beyond its ``max_levels`` heaviest as one further level. Null is a value like
-    any other, and null tokens are 0. No document is drawn twice, so a level that cannot fill its
-    share gives all it has and the others make up for it. Targets that contradict each other are
-    approached as far as possible, with a warning.
+    drawn. In a dimension without targets, every value gets its own token share raised to the power
+    ``flatten``. Null is a value like any other, and null tokens are 0. No document is drawn twice,
+    so a level that cannot fill its share gives all it has and the others make up for it. Targets
+    that contradict each other are approached as far as possible, with a warning. ``summary_cells``
+    bounds the summary that speeds the fit up; it has no part in the targets.
     """
-    targets = targets or {}
-    if not 0 <= keep_share <= 1 or set(targets).difference(dimensions):
+    targets, axes = targets or {}, range(len(dimensions))
+    if not 0 <= keep_share <= 1 or not dimensions or set(targets).difference(dimensions):
         raise ValueError("keep_share must lie in [0, 1], and targets must name dimensions")
-    tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")
-    with staged(docs.groupBy(*dimensions).agg(tokens)) as totals:
-        values = {
-            name: list(targets[name]) if name in targets else _heaviest(totals, name, max_levels)
-            for name in dimensions
-        }
-        shape = [len(names) + 1 for names in values.values()]
-        if math.prod(shape) > MAX_CELLS:
-            raise ValueError(f"the targets make more than {MAX_CELLS} cells")
-        available = np.zeros(math.prod(shape))
-        for cell, total in totals.groupBy(_cell(values)).sum("n_tokens").collect():
-            available[cell] = total
-
-    levels = np.unravel_index(np.arange(len(available)), shape)
-    shares, is_wanted = [], np.ones(len(available), bool)
-    for name, level in zip(dimensions, levels):
-        if name in targets:
-            shares.append(np.array([*targets[name].values(), 0], float))
-            is_wanted &= shares[-1][level] > 0
-        else:
-            shares.append(np.bincount(level, available) ** flatten)
-    usable = available * is_wanted
-    budget = min(keep_share * available.sum(), usable.sum())
-    wanted = [_reachable(np.bincount(at, usable), of, budget) for at, of in zip(levels, shares)]
-    probabilities, miss = rake(usable, levels, wanted)
+    with Workspace(docs.sparkSession) as work:
+        cells, levels = _cells_and_levels(work, docs, dimensions, targets, flatten)
+        held, usable = cells.agg(F.sum("held"), F.sum("tokens")).fillna(0).first()
+        budget = min(keep_share * held, usable)
+        levels = _reachable(levels, len(axes), budget)
+        wanted = [levels.where(F.col("axis") == axis).select("value", "wanted") for axis in axes]
+        n_heavy = max(round(summary_cells ** (1 / len(axes))) - 1, 0)
+        heaviest = [dict(rows.orderBy(F.desc("wanted"), "value").take(n_heavy)) for rows in wanted]
+        sweep = [partial(_rake_axis, axis) for axis in axes]
+        sweep.append(partial(_rake_summary, heaviest, budget))
+
+        cells, miss = work.write(_with_targets(cells.dropna(subset="tokens"), wanted)), math.inf
+        while True:
+            for step in sweep:
+                spent, cells = cells, work.write(step(cells))
+                work.free(spent)
+            before, miss = miss, _missed_tokens(cells) / max(held, 1)
+            if not TOLERANCE < miss < _STALLED * before:
+                break
+        # Rounding hides the order in which tasks happened to add up.
+        probability = F.round(F.least("weight", F.lit(1.0)), 12).alias("probability")
+        probabilities = materialise(cells.select("cell", probability))
     if miss > 1e-3:
-        warnings.warn(f"the targets conflict: one is off by {miss:.1%} of the tokens", stacklevel=2)
-    return Mix(values, probabilities * is_wanted, miss)
+        warnings.warn(f"the targets conflict: {miss:.1%} of the tokens miss them", stacklevel=2)
+    return Mix(dimensions, probabilities, miss)
 
 
 def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     """Add, or replace, each document's ``probability`` and whether it is ``sampled``.
 
     The draw depends on the seed, the id and the text alone, so a repeated task or run draws the
-    same sample, and repeated rows stay or go together.
+    same sample, and repeated rows stay or go together. A cell that the mix has not seen is not
+    drawn. The probabilities are a written table, which Spark broadcasts if its size allows.
     """
-    # As one text, the table reaches the JVM in one call rather than in one for each cell.
-    table = F.split(F.lit(" ".join(map(repr, mix.probabilities.tolist()))), " ")
-    probability = F.get(table.cast("array<double>"), _cell(mix.values).cast("int"))
-    return docs.withColumn("probability", probability).withColumn(
-        "sampled", uniform(F.lit(seed), "doc_id", "text") < F.col("probability")
+    docs, table = docs.drop("probability", "sampled").alias("docs"), mix.probabilities
+    probability = F.coalesce(table["probability"], F.lit(0.0)).alias("probability")
+    return (
+        docs.join(table, _cell(docs, mix.dimensions) == table["cell"], "left")
+        .select("docs.*", probability)
+        .withColumn("sampled", uniform(F.lit(seed), "doc_id", "text") < F.col("probability"))
     )

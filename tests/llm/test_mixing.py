@@ -55,11 +55,28 @@ def test_a_level_that_runs_short_gives_all_it_has(corpus):
     assert sum(shares(rows, "source", "probability").values()) == pytest.approx(0.5)
 
 
-def test_values_beyond_the_heaviest_are_drawn_as_one_level(corpus):
-    mix = mixing.fit_mix(corpus, dimensions=["source"], flatten=0, max_levels=1)
+def test_values_beyond_the_heaviest_each_meet_their_own_target(corpus):
+    mix = mixing.fit_mix(corpus, dimensions=["source"], flatten=0, summary_cells=2)
     drawn = shares(mixing.sample_mix(corpus, mix).collect(), "source", "probability")
-    assert [drawn.pop("web"), sum(drawn.values())] == pytest.approx([0.25, 0.25])
-    assert len(drawn) == 3 and min(drawn.values()) > 0.05
+    assert drawn == pytest.approx(dict.fromkeys(["web", "books", "news", None], 0.125))
+
+
+def test_thousands_of_sources_beside_a_hot_one(corpus):
+    site = F.concat(F.lit("site"), F.pmod(F.hash("doc_id"), F.lit(2000)))
+    docs = corpus.withColumn("source", F.when(F.col("source") == "web", "web").otherwise(site))
+    mix = mixing.fit_mix(docs, keep_share=0.05)
+    rows = mixing.sample_mix(docs, mix).withColumn("one", F.lit(1)).collect()
+    assert len({row.source for row in rows}) > 1900 and mix.miss <= mixing.TOLERANCE
+    for dimension in mixing.DIMENSIONS:
+        roots = {value: share**0.5 for value, share in shares(rows, dimension, "one").items()}
+        wanted = {value: 0.05 * root / sum(roots.values()) for value, root in roots.items()}
+        assert shares(rows, dimension, "probability") == pytest.approx(wanted, rel=1e-3)
+
+
+def test_keeping_nothing_and_everything(corpus):
+    for keep_share in (0, 1):
+        mixed = mixing.sample_mix(corpus, mixing.fit_mix(corpus, keep_share=keep_share))
+        assert_rows(mixed.select("sampled").distinct(), [(bool(keep_share),)])
 
 
 def test_raking_keeps_the_odds_ratio():
@@ -77,7 +94,8 @@ def test_conflicting_targets_warn(spark):
 
 def test_null_repeated_and_no_rows(spark):
     rows = [(None,) * 6, *[(1, "a", "web", "en", "art", 5)] * 2]
-    docs = spark.createDataFrame(rows, COLUMNS).withColumn("probability", F.lit("clash"))
+    clashing = dict.fromkeys(["probability", "sampled", "cell", "weight"], F.lit("clash"))
+    docs = spark.createDataFrame(rows, COLUMNS).withColumns(clashing)
     blank, first, second = mixing.sample_mix(docs, mixing.fit_mix(docs)).collect()
     assert first == second and first.probability == 0.5 and 0 <= blank.probability <= 1
     assert_rows(mixing.sample_mix(docs.limit(0), mixing.fit_mix(docs.limit(0))), [])
