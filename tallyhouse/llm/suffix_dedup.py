@@ -14,7 +14,7 @@ Segments and single windows are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -36,9 +36,17 @@ from tallyhouse.operators.joins import lookup_join, stack
 from tallyhouse.scratch import Workspace, materialise
 
 MIN_LENGTH = 200
+BUCKET_ROWS = 400_000
 
 _KEY = ["doc", "version"]
 _RANGE = "doc long, version int, start int, end int, fingerprint long, known boolean"
+_PACKED_TYPES = {"long": "<i8", "int": "<i4", "boolean": "?"}
+
+_RowMaker = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _radius(length: int) -> int:
+    return max(length // 10, 1)
 
 
 def _row_key() -> list[Column]:
@@ -73,16 +81,65 @@ def _local_repeats(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_speaker, is_repeat
 
 
-def _repeated(ranges_of_text: DataFrame) -> DataFrame:
-    """The rows that are ``known`` to be wanted, and those whose fingerprint another row has.
+def _packed(rows: pa.RecordBatch, layout: np.dtype, n_buckets: int) -> pa.RecordBatch:
+    """The rows as one array of records for each bucket that gets any."""
+    records = np.empty(len(rows), layout)
+    for name in layout.names:
+        records[name] = rows[name].fill_null(0) if rows[name].null_count else rows[name]
+    places = np.where(records["known"], records["doc"] + records["start"], records["fingerprint"])
+    buckets = (places % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(starts_run(buckets[order]))
+    parts = [part.tobytes() for part in np.split(records.take(order), firsts)[1:]]
+    return pa.record_batch(
+        {"bucket": buckets[order[firsts]].astype(np.int32), "records": pa.array(parts, pa.binary())}
+    )
+
+
+def _wanted_records(messages: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[np.ndarray]:
+    """A bucket's known and repeated records. Only one of each fingerprint is held in memory."""
+    held = np.empty(0, layout)
+    for batch in messages:
+        records = flat_bytes(batch["records"])[0].view(layout)
+        yield records.compress(records["known"])
+        held = np.concatenate((held, records.compress(~records["known"])))
+        is_speaker, is_repeat = _local_repeats(held["fingerprint"].copy())
+        held["known"] |= is_repeat
+        yield held.compress(~is_speaker)
+        held = held.compress(is_speaker)
+    yield held.compress(held["known"])
+
+
+def _repeated(texts: DataFrame, rows_of: _RowMaker, schema: str, n_rows: int) -> DataFrame:
+    """Of about ``n_rows`` rows, those ``known`` to be wanted or with another row's fingerprint.
 
     A task asks about each fingerprint only once per batch and sends the repeats that it has seen
-    itself as known. These are dealt out by position, so no passage can flood one partition.
+    itself as known. These are dealt out by position, so no passage can flood one bucket. Most rows
+    turn out unique, so they travel packed and only the wanted ones become Spark rows.
     """
-    place = F.when(F.col("known"), F.xxhash64(*_KEY, "start")).otherwise(F.col("fingerprint"))
-    copies = F.count("*").over(Window.partitionBy(place))
-    wanted = ranges_of_text.withColumn("known", F.col("known") | (copies > 1))
-    return wanted.where("known").drop("known")
+    fields = map(str.split, schema.split(","))
+    layout = np.dtype([(name, _PACKED_TYPES[kind]) for name, kind in fields])
+    n_buckets = max(n_rows // BUCKET_ROWS + 1, texts.sparkSession.sparkContext.defaultParallelism)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed(rows, layout, n_buckets) for rows in rows_of(batches) if len(rows))
+
+    def answer(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in filter(len, _wanted_records(messages, layout)):
+            yield pa.record_batch({name: records[name].copy() for name in layout.names})
+
+    return (
+        texts.mapInArrow(send, "bucket int, records binary")
+        .repartitionById(n_buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(answer, schema)
+        .withColumn("fingerprint", F.nullifzero("fingerprint"))
+        .drop("known")
+    )
+
+
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _segment_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +149,7 @@ def _segment_rows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     """
     for docs in _sliced(batches):
         data, bounds = flat_bytes(docs["text"])
-        owners, starts, ends = cut_segments(data, bounds, radius=max(length // 10, 1))
+        owners, starts, ends = cut_segments(data, bounds, _radius(length))
         prints = fingerprints(pieces(data, starts, ends))
         starts, ends = starts - bounds[owners], ends - bounds[owners]
 
@@ -256,7 +313,8 @@ def _checked_spans(work: Workspace, unsure_docs: DataFrame, length: int) -> Data
     twins = distinct.where(F.col("copies") > 1).select("fingerprint")
     wholly = work.write(lookup_join(excerpts.drop("text"), twins, ["fingerprint"]))
     work.free(excerpts)
-    windows = _repeated(distinct.mapInArrow(partial(_window_rows, length), _RANGE))
+    n_windows = _total(distinct, F.length("text") - length + 1)
+    windows = _repeated(distinct, partial(_window_rows, length), _RANGE, n_windows)
     return stack([wholly, work.write(windows.drop("fingerprint"))])
 
 
@@ -269,7 +327,8 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """For each document with a repeat, its ``spans`` in order."""
     with Workspace(texts.sparkSession) as work:
         schema = f"{_RANGE}, position int, room_before int, room_after int"
-        found = work.write(_repeated(texts.mapInArrow(partial(_segment_rows, length), schema)))
+        n_segments = _total(texts, F.octet_length("text")) // (2 * _radius(length) + 1)
+        found = work.write(_repeated(texts, partial(_segment_rows, length), schema, n_segments))
         is_bare = F.col("fingerprint").isNull()
         distinct = found.where(~is_bare).repartition(*_KEY).distinct()
         segments = work.write(_paired(distinct.withColumn("rank", F.col("fingerprint")), 1))
