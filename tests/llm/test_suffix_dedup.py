@@ -4,6 +4,7 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.arrays import flat_bytes
 from tallyhouse.llm.segments import cut_segments
-from tallyhouse.llm.suffix_dedup import remove_repeats
+from tallyhouse.llm.suffix_dedup import _packed, _wanted_records, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support.compare import assert_rows
 
@@ -80,6 +81,19 @@ def test_the_query_matches_brute_force(spark, samples):
     assert_rows(queries.repeated_passages(spark, str(samples / "sf0.001")), expected)
 
 
+def test_a_bucket_finds_repeats_across_its_batches():
+    layout = np.dtype([("doc", "<i8"), ("start", "<i4"), ("fingerprint", "<i8"), ("known", "?")])
+
+    def message(doc, prints):
+        fields = {"doc": [doc] * 3, "start": [0, 1, 2], "fingerprint": prints}
+        return _packed(pa.record_batch(fields | {"known": [False, False, doc == 2]}), layout, 1)
+
+    messages = map(message, range(3), [[7, -8, 1], [2, 7, 3], [7, -8, 4]])
+    wanted = np.concatenate(list(_wanted_records(messages, layout)))
+    places = sorted(wanted[["doc", "start"]].tolist())
+    assert places == [(0, 0), (0, 1), (1, 1), (2, 0), (2, 1), (2, 2)]
+
+
 def test_no_documents(spark):
     assert_rows(remove_repeats(documents(spark, [])), [])
 
