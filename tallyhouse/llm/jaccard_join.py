@@ -10,11 +10,13 @@ Documents ask as whole groups. Only groups that meet in the columns of their rar
 brought together; for all others the bound is known to fail. Pairs of documents never become rows:
 each meeting yields a count and one spanning edge per linked document. Counting the links in a
 family of near copies is quadratic work, which is spread over tasks by pairs of its groups.
+Deduplication needs no counts, so it first connects such a family along a tree of its groups, and
+then spares them their other meetings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,16 +40,21 @@ _COLUMNS_AT_ONCE = 8192
 
 
 def _grouped(sets: DataFrame, group_members: int) -> DataFrame:
-    """The ``members`` of each ``group``: sets of one signature, split up if they are too many."""
+    """The ``members`` of each ``group``: sets of one signature and ``family``.
+
+    Too many are split into ``parts``. These form a binary tree, whose root is its own ``parent``.
+    """
+    sets = sets.withColumn("kin", F.xxhash64("signature", "family"))
     load = F.greatest(F.size("shared") / GROUP_TOKENS, F.lit(1 / group_members))
-    parts = sets.groupBy("signature").agg(F.ceil(F.sum(load)).alias("parts"))
-    group = F.xxhash64("signature", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    parts = sets.groupBy("kin").agg(F.ceil(F.sum(load)).alias("parts"))
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    group, parent = F.xxhash64("kin", part), F.xxhash64("kin", F.shiftright(part, 1))
     member = F.struct("set_id", "size", "copies", "n_rarest", "shared")
     return (
-        lookup_join(sets, parts, ["signature"])
-        .select(group.alias("group"), member.alias("member"))
+        lookup_join(sets, parts, ["kin"])
+        .withColumns({"group": group, "parent": parent, "member": member})
         .repartition("group")
-        .groupBy("group")
+        .groupBy("group", "parent", "parts", "family")
         .agg(F.collect_list("member").alias("members"))
     )
 
@@ -68,8 +75,7 @@ def _matrix_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rarest.append(np.unique(tokens[firsts]))
         yield pa.record_batch(
             {
-                "group": batch["group"],
-                "roster": batch["roster"],
+                **{name: batch[name] for name in ("group", "parent", "family", "roster")},
                 "union": pa.array(unions, pa.binary()),
                 "bitmaps": pa.array(bitmaps, pa.binary()),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
@@ -82,7 +88,8 @@ def _token_group_matrix(groups: DataFrame) -> DataFrame:
     roster = F.transform("members", lambda member: member.dropFields("n_rarest", "shared"))
     return groups.withColumn("roster", roster).mapInArrow(
         _matrix_rows,
-        "group long, roster array<struct<set_id: string, size: long, copies: long>>, "
+        "group long, parent long, family string, "
+        "roster array<struct<set_id: string, size: long, copies: long>>, "
         "union binary, bitmaps binary, rarest array<long>",
     )
 
@@ -91,8 +98,12 @@ def _meetings(matrix: DataFrame) -> DataFrame:
     """``asking, asked``: each pair of groups with one of their rarest tokens in common.
 
     Related groups share many tokens, so only one of the columns with the same groups is joined.
+    The groups of one family take one side and never meet. They are asked rather than asking, which
+    leaves a group that meets them all in the join that Spark can split.
     """
-    cells = matrix.select("group", F.explode("rarest").alias("token"))
+    is_loose = F.col("family").isNull()
+    side = F.struct("family", F.when(is_loose, F.col("group")).alias("group"))
+    cells = matrix.select("group", side.alias("side"), F.explode("rarest").alias("token"))
     columns = (
         cells.groupBy("token")
         .agg(F.count("*").alias("height"), F.bit_xor("group").alias("pattern"))
@@ -101,9 +112,15 @@ def _meetings(matrix: DataFrame) -> DataFrame:
         .agg(F.min("token").alias("token"))
     )
     cells = lookup_join(cells, columns.select("token"), ["token"])
-    pairs = cells.toDF("asking", "token").join(cells.toDF("asked", "token"), "token")
-    others = pairs.where(F.col("asking") < F.col("asked")).select("asking", "asked").distinct()
-    return others.union(matrix.where(F.size("roster") > 1).select("group", "group"))
+    others = (
+        cells.toDF("asking", "own_side", "token")
+        .join(cells.select("side", "token").distinct(), "token")
+        .where(F.col("own_side") < F.col("side"))
+        .join(cells.toDF("asked", "side", "token"), ["side", "token"])
+        .select("asking", "asked")
+        .distinct()
+    )
+    return others.union(matrix.where(is_loose & (F.size("roster") > 1)).select("group", "group"))
 
 
 @dataclass(frozen=True)
@@ -191,6 +208,38 @@ def _link_sets(matrix: DataFrame, meetings: DataFrame, percent: int) -> DataFram
     )
 
 
+def _families(sets: DataFrame, percent: int, group_members: int) -> DataFrame:
+    """``set_id, family`` for sets that are connected to more than a group's worth of others.
+
+    Each part of a split signature meets just its parent, and the roots meet each other. A set that
+    these meetings miss has no family, and is later compared with all that it could link with.
+    """
+    with Workspace(sets.sparkSession) as work:
+        matrix = work.write(_token_group_matrix(_grouped(sets, group_members).where("parts > 1")))
+        if matrix.isEmpty():
+            return sets.select("set_id", "family").limit(0)
+        is_root = F.col("group") == F.col("parent")
+        branches = matrix.where(~is_root).select("group", "parent")
+        meetings = work.write(_meetings(matrix.where(is_root)).union(branches))
+        links = _link_sets(matrix, meetings, percent)
+        labels = component_labels(links.select("set_id", "hub").toDF("a", "b"))
+    large = labels.groupBy("label").count().where(F.col("count") > group_members).select("label")
+    return materialise(lookup_join(labels, large, ["label"]).toDF("set_id", "family"))
+
+
+def _all_links(work: Workspace, sets: DataFrame, percent: int, group_members: int) -> DataFrame:
+    """``set_id, hub, n_links`` from all meetings that could yield a link outside a family."""
+    matrix = work.write(_token_group_matrix(_grouped(sets, group_members)))
+    return work.write(_link_sets(matrix, work.write(_meetings(matrix)), percent))
+
+
+def _enough_links(work: Workspace, sets: DataFrame, percent: int, group_members: int) -> DataFrame:
+    """Links with the same components as all links; those within a family count as one."""
+    families = _families(sets, percent, group_members)
+    sets = sets.drop("family").join(families, "set_id", "left")
+    return _all_links(work, sets, percent, group_members).union(families.select("*", F.lit(1)))
+
+
 def _identity(doc_id: Column, text_hash: Column) -> Column:
     """What tells rows apart and orders them: by id, those without one last, and then by text."""
     fields = {"nameless": doc_id.isNull(), "doc_id": doc_id, "text_hash": text_hash}
@@ -216,7 +265,13 @@ def _with_components(work: Workspace, sets: DataFrame, links: DataFrame, percent
     return lookup_join(labelled.drop("first"), firsts, ["label"])
 
 
-def _join(docs: DataFrame, width: int, percent: int, group_members: int) -> DataFrame:
+def _join(
+    docs: DataFrame,
+    width: int,
+    percent: int,
+    group_members: int,
+    find_links: Callable[[Workspace, DataFrame, int, int], DataFrame],
+) -> DataFrame:
     """``doc_id, text_hash, size, n_links`` for each row, and the ``first`` row of its component."""
     if not 0 < percent <= 100:
         raise ValueError("percent must lie in 1 to 100")
@@ -228,9 +283,8 @@ def _join(docs: DataFrame, width: int, percent: int, group_members: int) -> Data
             rows.dropna(subset="set_id")
             .groupBy("set_id")
             .agg(F.count("*").alias("copies"), F.min(row).alias("first"), *alike)
-        )
-        matrix = work.write(_token_group_matrix(_grouped(sets, group_members)))
-        links = work.write(_link_sets(matrix, work.write(_meetings(matrix)), percent))
+        ).withColumn("family", F.lit(None).cast("string"))
+        links = find_links(work, sets, percent, group_members)
 
         linked = _with_components(work, sets, links, percent)
         figures = F.zeroifnull("n_links").alias("n_links"), F.coalesce("first", row).alias("first")
@@ -253,7 +307,7 @@ def jaccard_components(
     if none has one. A text that is null or has no words links with nothing. Each row counts as a
     document, so repeated rows link with each other.
     """
-    return _join(docs, width, percent, group_members).select(
+    return _join(docs, width, percent, group_members, _all_links).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
@@ -262,13 +316,16 @@ def jaccard_components(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    group_members: int = GROUP_MEMBERS,
 ) -> DataFrame:
     """One row, with all its columns, of each of the :func:`jaccard_components`.
 
     The row with the smallest ``doc_id`` stays. Of rows equal in id and text, one stays.
     """
-    firsts = _join(docs, width, percent, GROUP_MEMBERS).select("first").distinct()
+    firsts = _join(docs, width, percent, group_members, _enough_links).select("first").distinct()
     identity = _identity(F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = docs.select(identity.alias("first"), F.struct("*").alias("row"))
     return rows.join(firsts, "first", "semi").dropDuplicates(["first"]).select("row.*")

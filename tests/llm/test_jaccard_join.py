@@ -5,8 +5,8 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.llm import queries
-from tallyhouse.llm.jaccard_join import jaccard_components
+from tallyhouse.llm import jaccard_join, queries
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tallyhouse.llm.shingle_sets import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 from tests.support.compare import assert_rows
@@ -61,6 +61,29 @@ def test_components_and_links_match_brute_force(spark, percent, group_members):
     assert_rows(result, by_hand(rows, percent))
 
 
+@pytest.mark.parametrize("percent, group_members", [(80, 3), (50, 8)])
+def test_deduplication_keeps_the_first_of_each_component(spark, percent, group_members):
+    rows = list(enumerate(text for _, text in tangled_corpus()))
+    docs = documents(spark, rows, "family", "first")
+    kept = drop_near_duplicates(docs, percent=percent, group_members=group_members)
+    assert_rows(kept.select("doc_id"), {(least,) for _, _, least, _ in by_hand(rows, percent)})
+
+
+def test_deduplication_does_not_pair_all_groups_of_a_family(spark, monkeypatch):
+    random, link_sets, n_meetings = Random(9), jaccard_join._link_sets, []
+
+    def counted(matrix, meetings, percent):
+        n_meetings.append(meetings.count())
+        return link_sets(matrix, meetings, percent)
+
+    monkeypatch.setattr(jaccard_join, "_link_sets", counted)
+    original = prose(random, 400)
+    docs = documents(spark, [(n, edited(random, original, 2)) for n in range(1500)])
+    assert_rows(drop_near_duplicates(docs, group_members=10).select("doc_id"), [(0,)])
+    # The 150 groups make over 11,000 pairs.
+    assert 100 < sum(n_meetings) < 1000
+
+
 def test_the_query_matches_brute_force(spark, samples):
     table = pq.read_table(samples / "sf0.001" / "documents.parquet").to_pydict()
     expected = list(by_hand(list(zip(table["doc_id"], table["text"]))))
