@@ -62,10 +62,15 @@ def extend_activity(warehouse: Warehouse, time_zone: str = MARKET_TIME_ZONE) ->
 
 
 def merge_key_sightings(warehouse: Warehouse, delivery: DataFrame, label: str) -> None:
-    """Fold a delivery of requests into ``key_sightings``. A ``label`` is only ever counted once."""
+    """Fold a delivery of requests into ``key_sightings``. A ``label`` is only ever counted once.
+
+    Only the buckets of the delivery's keys are read and rewritten.
+    """
     table = warehouse.open(tables.KEY_SIGHTINGS)
     delivered = attribution.key_sightings(categorise_history(delivery))
-    table.update(attribution.combine_sightings(table.read(), delivered), label)
+    with staged(tables.with_key_bucket(delivered)) as delivered:
+        known = table.read_partitions(partitions_of(delivered, "bucket"))
+        table.update(tables.with_key_bucket(attribution.combine_sightings(known, delivered)), label)
 
 
 def key_days(counts: DataFrame) -> DataFrame:

@@ -123,7 +123,9 @@ KEY_SIGHTINGS = TableSpec(
         "first_seen": "timestamp_ntz",
         "last_seen": "timestamp_ntz",
         "request_count": "bigint",
+        "bucket": "int",
     },
+    partition_by=("bucket",),
 )
 OWNER_ACCESS_SUMMARY = TableSpec(
     "owner_access_summary",

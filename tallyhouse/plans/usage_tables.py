@@ -129,7 +129,7 @@ def merge_key_mapping(
     warehouse = Warehouse(spark, warehouse_dir)
     for label, delivery in deliveries(read_requests(spark, data_dir), delivery_ends).items():
         activity.merge_key_sightings(warehouse, delivery, label)
-    return warehouse.read(tables.KEY_SIGHTINGS)
+    return warehouse.read(tables.KEY_SIGHTINGS).drop("bucket")
 
 
 def owner_access_summary(

@@ -92,12 +92,28 @@ def test_a_delivery_repeated_after_a_stop_is_counted_once(warehouse, log, awkwar
             with stop_at(Table, "overwrite_partitions", after=label == "rest"):
                 merge(warehouse, delivery, label)
             merge(warehouse, delivery, label)
-    assert_matches_sql(warehouse.read(tables.KEY_SIGHTINGS), sql.MERGE_KEY_MAPPING, awkward_dir)
+    sightings = warehouse.read(tables.KEY_SIGHTINGS).drop("bucket")
+    assert_matches_sql(sightings, sql.MERGE_KEY_MAPPING, awkward_dir)
     assert_matches_sql(warehouse.read(tables.KEY_MAPPING), sql.BUILD_KEY_MAPPING, awkward_dir)
     assert_matches_sql(warehouse.read(tables.ACTIVITY), sql.ACTIVITY_FULL, awkward_dir)
     assert_matches_sql(categorise.stored_categorised(warehouse), sql.CATEGORISE_FULL, awkward_dir)
 
 
+def test_a_delivery_touches_only_the_sightings_of_its_own_keys(spark, warehouse):
+    first = [on_day(2, key=f"k{n}") for n in range(50)]
+    activity.merge_key_sightings(warehouse, requests(spark, first), "first")
+    table = warehouse.open(tables.KEY_SIGHTINGS)
+    before = set(table.read().inputFiles())
+    with scans() as read:
+        activity.merge_key_sightings(warehouse, requests(spark, [on_day(1, key="k7")]), "late")
+        activity.merge_key_sightings(warehouse, requests(spark, [on_day(3)]), "keyless")
+
+    assert len(read["key_sightings"]) == 1
+    assert len(before) > 10 and len(before - set(table.read().inputFiles())) == 1
+    stored = table.read().select("key_id", F.day("first_seen"), "request_count")
+    assert_rows(stored, [("k7", 1, 2), *((f"k{n}", 2, 1) for n in range(50) if n != 7)])
+
+
 def test_a_newly_learned_owner_corrects_only_the_days_of_that_key(spark, warehouse):
     first = [on_day(1, owner=None, key="k"), on_day(2, owner=None, key="other"), on_day(2)]
     activity.merge_delivery(warehouse, requests(spark, first), "first")
