@@ -39,7 +39,7 @@ def test_known_shapes_match_plain_patterns(spark, tmp_path):
 
     def by_hand(text):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(SHAPES)
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
@@ -51,6 +51,20 @@ def test_known_shapes_match_plain_patterns(spark, tmp_path):
     assert_rows(result, [(doc_id, *by_hand(text or "")) for doc_id, text in rows])
 
 
+def test_an_assignment_spans_its_name_but_loses_only_its_value(spark):
+    texts = [
+        "é Passwd : 'abcdef' token=short",
+        "secret=AKIA" + "Z" * 16,
+        "f" * 23 + "apikey=made-up",
+    ]
+    rows = scan_secrets(documents(spark, enumerate(texts))).collect()
+    assert [(row.secrets, row.redacted_text) for row in rows] == [
+        ([("assign", 2, 18)], "é Passwd : '[REDACTED]' token=short"),
+        ([("assign", 0, 27), ("access", 7, 27)], "secret=[REDACTED]"),
+        ([("hex", 0, 24), ("assign", 23, 37)], "[REDACTED]pikey=[REDACTED]"),
+    ]
+
+
 def test_random_keys_are_found_and_identifiers_are_cleared(spark):
     random = Random(2)
     keys = [key(random, name, random.randint(30, 64)) for name in list(ENCODINGS) * 50]
@@ -79,7 +93,7 @@ def test_redaction(spark):
         "use [REDACTED].",
         *texts[2:],
     ]
-    assert rows[0].secrets == [("assign", 11, 51), ("hex", 11, 51)]
+    assert rows[0].secrets == [("assign", 2, 51), ("hex", 11, 51)]
     assert rows[1].secrets == [("random", 4, 44)]
     assert_rows(scan_secrets(documents(spark, [])), [])
 
