@@ -250,9 +250,9 @@ class Table:
     def _visible(self, partitions: Collection[Partition] | None) -> DataFrame:
         return self._scan(partitions)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         rows = self._conformed(rows)
-        if self.spec.partition_by:
+        if rebalance and self.spec.partition_by:
             # Rebalancing gives a small day one file and splits a large day over many tasks.
             rows = rows.hint("rebalance", *self._folders)
         if self.spec.sort_by:
@@ -293,8 +293,11 @@ class BatchedTable(Table):
         self._known_rows.write(count)
         return count
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str:
-        """Add ``rows`` as one batch, unless that label is already stored. Returns the label."""
+    def append(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> str:
+        """Add ``rows`` as one batch, unless that label is already stored. Returns the label.
+
+        Rows that already lie in even ranges of the partition column can do without ``rebalance``.
+        """
         label = _checked_label(label)
         if self._is_complete(label):
             return label
@@ -310,7 +313,7 @@ class BatchedTable(Table):
 
         rows, written = self._labelled(rows, label, self._latest_label.version()), Observation()
         touched = F.collect_set(F.struct(self._folders[0])).alias("touched")
-        rows = self._arranged(rows).observe(written, F.count("*").alias("rows"), touched)
+        rows = self._arranged(rows, rebalance).observe(written, F.count("*").alias("rows"), touched)
         self._write(rows, self.path, "append")
         self._mark_complete(label)
         if rows_before:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import EXTENDED_PREFIX_RULES, Rule
@@ -20,10 +20,14 @@ from tallyhouse.operators.traffic import request_identity
 from tallyhouse.scratch import staged
 from tallyhouse.sources.event_files import EventFiles
 from tallyhouse.sources.filesystem import make_folder
-from tallyhouse.sources.warehouse import Warehouse, partitions_of
+from tallyhouse.sources.warehouse import Partition, Table, Warehouse
 from tallyhouse.streaming.runner import landed_rows, run_stream
 
 EVENT_FILES_PER_BATCH = 100_000
+# A task gets enough requests to be worth a file, and no more than it can sort in memory.
+MIN_TASK_BYTES, MAX_TASK_BYTES = 8 * 1024**2, 128 * 1024**2
+# What a request takes in a sort besides its texts: eight bytes a column, padding and its digest.
+_ROW_BYTES = 200
 
 
 def _announce(files: EventFiles, lists: str, files_per_list: int, late_days: int | None) -> None:
@@ -72,6 +76,42 @@ def categorise_requests(
     run_stream(warehouse, "categorise", categorised, keep_categorised(warehouse, "stream").append)
 
 
+def _bytes_by_day(requests: DataFrame) -> dict[Partition, int]:
+    """About how much memory each day's requests take. The calendar bounds the result."""
+    texts = [name for name, kind in requests.dtypes if kind == "string"]
+    size = F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES
+    return dict(with_day(requests).groupBy("dt").agg(F.sum(size)).collect())
+
+
+def _first_copies(batch: DataFrame, table: Table) -> DataFrame:
+    """The first copy of each request that the table lacks, in even ranges of days.
+
+    One shuffle brings copies together, sets them beside the stored digests and lays them out for
+    writing. A large day is cut by a hash of the digest. The digest itself does not compress, so a
+    new request's is worked out again after the shuffle instead of being sent along.
+    """
+    day_bytes = _bytes_by_day(batch)
+    known = table.read_partitions(day_bytes.keys()).select("dt", "request_id")
+    size = sum(day_bytes.values()) + known.count() * _ROW_BYTES
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // MAX_TASK_BYTES + 1, min(cores, size // MIN_TASK_BYTES))
+
+    request_id = F.coalesce("request_id", request_identity(batch))
+    copies = Window.partitionBy("dt", "spread", "request_id")
+    copy_no = F.row_number().over(copies.orderBy("is_new", F.asc_nulls_last("log_date")))
+    return (
+        with_day(batch)
+        .unionByName(known, allowMissingColumns=True)
+        .withColumn("spread", F.hash(request_id))
+        .repartitionByRange(tasks, "dt", "spread")
+        .withColumn("is_new", F.col("request_id").isNull())
+        .withColumn("request_id", request_id)
+        .withColumn("copy_no", copy_no)
+        .where((F.col("copy_no") == 1) & F.col("is_new"))
+        .select(*table.spec.columns)
+    )
+
+
 def dedupe_requests(warehouse: Warehouse, requests: DataFrame) -> None:
     """Append the first copy of each request to ``unique_requests``.
 
@@ -80,16 +120,9 @@ def dedupe_requests(warehouse: Warehouse, requests: DataFrame) -> None:
     batch are read back. Deliveries must arrive in ``log_date`` order.
     """
     table = warehouse.open(tables.UNIQUE_REQUESTS)
-    alike = [F.first(name).alias(name) for name in requests.columns if name != "log_date"]
 
     def store(batch: DataFrame, label: str) -> None:
-        known = table.read_partitions(partitions_of(with_day(batch), "dt"))
-        first_copies = (
-            batch.groupBy(request_identity(batch).alias("request_id"))
-            .agg(F.min("log_date").alias("log_date"), *alike)
-            .join(known, "request_id", "left_anti")
-        )
-        table.append(with_day(first_copies), label)
+        table.append(_first_copies(batch, table), label, rebalance=False)
 
     run_stream(warehouse, "dedupe", requests, store)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import ingest, tables
 from tallyhouse.jobs.bars import adopt_bars
 from tallyhouse.sources import schemas
+from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming import alerts, loads, runner, usage
 from tests.support import by_hand
 from tests.support.compare import assert_rows
@@ -128,6 +129,31 @@ def test_copies_are_dropped_however_late_they_come(warehouse, replay):
     )
 
 
+def test_requests_are_shuffled_and_sorted_once_to_drop_copies(replay, monkeypatch):
+    plans, write = [], Table._write
+
+    def recorded(table, rows, *others):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, *others)
+
+    monkeypatch.setattr(Table, "_write", recorded)
+    replay(loads.dedupe_requests, {1: [request(may(1), "a")], 2: [request(may(1), "b")]})
+    assert [(plan.count("Exchange "), plan.count("Sort ")) for plan in plans] == [(1, 1)] * 2
+
+
+def test_copies_meet_when_one_time_is_cut_over_many_tasks(warehouse, replay, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_TASK_BYTES", 10_000)
+    rows = [request(ts, str(owner)) for owner in range(150) for ts in (None, may(1))]
+    replay(loads.dedupe_requests, {1: rows[:200] * 2, 2: [], 3: rows[100:]})
+    table = warehouse.open(tables.UNIQUE_REQUESTS)
+    assert_rows(
+        table.read().select("ts", "owner_id", F.day("log_date")),
+        [(row["ts"], row["owner_id"], 1 if n < 200 else 3) for n, row in enumerate(rows)],
+    )
+    files = table.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(count for _, count in files.collect()) < 50
+
+
 def test_a_day_is_counted_once_it_is_closed(warehouse, replay):
     too_late, from_the_future = request(may(1), "late"), request(may(30), "early")
     replay(
