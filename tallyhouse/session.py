stream_rate_alerts: stop replaying stream state on every restart

Symptom: The stream spent 986 CPU seconds a GB, most of it in the state store, and each resumed run cost more than the one before.
Evidence: The counting stage took 5, 8 and 12 s of JVM CPU for 473,769, 263,069 and 276,563 rows. Each restart replayed the RocksDB changelog, and 2.0 of 3.0 million lookups served only to count state rows.
Fix: Runs that stop save RocksDB's own files, and only streams with an interval keep a changelog. State rows are not counted for progress reports, and stores reserve no disk in advance. Existing checkpoints resume, a session's own settings still win, and stream_daily_counts gets the same defaults.
Effect: at 1 GB of input CPU 1009 -> 812 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5924 -> 1992 s, shuffle 2.34 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.77 GB, longest task 224 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 916 -> 713 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
+INTERVAL_SETTING = "spark.tallyhouse.streams.interval"
 
 PREFERRED_SETTINGS = {
     # A JSON member named twice takes its last value. Spark has only a session-wide switch for this.
@@ -18,7 +20,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Stream state grows with keys and owners, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for progress reports costs a lookup before every write and removal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every run opens a store per partition, and each would reserve megabytes of disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # These take effect only when a session starts.
@@ -46,6 +51,9 @@ def configure(spark: SparkSession) -> SparkSession:
     settings, context = dict(PREFERRED_SETTINGS), spark.sparkContext
     if context.master.partition("[")[0] == "local":
         settings |= _one_machine_settings(context.defaultParallelism)
+    if spark.conf.get(INTERVAL_SETTING, None):
+        # A changelog pays only while state stays loaded: each new run must replay it row by row.
+        settings[STATE_CHANGELOG] = "true"
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -11,10 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import INTERVAL_SETTING
 from tallyhouse.sources.schemas import Columns, ddl
 from tallyhouse.sources.warehouse import Warehouse
 
-INTERVAL_SETTING = "spark.tallyhouse.streams.interval"
 # Spark forgets, and from then on passes over, files that are this much older than the newest one.
 FILE_AGE_SETTING = "spark.tallyhouse.streams.maxFileAge"
 ANY_FILE_AGE = "36500d"

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import ingest, tables
 from tallyhouse.jobs.bars import adopt_bars
+from tallyhouse.session import STATE_CHANGELOG, configure
 from tallyhouse.sources import schemas
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming import alerts, loads, runner, usage
@@ -241,6 +243,31 @@ def test_rate_alerts_are_updated_and_old_minutes_forgotten(warehouse, replay):
     assert state_rows(warehouse, "rate_alerts") == 2
 
 
+def test_rate_alerts_resume_from_a_changelog_and_leave_none_to_replay(spark, warehouse, tmp_path):
+    def deliver(session, rows):
+        columns, landing = schemas.ACCESS_LOG, tmp_path / "in"
+        dated = [{"log_date": may(1).date()} | row for row in rows]
+        land_parquet(landing, columns, [tuple(map(row.get, columns)) for row in dated])
+        alerts.alert_on_request_rate(warehouse, runner.landed_rows(session, str(landing), columns))
+        return set(Path(warehouse.root).glob("_streams/rate_alerts/state/0/*/[0-9]*"))
+
+    with_changelog = configure(spark.newSession())
+    with_changelog.conf.set(STATE_CHANGELOG, "true")
+    counted = request(may(1), key="k")
+    ignored = [{"key_id": None}, {"key_id": ""}, {"ts": None}, {"ts": may(9)}, {"log_date": None}]
+    rows = [counted, *(counted | fault for fault in ignored)]
+    earlier = deliver(with_changelog, rows * 15)
+    saved = deliver(spark, rows * 6) - earlier
+    assert_rows(warehouse.read(tables.RATE_ALERTS).drop("dt"), [("k", may(1), 21)])
+    assert {file.suffixes[0] for file in saved} == {".zip"}
+
+
+def test_streams_that_keep_running_save_their_state_as_a_changelog(spark):
+    session = spark.newSession()
+    session.conf.set(runner.INTERVAL_SETTING, "1 minute")
+    assert configure(session).conf.get(STATE_CHANGELOG) == "true"
+
+
 def test_the_response_with_the_least_id_wins(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     stored = by_hand.table_rows(awkward_dir, "stored_bars")
     responses = sorted(by_hand.table_rows(awkward_dir, "bar_responses"))
