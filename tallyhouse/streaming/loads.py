@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import EXTENDED_PREFIX_RULES, Rule
@@ -76,11 +78,37 @@ def categorise_requests(
     run_stream(warehouse, "categorise", categorised, keep_categorised(warehouse, "stream").append)
 
 
-def _bytes_by_day(requests: DataFrame) -> dict[Partition, int]:
-    """About how much memory each day's requests take. The calendar bounds the result."""
-    texts = [name for name, kind in requests.dtypes if kind == "string"]
+def _bytes_by_day(rows: DataFrame) -> Counter[Partition]:
+    """About how much memory each day's requests or digests take. The calendar bounds the result."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
     size = F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES
-    return dict(with_day(requests).groupBy("dt").agg(F.sum(size)).collect())
+    return Counter(dict(rows.groupBy("dt").agg(F.sum(size)).collect()))
+
+
+def _in_even_ranges(rows: DataFrame, day_bytes: Counter[Partition], key: Column) -> DataFrame:
+    """Shuffle rows into equally large ranges of days, and add the number of their ``task``.
+
+    The days are laid end to end, undated rows first, and a day that crosses a border between tasks
+    is cut by a hash of ``key``. ``repartitionByRange`` would read all rows again to find borders.
+    """
+    size, cores = day_bytes.total(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // MAX_TASK_BYTES + 1, min(cores, size // MIN_TASK_BYTES))
+
+    def task_at(offset: Column) -> Column:
+        return (offset / (size // tasks + 1)).cast("int")
+
+    days = sorted(day_bytes.keys() - {None})
+    offsets = F.lit([0, *accumulate(day_bytes[day] for day in (None, *days))])
+    day_no = F.array_position(F.lit([str(day) for day in days]).cast("array<date>"), F.col("dt"))
+    start, end = offsets[F.col("day_no")], offsets[F.col("day_no") + 1]
+    is_cut = task_at(start) < task_at(end - 1)
+    within_day = F.when(is_cut, F.pmod(F.xxhash64(key), end - start)).otherwise(0)
+    return (
+        rows.withColumn("day_no", F.zeroifnull(day_no))
+        .withColumn("task", task_at(start + within_day))
+        .drop("day_no")
+        .repartitionById(tasks, "task")
+    )
 
 
 def _first_copies(batch: DataFrame, table: Table) -> DataFrame:
@@ -90,20 +118,17 @@ def _first_copies(batch: DataFrame, table: Table) -> DataFrame:
     writing. A large day is cut by a hash of the digest. The digest itself does not compress, so a
     new request's is worked out again after the shuffle instead of being sent along.
     """
-    day_bytes = _bytes_by_day(batch)
-    known = table.read_partitions(day_bytes.keys()).select("dt", "request_id")
-    size = sum(day_bytes.values()) + known.count() * _ROW_BYTES
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    tasks = max(size // MAX_TASK_BYTES + 1, min(cores, size // MIN_TASK_BYTES))
+    new = with_day(batch)
+    day_bytes = _bytes_by_day(new)
+    known = table.read_partitions(day_bytes.keys()).select("dt", "ts", "request_id")
+    rows = new.unionByName(known, allowMissingColumns=True)
 
     request_id = F.coalesce("request_id", request_identity(batch))
-    copies = Window.partitionBy("dt", "spread", "request_id")
+    # Copies share their time, which is cheaper to sort by than their digest.
+    copies = Window.partitionBy("dt", "ts", "task", "request_id")
     copy_no = F.row_number().over(copies.orderBy("is_new", F.asc_nulls_last("log_date")))
     return (
-        with_day(batch)
-        .unionByName(known, allowMissingColumns=True)
-        .withColumn("spread", F.hash(request_id))
-        .repartitionByRange(tasks, "dt", "spread")
+        _in_even_ranges(rows, day_bytes + _bytes_by_day(known), request_id)
         .withColumn("is_new", F.col("request_id").isNull())
         .withColumn("request_id", request_id)
         .withColumn("copy_no", copy_no)

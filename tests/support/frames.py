@@ -10,8 +10,10 @@ from contextlib import contextmanager
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import ACCESS_LOG, Columns, ddl
@@ -68,6 +70,18 @@ def scans() -> Iterator[dict[str, set[str]]]:
         yield folders
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator[int]]:
+    """The same rows, and a count that grows by one each time that one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 @contextmanager
 def stop_at(
     owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = False

@@ -19,7 +19,15 @@ from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming import alerts, loads, runner, usage
 from tests.support import by_hand
 from tests.support.compare import assert_rows
-from tests.support.frames import data_files, frame, land_gzip, land_parquet, scans
+from tests.support.frames import (
+    counting_reads,
+    data_files,
+    frame,
+    land_gzip,
+    land_parquet,
+    requests,
+    scans,
+)
 
 
 def may(day: int, hour: int = 12, minute: int = 0) -> datetime:
@@ -156,6 +164,32 @@ def test_copies_meet_when_one_time_is_cut_over_many_tasks(warehouse, replay, mon
     assert max(count for _, count in files.collect()) < 50
 
 
+def test_a_batch_is_read_once_for_its_size_and_once_to_drop_copies(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_TASK_BYTES", 10_000)
+    rows = [request(may(day), str(owner)) for day in (1, 2, 3) for owner in range(30)]
+    batch, reads = counting_reads(requests(spark, rows * 2))
+    table = warehouse.open(tables.UNIQUE_REQUESTS)
+    table.append(loads._first_copies(batch, table), rebalance=False)
+    assert table.read().count() == 90
+    assert reads.value == 2 * 180
+
+
+def test_odd_requests_meet_their_copies_in_whole_and_in_cut_days(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_TASK_BYTES", 5_000)
+    table = warehouse.open(tables.UNIQUE_REQUESTS)
+    times = None, datetime(1969, 12, 31, 23, 59), may(1), may(2, 0), datetime(2200, 1, 1)
+    odd = [request(ts, owner, path=None) for ts in times for owner in (None, "")]
+    busy = [request(may(1, 12, minute), "a") for minute in range(60)]
+    first = odd + [row | {"log_date": may(2).date()} for row in odd]
+    second = [row | {"log_date": may(3).date()} for row in (odd + busy) * 2]
+    for rows in first, [], second, busy[:1]:
+        table.append(loads._first_copies(requests(spark, rows), table), rebalance=False)
+    assert_rows(
+        table.read().select("ts", "owner_id", F.day("log_date")),
+        [(row["ts"], row["owner_id"], 2) for row in odd] + [(row["ts"], "a", 3) for row in busy],
+    )
+
+
 def test_a_day_is_counted_once_it_is_closed(warehouse, replay):
     too_late, from_the_future = request(may(1), "late"), request(may(30), "early")
     replay(
