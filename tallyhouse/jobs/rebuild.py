@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,13 @@ def _replace_together(warehouse: Warehouse, *contents: tuple[TableSpec, DataFram
     run_together(warehouse.spark, steps)
 
 
+def _last_delivery(requests: DataFrame, today: date) -> date | None:
+    """The latest ``log_date``. Older deliveries are read only if none has come since yesterday."""
+    day = F.col("log_date")
+    recent = requests.where(day >= today - timedelta(days=1))
+    return recent.agg(F.max(day)).first()[0] or requests.agg(F.max(day)).first()[0]
+
+
 def rebuild_reports(
     warehouse: Warehouse, balances: DataFrame, account_owners: DataFrame, today: date
 ) -> None:
@@ -79,7 +86,7 @@ def rebuild_usage(
             (tables.KEY_DAYS, key_days(counts)),
         )
     if "log_date" in requests.columns:
-        last_delivery = requests.agg(F.max("log_date")).first()[0]
+        last_delivery = _last_delivery(requests, today)
         warehouse.open(tables.CATEGORISED).note(DELIVERED_THROUGH).write(last_delivery or "")
     keep_categorised(warehouse, "rebuild")
     rebuild_reports(warehouse, balances, account_owners, today)

@@ -14,7 +14,7 @@ from tallyhouse.plans import usage_tables_sql as sql
 from tallyhouse.plans.shared import delivered_by, deliveries, read_requests
 from tallyhouse.plans.usage_tables import FIRST_RUN
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.schemas import ACCOUNT_OWNERS, SchemaMismatch
+from tallyhouse.sources.schemas import ACCOUNT_OWNERS, DAILY_BALANCES, SchemaMismatch
 from tallyhouse.sources.warehouse import BatchedTable, KeptByAnotherJob, Table
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_rows, duck
@@ -187,6 +187,31 @@ def test_a_restarted_rebuild_writes_every_table(spark, warehouse, awkward_dir):
     assert_rows(report, expected)
 
 
+def test_a_rebuild_skips_old_deliveries_to_find_the_last(spark, warehouse, tmp_path, monkeypatch):
+    rows = [on_day(1) | {"log_date": date(2022, 5, 1)}, {"log_date": date(2022, 5, 31)}]
+    requests(spark, rows).write.parquet(f"{tmp_path}/access_log.parquet")
+    log = read_requests(spark, str(tmp_path))
+    funding = [frame(spark, columns, []) for columns in (DAILY_BALANCES, ACCOUNT_OWNERS)]
+    plans, first = [], type(log).first
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return first(rows)
+
+    monkeypatch.setattr(type(log), "first", recorded)
+    rebuild.rebuild_usage(warehouse, log, *funding, date(2022, 6, 1))
+    noted = warehouse.open(tables.CATEGORISED).note(activity.DELIVERED_THROUGH)
+    assert noted.read() == "2022-05-31"
+    assert ["GreaterThanOrEqual(log_date,2022-05-31)" in plan for plan in plans] == [True]
+
+
+@pytest.mark.parametrize("days", [[], [None], [8, None, 1], [9, 9, 8], [None, 30, 10, 1]])
+def test_the_last_delivery_is_found_in_empty_stale_and_future_dated_logs(spark, days):
+    dates = [day and date(2022, 5, day) for day in days]
+    log = requests(spark, [{"log_date": day} for day in dates])
+    assert rebuild._last_delivery(log, date(2022, 5, 10)) == max(filter(None, dates), default=None)
+
+
 def test_a_rebuild_checks_all_inputs_before_it_writes(spark, warehouse, log, awkward_dir):
     balances = read_input(spark, awkward_dir, "daily_balances")
     owners = read_input(spark, awkward_dir, "account_owners").drop("owner_id")
